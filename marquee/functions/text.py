@@ -53,9 +53,14 @@ def split_levels(col: Column) -> Column:
     return (comma_count(col) + 1 - F.when(col.endswith(DELIMITER), 1).otherwise(0)).cast("int")
 
 
+def bracket(col: Column) -> Column:
+    """'["' + text + '"]'; null when the text is null (never the brackets alone)."""
+    return F.concat(F.lit('["'), col, F.lit('"]'))
+
+
 def json_array_text(col: Column) -> Column:
-    """'["' + list with each comma turned into '","' + '"]'; null when the list is null."""
-    return F.concat(F.lit('["'), F.replace(col, F.lit(DELIMITER), F.lit('","')), F.lit('"]'))
+    """The list as JSON array text: bracketed, each comma turned into '","'."""
+    return bracket(replace_delimiter(col))
 
 
 def replace_delimiter(col: Column) -> Column:

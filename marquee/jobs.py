@@ -181,7 +181,7 @@ def case_when(spark, tables_dir):
 
 
 def concat_strings(spark, tables_dir):
-    return cleaned(spark, tables_dir).select(KEY, text.json_array_text(F.col("listed_in")).alias("doc"))
+    return cleaned(spark, tables_dir).select(KEY, text.bracket(F.col("listed_in")).alias("doc"))
 
 
 def replace_literal(spark, tables_dir):
