@@ -7,8 +7,10 @@ Titles are indexed by the 1-, 2- and 3-character grams of their folded text
 * null or '' selects every title: hits is the catalogue's row count;
 * a plain term folding to 3 characters or more joins the postings of its rarest
   trigram only; each candidate title is confirmed with the collated `contains`;
-* a plain term folding to 1 or 2 characters is itself a gram: its hits are that
-  gram's document frequency, no pairs at all;
+* a plain term folding to 1 or 2 characters is itself a gram: over titles whose
+  letters all fold one-to-one its hits are that gram's document frequency, with no
+  pairs at all; the few titles holding a letter the collation expands (ß, æ, œ, ...)
+  are confirmed one by one, since a short term may match part of an expansion;
 * a wildcard pattern takes its longest literal run as the probe (rarest trigram, or
   the run itself when shorter) and confirms candidates with LIKE on folded text; a
   pattern without a literal run (only % and _) matches every title at least as long
@@ -22,31 +24,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.collation import accent_fold, collated, search_fold
+from marquee.functions.collation import EXPANSIONS, accent_fold, collated, search_fold
 from marquee.operators.search import like_pattern
 
 GRAM = 3
+# Letters whose fold is more than one letter.
+_EXPANDING = "[" + "".join(a for a, b in EXPANSIONS if len(b) > 1) + "]"
 _LITERAL_RUN = r"(?:\\[%_\\]|[^%_\\])+"
 
 
+def _substring_at(text: Column, size: int):
+    def at(i: Column) -> Column:
+        return F.substring(text, i, F.lit(size))
+    return at
+
+
 def grams(text: Column, sizes=(1, 2, 3)) -> Column:
     """Distinct substrings of the given lengths."""
     parts = [F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(0))),
-                         lambda i, n=n: F.substring(text, i, n)) for n in sizes]
+                         _substring_at(text, n)) for n in sizes]
     return F.array_distinct(F.filter(F.flatten(F.array(*parts)), lambda g: F.length(g) > 0))
 
 
 def _gram_index(titles: DataFrame, key: str):
-    folded = titles.where(F.col("title").isNotNull()).select(key, search_fold(F.col("title")).alias("_f"))
-    postings = folded.select(key, F.explode(grams(F.col("_f"))).alias("gram"))
-    freq = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+    """Postings (key, gram, expanding) of non-null titles, and per gram its document
+    frequency over all titles (`df`) and over titles without expanding letters (`df_plain`)."""
+    folded = titles.where(F.col("title").isNotNull()).select(
+        key, search_fold(F.col("title")).alias("_f"),
+        F.lower(F.col("title")).rlike(_EXPANDING).alias("expanding"))
+    postings = folded.select(key, F.explode(grams(F.col("_f"))).alias("gram"), "expanding")
+    freq = postings.groupBy("gram").agg(
+        F.count(F.lit(1)).alias("df"), F.count_if(~F.col("expanding")).alias("df_plain"))
     return postings, freq
 
 
 def _rarest_gram(probes: DataFrame, probe_col: str, freq: DataFrame) -> DataFrame:
     """(term, gram): the probe's trigram with the fewest postings (0 when absent)."""
     tg = probes.select("term", F.explode(grams(F.col(probe_col), (GRAM,))).alias("gram"))
-    scored = tg.join(freq, "gram", "left").withColumn("df", F.coalesce("df", F.lit(0)))
+    scored = tg.join(freq.select("gram", "df"), "gram", "left").withColumn("df", F.coalesce("df", F.lit(0)))
     return scored.groupBy("term").agg(F.min_by("gram", F.struct("df", "gram")).alias("gram"))
 
 
@@ -80,18 +95,22 @@ def term_hits(requests: DataFrame, catalog: DataFrame, key: str = "show_id") ->
     # Plain terms folding to 3+ characters: rarest trigram, then collated confirmation.
     long_plain = plain.where(F.length("_f") >= GRAM)
     chosen = _rarest_gram(long_plain, "_f", freq)
-    cand = chosen.join(postings, "gram").select("term", key)
+    cand = chosen.join(postings.select("gram", key), "gram").select("term", key)
     confirmed = cand.join(titles, key).where(F.contains(collated(F.col("title")), F.col("term")))
     long_hits = confirmed.groupBy("term").agg(F.count(F.lit(1)).alias("hits"))
 
-    # Plain terms folding to 1-2 characters: the gram's document frequency.
-    short_hits = (plain.where((F.length("_f") > 0) & (F.length("_f") < GRAM))
-                  .join(freq, F.col("_f") == F.col("gram"), "left")
-                  .select("term", F.coalesce("df", F.lit(0)).alias("hits")))
-    # Plain terms made only of characters without weight match every title.
-    empty_hits = plain.where(F.length("_f") == 0).select(
-        "term", F.lit(titles.where(F.col("title").isNotNull()).count()).alias("hits"))
-
+    # Plain terms folding to 1-2 characters: the gram's document frequency over plain
+    # titles, plus confirmed matches among titles with expanding letters.
+    short = plain.where((F.length("_f") > 0) & (F.length("_f") < GRAM)).select("term", F.col("_f").alias("gram"))
+    short_plain = short.join(freq.select("gram", "df_plain"), "gram", "left").select(
+        "term", F.coalesce("df_plain", F.lit(0)).alias("hits"))
+    short_cand = short.join(postings.where("expanding").select("gram", key), "gram").select("term", key)
+    short_confirmed = (short_cand.join(titles, key)
+                       .where(F.contains(collated(F.col("title")), F.col("term")))
+                       .groupBy("term").agg(F.count(F.lit(1)).alias("hits")))
+    short_hits = short_plain.unionByName(short_confirmed).groupBy("term").agg(F.sum("hits").alias("hits"))
+    # Plain terms made only of characters without primary weight (a lone combining
+    # accent) match nothing under the collation: they get no row here and hit 0.
     # Patterns: longest literal run as the probe.
     runs = F.regexp_extract_all(F.col("_p"), F.lit(_LITERAL_RUN), 0)
     unescaped = F.transform(runs, lambda r: search_fold(F.regexp_replace(r, r"\\(.)", "$1")))
@@ -101,7 +120,7 @@ def term_hits(requests: DataFrame, catalog: DataFrame, key: str = "show_id") ->
     chosen_p = _rarest_gram(long_runs, "_run", freq)
     short_runs = pats.where((F.length("_run") > 0) & (F.length("_run") < GRAM)).select(
         "term", F.col("_run").alias("gram"))
-    cand_p = chosen_p.unionByName(short_runs).join(postings, "gram").select("term", key)
+    cand_p = chosen_p.unionByName(short_runs).join(postings.select("gram", key), "gram").select("term", key)
     with_p = cand_p.join(pats.select("term", "_p"), "term").join(titles, key)
     confirmed_p = with_p.where(F.like(accent_fold(F.col("title")), F.col("_p"), F.lit("\\")))
     pattern_hits = confirmed_p.groupBy("term").agg(F.count(F.lit(1)).alias("hits"))
@@ -111,8 +130,7 @@ def term_hits(requests: DataFrame, catalog: DataFrame, key: str = "show_id") ->
     bare_hits = bare.join(_length_histogram(titles), "u", "left").select(
         "term", F.coalesce("titles_at_least", F.lit(0)).alias("hits"))
 
-    found = (long_hits.unionByName(short_hits).unionByName(empty_hits)
-             .unionByName(pattern_hits).unionByName(bare_hits))
+    found = long_hits.unionByName(short_hits).unionByName(pattern_hits).unionByName(bare_hits)
     everything = F.col("term").isNull() | (F.col("term") == "")
     found = found.select(F.col("term").alias("_term"), "hits")
     out = counted.join(found, F.col("term").eqNullSafe(F.col("_term")), "left").select(
