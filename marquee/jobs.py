@@ -15,6 +15,7 @@ from marquee.functions import display, text
 from marquee.functions.dates import fill_null_string as fill_null_text
 from marquee.functions.dates import parse_mixed_dates, timestamp_to_date as date_of_timestamp
 from marquee.operators import split
+from marquee.operators.assemble import valid_entities
 from marquee.operators.assemble import (assemble_catalog as assemble, group_concat_distinct as concat_names,
                                         left_join_chain as join_chain, rank_by_title)
 from marquee.operators.bridges import key_spellings, lookup_ids
@@ -339,8 +340,9 @@ def catalog_search(spark, tables_dir, term: str | None = DEFAULT_TERM):
 
 
 def search_term_hits(spark, tables_dir):
+    """Hits only need the catalogue's titles, so its lists are never built here."""
     requests = read_input(spark, tables_dir, "search_requests")
-    return term_hits(requests, catalog(spark, tables_dir))
+    return term_hits(requests, valid_entities(staged(spark, tables_dir)))
 
 
 def json_export(spark, tables_dir):

@@ -42,6 +42,10 @@ def named_links(tables, dimension: str, out_col: str = "name",
 
 def linked_names(tables, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
     """(key, kind, name) for every bridge row, with the member's name."""
+    if tables.all_links is not None:
+        members = tables.all_members.select(F.col("dimension").alias("kind"), "id", "name")
+        return tables.all_links.select(spec.key, F.col("dimension").alias("kind"), "id").join(
+            members, ["kind", "id"]).select(spec.key, "kind", "name")
     parts = []
     for lc in spec.lists:
         parts.append(named_links(tables, lc.dimension, "name", spec).select(

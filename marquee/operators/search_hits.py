@@ -46,12 +46,9 @@ def grams(text: Column, sizes=(1, 2, 3)) -> Column:
     return F.array_distinct(F.filter(F.flatten(F.array(*parts)), lambda g: F.length(g) > 0))
 
 
-def _gram_index(titles: DataFrame, key: str):
-    """Postings (key, gram, expanding) of non-null titles, and per gram its document
+def _gram_index(folded: DataFrame, key: str):
+    """Postings (key, gram, expanding) of the folded titles, and per gram its document
     frequency over all titles (`df`) and over titles without expanding letters (`df_plain`)."""
-    folded = titles.where(F.col("title").isNotNull()).select(
-        key, search_fold(F.col("title")).alias("_f"),
-        F.lower(F.col("title")).rlike(_EXPANDING).alias("expanding"))
     postings = folded.select(key, F.explode(grams(F.col("_f"))).alias("gram"), "expanding")
     freq = postings.groupBy("gram").agg(
         F.count(F.lit(1)).alias("df"), F.count_if(~F.col("expanding")).alias("df_plain"))
@@ -65,10 +62,9 @@ def _rarest_gram(probes: DataFrame, probe_col: str, freq: DataFrame) -> DataFram
     return scored.groupBy("term").agg(F.min_by("gram", F.struct("df", "gram")).alias("gram"))
 
 
-def _length_histogram(titles: DataFrame) -> DataFrame:
+def _length_histogram(folded: DataFrame) -> DataFrame:
     """(u, titles_at_least): non-null titles whose folded length is at least u."""
-    lengths = titles.where(F.col("title").isNotNull()).groupBy(
-        F.length(accent_fold(F.col("title"))).alias("len")).agg(F.count(F.lit(1)).alias("n"))
+    lengths = folded.groupBy(F.col("_len").alias("len")).agg(F.count(F.lit(1)).alias("n"))
     # One row per distinct title length: bounded by the longest title.
     w = Window.orderBy(F.col("len").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = lengths.select("len", F.sum("n").over(w).alias("ge"))
@@ -80,23 +76,47 @@ def _length_histogram(titles: DataFrame) -> DataFrame:
     return filled.select("u", F.coalesce("ge", F.lit(0)).alias("titles_at_least"))
 
 
+def _spread(pairs: DataFrame, key: str) -> DataFrame:
+    """Candidate pairs hash-partitioned by title key with a fixed partition count, so
+    confirming them (collation or pattern matching, CPU-heavy) uses every core even
+    when a few terms produce most candidates. A join on the key would shuffle by key
+    anyway; fixing the count keeps small outputs from being merged into one task."""
+    n = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(n, key)
+
+
 def term_hits(requests: DataFrame, catalog: DataFrame, key: str = "show_id") -> DataFrame:
-    """(term, requests, hits) for every distinct term of the log; null is one term."""
+    """(term, requests, hits) for every distinct term of the log; null is one term.
+
+    Only the catalogue's keys and titles matter. Titles and distinct terms are folded
+    once and checkpointed, since every branch below reads them.
+    """
     counted = requests.groupBy("term").agg(F.count(F.lit(1)).cast("bigint").alias("requests"))
-    titles = catalog.select(key, "title")
-    total = titles.count()
-    postings, freq = _gram_index(titles, key)
+    everyone = catalog.select(key, "title", search_fold(F.col("title")).alias("_f"),
+                              F.lower(F.col("title")).rlike(_EXPANDING).alias("expanding"),
+                              F.length(accent_fold(F.col("title"))).alias("_len")).checkpoint(eager=True)
+    total = everyone.count()
+    # A null title never matches a non-empty term.
+    folded = everyone.where(F.col("title").isNotNull())
+    postings, freq = _gram_index(folded, key)
 
-    is_pattern = F.col("term").rlike(r"[%_\\]")
-    terms = counted.where(F.col("term").isNotNull() & (F.col("term") != "")).select("term")
-    plain = terms.where(~is_pattern).withColumn("_f", search_fold(F.col("term")))
-    patterns = terms.where(is_pattern).withColumn("_p", like_pattern(F.col("term")))
+    runs = F.regexp_extract_all(F.col("_p"), F.lit(_LITERAL_RUN), 0)
+    unescaped = F.transform(runs, lambda r: search_fold(F.regexp_replace(r, r"\\(.)", "$1")))
+    longest = F.try_element_at(F.array_sort(unescaped, lambda a, b: F.length(b) - F.length(a)), F.lit(1))
+    terms = (counted.where(F.col("term").isNotNull() & (F.col("term") != "")).select("term")
+             .withColumn("_pattern", F.col("term").rlike(r"[%_\\]"))
+             .withColumn("_f", search_fold(F.col("term")))
+             .withColumn("_p", F.when(F.col("_pattern"), like_pattern(F.col("term"))))
+             .withColumn("_run", F.when(F.col("_pattern"), F.coalesce(longest, F.lit(""))))
+             .checkpoint(eager=True))
+    plain = terms.where(~F.col("_pattern"))
+    pats = terms.where(F.col("_pattern"))
 
     # Plain terms folding to 3+ characters: rarest trigram, then collated confirmation.
-    long_plain = plain.where(F.length("_f") >= GRAM)
-    chosen = _rarest_gram(long_plain, "_f", freq)
-    cand = chosen.join(postings.select("gram", key), "gram").select("term", key)
-    confirmed = cand.join(titles, key).where(F.contains(collated(F.col("title")), F.col("term")))
+    chosen = _rarest_gram(plain.where(F.length("_f") >= GRAM), "_f", freq)
+    cand = _spread(chosen.join(postings.select("gram", key), "gram").select("term", key), key)
+    confirmed = (cand.join(folded.select(key, "title"), key)
+                 .where(F.contains(collated(F.col("title")), F.col("term"))))
     long_hits = confirmed.groupBy("term").agg(F.count(F.lit(1)).alias("hits"))
 
     # Plain terms folding to 1-2 characters: the gram's document frequency over plain
@@ -104,37 +124,33 @@ def term_hits(requests: DataFrame, catalog: DataFrame, key: str = "show_id") ->
     short = plain.where((F.length("_f") > 0) & (F.length("_f") < GRAM)).select("term", F.col("_f").alias("gram"))
     short_plain = short.join(freq.select("gram", "df_plain"), "gram", "left").select(
         "term", F.coalesce("df_plain", F.lit(0)).alias("hits"))
-    short_cand = short.join(postings.where("expanding").select("gram", key), "gram").select("term", key)
-    short_confirmed = (short_cand.join(titles, key)
+    short_cand = _spread(short.join(postings.where("expanding").select("gram", key), "gram")
+                         .select("term", key), key)
+    short_confirmed = (short_cand.join(folded.select(key, "title"), key)
                        .where(F.contains(collated(F.col("title")), F.col("term")))
                        .groupBy("term").agg(F.count(F.lit(1)).alias("hits")))
     short_hits = short_plain.unionByName(short_confirmed).groupBy("term").agg(F.sum("hits").alias("hits"))
     # Plain terms made only of characters without primary weight (a lone combining
     # accent) match nothing under the collation: they get no row here and hit 0.
-    # Patterns: longest literal run as the probe.
-    runs = F.regexp_extract_all(F.col("_p"), F.lit(_LITERAL_RUN), 0)
-    unescaped = F.transform(runs, lambda r: search_fold(F.regexp_replace(r, r"\\(.)", "$1")))
-    longest = F.try_element_at(F.array_sort(unescaped, lambda a, b: F.length(b) - F.length(a)), F.lit(1))
-    pats = patterns.withColumn("_run", F.coalesce(longest, F.lit("")))
-    long_runs = pats.where(F.length("_run") >= GRAM)
-    chosen_p = _rarest_gram(long_runs, "_run", freq)
+
+    # Patterns: the longest literal run is the probe; LIKE on folded text confirms.
+    chosen_p = _rarest_gram(pats.where(F.length("_run") >= GRAM), "_run", freq)
     short_runs = pats.where((F.length("_run") > 0) & (F.length("_run") < GRAM)).select(
         "term", F.col("_run").alias("gram"))
-    cand_p = chosen_p.unionByName(short_runs).join(postings.select("gram", key), "gram").select("term", key)
-    with_p = cand_p.join(pats.select("term", "_p"), "term").join(titles, key)
+    cand_p = _spread(chosen_p.unionByName(short_runs).join(postings.select("gram", key), "gram")
+                     .select("term", key), key)
+    with_p = cand_p.join(pats.select("term", "_p"), "term").join(folded.select(key, "title"), key)
     confirmed_p = with_p.where(F.like(accent_fold(F.col("title")), F.col("_p"), F.lit("\\")))
     pattern_hits = confirmed_p.groupBy("term").agg(F.count(F.lit(1)).alias("hits"))
     # Only wildcards: count titles at least as long as the number of '_'.
     bare = pats.where(F.length("_run") == 0).select(
         "term", (F.length("_p") - F.length(F.replace(F.col("_p"), F.lit("_"), F.lit("")))).alias("u"))
-    bare_hits = bare.join(_length_histogram(titles), "u", "left").select(
+    bare_hits = bare.join(_length_histogram(folded), "u", "left").select(
         "term", F.coalesce("titles_at_least", F.lit(0)).alias("hits"))
 
     found = long_hits.unionByName(short_hits).unionByName(pattern_hits).unionByName(bare_hits)
-    everything = F.col("term").isNull() | (F.col("term") == "")
     found = found.select(F.col("term").alias("_term"), "hits")
-    out = counted.join(found, F.col("term").eqNullSafe(F.col("_term")), "left").select(
+    everything = F.col("term").isNull() | (F.col("term") == "")
+    return counted.join(found, F.col("term").eqNullSafe(F.col("_term")), "left").select(
         "term", "requests",
-        F.when(everything, F.lit(total)).otherwise(F.coalesce("hits", F.lit(0))).cast("bigint")
-        .alias("hits"))
-    return out
+        F.when(everything, F.lit(total)).otherwise(F.coalesce("hits", F.lit(0))).cast("bigint").alias("hits"))

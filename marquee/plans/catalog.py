@@ -1,19 +1,24 @@
 """Build the eight catalogue tables from one raw export.
 
-staged -> titles (projection), and for each list column: distinct (key, spelling)
-pairs -> dimension (members with dense ids) and bridge (key, member id).
+staged -> titles (projection); the list columns are split together into distinct
+(dimension, key, spelling) rows, from which all dimensions (members with dense ids)
+and all bridges (key, member id) are built in one pass each.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marquee.operators.bridges import build_bridge, key_spellings
+from marquee.operators.bridges import key_spellings
 from marquee.operators.members import Dimension, build_dimension
 from marquee.operators.staging import project_entity, stage, staged_columns
-from marquee.spec import TITLE_CATALOG, CatalogSpec
+from marquee.spec import TITLE_CATALOG, CatalogSpec, ListColumn
+
+DIMENSION = "dimension"
 
 
 @dataclass
@@ -23,6 +28,9 @@ class CatalogTables:
     titles: DataFrame
     dimensions: dict[str, Dimension] = field(default_factory=dict)
     bridges: dict[str, DataFrame] = field(default_factory=dict)
+    # All members (dimension, id, name) and all links (dimension, key, id), when built together.
+    all_members: DataFrame | None = None
+    all_links: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         if name == self.spec.staged_table:
@@ -39,24 +47,45 @@ class CatalogTables:
         return {name: self.table(name) for name in self.spec.table_names}
 
 
-def build_dimension_for(staged: DataFrame, spec: CatalogSpec, dimension: str) -> tuple[Dimension, DataFrame]:
-    """One list column's dimension and bridge."""
-    lc = spec.list_column(dimension)
-    pairs = key_spellings(staged, spec.key, lc.column, lc.keep_blank)
-    dim = build_dimension(pairs.select("spelling"))
-    bridge = build_bridge(pairs, dim.spelling_ids, spec.key, lc.id_column)
-    return dim, bridge
+def list_pairs(staged: DataFrame, spec: CatalogSpec, lists: list[ListColumn]) -> DataFrame:
+    """Distinct (dimension, key, spelling) over the given list columns."""
+    parts = [key_spellings(staged, spec.key, lc.column, lc.keep_blank)
+             .select(F.lit(lc.dimension).alias(DIMENSION), spec.key, "spelling") for lc in lists]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def build_lists(staged: DataFrame, spec: CatalogSpec = TITLE_CATALOG,
+                lists: list[ListColumn] | None = None):
+    """(members, spelling_ids, links) for the given list columns, each tagged by dimension."""
+    lists = list(lists or spec.lists)
+    pairs = list_pairs(staged, spec, lists)
+    dims = build_dimension(pairs.select(DIMENSION, "spelling"), groups=(DIMENSION,))
+    links = pairs.join(dims.spelling_ids, [DIMENSION, "spelling"]).select(DIMENSION, spec.key, "id").distinct()
+    return dims.members, dims.spelling_ids, links
 
 
-def build_from_staged(staged: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> CatalogTables:
+def build_from_staged(staged: DataFrame, spec: CatalogSpec = TITLE_CATALOG,
+                      lists: list[ListColumn] | None = None) -> CatalogTables:
+    lists = list(lists or spec.lists)
     tables = CatalogTables(spec=spec, staged=staged, titles=project_entity(staged, spec))
-    for lc in spec.lists:
-        dim, bridge = build_dimension_for(staged, spec, lc.dimension)
-        tables.dimensions[lc.dimension] = dim
-        tables.bridges[lc.bridge] = bridge
+    members, spelling_ids, links = build_lists(staged, spec, lists)
+    tables.all_members, tables.all_links = members, links
+    for lc in lists:
+        mine = F.col(DIMENSION) == lc.dimension
+        tables.dimensions[lc.dimension] = Dimension(
+            members=members.where(mine).select("id", "name"),
+            spelling_ids=spelling_ids.where(mine).select("spelling", "id"))
+        tables.bridges[lc.bridge] = links.where(mine).select(spec.key, F.col("id").alias(lc.id_column))
     return tables
 
 
+def build_dimension_for(staged: DataFrame, spec: CatalogSpec, dimension: str) -> tuple[Dimension, DataFrame]:
+    """One list column's dimension and bridge, built alone."""
+    lc = spec.list_column(dimension)
+    tables = build_from_staged(staged, spec, [lc])
+    return tables.dimensions[dimension], tables.bridges[lc.bridge]
+
+
 def build_catalog(raw: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> CatalogTables:
     """All tables from a raw export (all-text columns as delivered)."""
     return build_from_staged(staged_columns(stage(raw, spec), spec), spec)

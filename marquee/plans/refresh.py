@@ -13,6 +13,7 @@ A rerun starts a new snapshot, so a stopped run leaves nothing visible behind.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +59,11 @@ def summarize(spark: SparkSession, tables: CatalogTables, violations: DataFrame,
     """(table_name, rows, violations, published) with every table listed."""
     counts = violations.groupBy("table_name").agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
     per_table = {r.table_name: r.violations for r in counts.collect()}
-    sizes = [(n, tables.table(n).count(), per_table.get(n, 0)) for n in spec.table_names]
+    row_counts = reduce(lambda a, b: a.unionByName(b), [
+        tables.table(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
+        for n in spec.table_names])
+    rows = {r.table_name: r.rows for r in row_counts.collect()}
+    sizes = [(n, rows[n], per_table.get(n, 0)) for n in spec.table_names]
     ok = sum(v for _, _, v in sizes) == 0
     return spark.createDataFrame([(n, r, v, ok) for n, r, v in sizes],
                                  "table_name string, rows bigint, violations bigint, published boolean")
