@@ -13,9 +13,11 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-# Shared parts a query file pulls in by name: {catalog_tables}, {catalog_rows}, {cleaned}.
-_PARTS = ("catalog_tables", "catalog_rows", "cleaned")
-_PART_FILES = {"cleaned": "cleaned_export"}
+# A query file pulls in another file's query with {name}: for example {cleaned_export},
+# {catalog_tables} (a list of CTEs) or {catalog_rows} (CTEs ending in `catalog`).
+_PART = re.compile(r"\{([a-z_]+)\}")
+_ALIASES = {"cleaned": "cleaned_export"}
+
 
 # Names compared ignoring case and accents: lower case, accents stripped, and the
 # letters the root collation reads as others at primary strength.
@@ -42,20 +44,23 @@ def _body(name: str) -> str:
     return "\n".join(line for line in lines if not line.startswith("--"))
 
 
+def _expand(text: str, depth: int = 0) -> str:
+    def part(match: re.Match) -> str:
+        name = _ALIASES.get(match.group(1), match.group(1))
+        if not (_HERE / f"{name}.sql").exists():
+            return match.group(0)
+        return _expand(_body(name), depth + 1)
+    if depth > 8:
+        raise ValueError("reference SQL parts nest too deeply")
+    return _PART.sub(part, text)
+
+
 def load(name: str) -> str:
-    """The SQL of `<name>.sql` with its shared parts expanded."""
-    text = (_HERE / f"{name}.sql").read_text()
-    for part in _PARTS:
-        token = "{" + part + "}"
-        if token in text:
-            text = text.replace(token, _body(_PART_FILES.get(part, part)))
-    for part in _PARTS:
-        token = "{" + part + "}"
-        if token in text:
-            text = text.replace(token, _body(_PART_FILES.get(part, part)))
-    return _FOLD.sub(_FOLD_SQL, _ORDER.sub(_order_sql, text))
+    """The SQL of `<name>.sql` with the parts it names expanded."""
+    return _FOLD.sub(_FOLD_SQL, _ORDER.sub(_order_sql, _expand((_HERE / f"{name}.sql").read_text())))
 
 
 def available() -> list[str]:
-    shared = {"cleaned_export", "catalog_tables", "catalog_rows"}
+    shared = {"cleaned_export", "catalog_tables", "catalog_rows", "catalog_violations",
+              "newest_feed_rows_cleaned", "extended_members"}
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in shared)
