@@ -15,6 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,8 +76,13 @@ def full_refresh(spark: SparkSession, raw: DataFrame, store: SnapshotStore,
     store.write(snap, spec.staged_table, staged_columns(stage(raw, spec), spec))
     staged = store.read(spec.staged_table, snap)
     built = build_from_staged(staged, spec)
-    for name in spec.table_names[1:]:
-        store.write(snap, name, built.table(name))
+    # The bridges are three slices of one link table; keep it while they are written.
+    links = built.all_links.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name in spec.table_names[1:]:
+            store.write(snap, name, built.table(name))
+    finally:
+        links.unpersist()
     written = read_tables(store, snap, spec)
     violations = validate(written, raw, spec)
     summary = summarize(spark, written, violations, spec)
