@@ -11,27 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions import display, text
-from marquee.functions.dates import fill_null_string as fill_null_text
-from marquee.functions.dates import parse_mixed_dates, timestamp_to_date as date_of_timestamp
-from marquee.operators import split
-from marquee.operators.assemble import valid_entities
-from marquee.operators.assemble import (assemble_catalog as assemble, group_concat_distinct as concat_names,
-                                        left_join_chain as join_chain, rank_by_title)
-from marquee.operators.bridges import key_spellings, lookup_ids
-from marquee.operators.checks import (check_foreign_keys as foreign_keys, check_not_null as not_null,
-                                      check_types as types, check_unique as unique, validate)
-from marquee.operators.members import build_dimension, member_of_spelling
-from marquee.operators.search import catalog_search as search, filter_titles
-from marquee.operators.search_hits import term_hits
-from marquee.operators.staging import clean_export, project_entity, stage
-from marquee.operators.stats import approx_member_counts as member_estimates
-from marquee.operators.stats import date_parse_loss as lost_dates, preview_shape as shape, rows_per_key
-from marquee.operators import versions
+from marquee.functions import dates, display, text
+from marquee.operators import (assemble, bridges, checks, members, search, search_hits, split, staging, stats,
+                               versions)
+from marquee.plans import refresh
 from marquee.plans.catalog import build_catalog, build_dimension_for
 from marquee.plans.load import load_export_files
-from marquee.plans.refresh import RefreshRejected
-from marquee.plans.refresh import full_refresh as refresh
 from marquee.session import new_work_dir
 from marquee.sources import jdbc
 from marquee.sources.csv_files import land_files, read_csv_folder, require_well_formed
@@ -56,11 +41,11 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_export(export(spark, tables_dir))
+    return staging.clean_export(export(spark, tables_dir))
 
 
 def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage(export(spark, tables_dir))
+    return staging.stage(export(spark, tables_dir))
 
 
 def catalog_tables(spark: SparkSession, tables_dir: str):
@@ -68,7 +53,7 @@ def catalog_tables(spark: SparkSession, tables_dir: str):
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assemble(catalog_tables(spark, tables_dir))
+    return assemble.assemble_catalog(catalog_tables(spark, tables_dir))
 
 
 # ---- cleaning and staging -----------------------------------------------------
@@ -80,33 +65,33 @@ def csv_infer_nulls(spark, tables_dir):
 def parse_mixed_dates_job(spark, tables_dir):
     c = cleaned(spark, tables_dir)
     return c.select(KEY, F.col("date_added").alias("date_text"),
-                    parse_mixed_dates(F.col("date_added")).alias("date_added"))
+                    dates.parse_mixed_dates(F.col("date_added")).alias("date_added"))
 
 
 def timestamp_to_date(spark, tables_dir):
     c = cleaned(spark, tables_dir)
-    day = date_of_timestamp(F.col("date_added"))
+    day = dates.timestamp_to_date(F.col("date_added"))
     return c.select(KEY, F.col("date_added").alias("date_text"), day.alias("day")).where(F.col("day").isNotNull())
 
 
 def fill_null_string(spark, tables_dir):
-    return cleaned(spark, tables_dir).select(KEY, fill_null_text(F.col("date_added")).alias("date_text"))
+    return cleaned(spark, tables_dir).select(KEY, dates.fill_null_string(F.col("date_added")).alias("date_text"))
 
 
 def project_titles(spark, tables_dir):
-    return project_entity(staged(spark, tables_dir))
+    return staging.project_entity(staged(spark, tables_dir))
 
 
 def preview_shape(spark, tables_dir):
-    return shape(spark, export(spark, tables_dir), KEY)
+    return stats.preview_shape(spark, export(spark, tables_dir), KEY)
 
 
 def date_parse_loss(spark, tables_dir):
-    return lost_dates(cleaned(spark, tables_dir))
+    return stats.date_parse_loss(cleaned(spark, tables_dir))
 
 
 def group_by_key(spark, tables_dir):
-    return rows_per_key(project_entity(staged(spark, tables_dir)), KEY)
+    return stats.rows_per_key(staging.project_entity(staged(spark, tables_dir)), KEY)
 
 
 def stage_overwrite(spark, tables_dir):
@@ -125,7 +110,7 @@ def insert_select(spark, tables_dir):
     path = new_work_dir(spark, "titles") + "/titles"
     create_empty(spark, path, "show_id string, title string, type string, release_year int, "
                               "rating string, duration string, date_added date, description string")
-    rows = project_entity(staged(spark, tables_dir))
+    rows = staging.project_entity(staged(spark, tables_dir))
     append_by_name(rows, path)
     append_by_name(rows.select(*reversed(rows.columns)), path)
     return spark.read.parquet(path)
@@ -197,7 +182,7 @@ def integer_arithmetic(spark, tables_dir):
 # ---- dimensions and bridges ---------------------------------------------------
 
 def _dimension(spark, tables_dir, dimension):
-    return build_dimension_for(stage(export(spark, tables_dir)), SPEC, dimension)
+    return build_dimension_for(staging.stage(export(spark, tables_dir)), SPEC, dimension)
 
 
 def dim_directors(spark, tables_dir):
@@ -229,57 +214,57 @@ def distinct_names(spark, tables_dir):
 
 
 def distinct_pairs(spark, tables_dir):
-    pairs = key_spellings(cleaned(spark, tables_dir), KEY, "country", keep_blank=True)
-    mapping = member_of_spelling(pairs.select("spelling"))
+    pairs = bridges.key_spellings(cleaned(spark, tables_dir), KEY, "country", keep_blank=True)
+    mapping = members.member_of_spelling(pairs.select("spelling"))
     return pairs.join(mapping, "spelling").select(KEY, F.col("member").alias("country")).distinct()
 
 
 def lookup_join(spark, tables_dir):
     c = cleaned(spark, tables_dir)
     tokens = split.trimmed_pieces(c, KEY, "listed_in", keep_blank=True, out="token")
-    dim = build_dimension(tokens.select(F.col("token").alias("spelling")))
-    return lookup_ids(tokens, dim.spelling_ids, "token", "category_id").select(KEY, "token", "category_id")
+    dim = members.build_dimension(tokens.select(F.col("token").alias("spelling")))
+    return bridges.lookup_ids(tokens, dim.spelling_ids, "token", "category_id").select(KEY, "token", "category_id")
 
 
 def surrogate_keys(spark, tables_dir):
     """Dense ids for the director names of every feed row, all versions included."""
-    rows = clean_export(feed(spark, tables_dir))
+    rows = staging.clean_export(feed(spark, tables_dir))
     names = split.trimmed_pieces(rows, KEY, "director", keep_blank=False, out="spelling")
-    return build_dimension(names.select("spelling")).members
+    return members.build_dimension(names.select("spelling")).members
 
 
 def approx_member_counts(spark, tables_dir):
-    return member_estimates(cleaned(spark, tables_dir))
+    return stats.approx_member_counts(cleaned(spark, tables_dir))
 
 
 # ---- checks and refresh -------------------------------------------------------
 
 def check_unique(spark, tables_dir):
-    return unique(catalog_tables(spark, tables_dir))
+    return checks.check_unique(catalog_tables(spark, tables_dir))
 
 
 def check_not_null(spark, tables_dir):
-    return not_null(catalog_tables(spark, tables_dir))
+    return checks.check_not_null(catalog_tables(spark, tables_dir))
 
 
 def check_foreign_keys(spark, tables_dir):
-    return foreign_keys(catalog_tables(spark, tables_dir))
+    return checks.check_foreign_keys(catalog_tables(spark, tables_dir))
 
 
 def check_types(spark, tables_dir):
-    return types(export(spark, tables_dir))
+    return checks.check_types(export(spark, tables_dir))
 
 
 def validate_catalog(spark, tables_dir):
-    return validate(catalog_tables(spark, tables_dir), export(spark, tables_dir))
+    return checks.validate(catalog_tables(spark, tables_dir), export(spark, tables_dir))
 
 
 def full_refresh(spark, tables_dir):
     """Refresh into a new snapshot store; a refused refresh still returns its summary."""
     store = SnapshotStore(spark, new_work_dir(spark, "catalog"))
     try:
-        return refresh(spark, export(spark, tables_dir), store).summary
-    except RefreshRejected as rejected:
+        return refresh.full_refresh(spark, export(spark, tables_dir), store).summary
+    except refresh.RefreshRejected as rejected:
         return rejected.summary
 
 
@@ -315,7 +300,7 @@ def assemble_catalog(spark, tables_dir):
 
 
 def group_concat_distinct(spark, tables_dir):
-    return concat_names(catalog_tables(spark, tables_dir), "countries")
+    return assemble.group_concat_distinct(catalog_tables(spark, tables_dir), "countries")
 
 
 def split_to_array(spark, tables_dir):
@@ -324,30 +309,30 @@ def split_to_array(spark, tables_dir):
 
 
 def left_join_chain(spark, tables_dir):
-    return join_chain(catalog_tables(spark, tables_dir), "directors", "director")
+    return assemble.left_join_chain(catalog_tables(spark, tables_dir), "directors", "director")
 
 
 def order_by_title(spark, tables_dir):
-    return rank_by_title(catalog(spark, tables_dir).select(KEY, "title"))
+    return assemble.rank_by_title(catalog(spark, tables_dir).select(KEY, "title"))
 
 
 def title_search(spark, tables_dir, term: str | None = DEFAULT_TERM):
-    return filter_titles(project_entity(staged(spark, tables_dir)), term).select(KEY, "title")
+    return search.filter_titles(staging.project_entity(staged(spark, tables_dir)), term).select(KEY, "title")
 
 
 def catalog_search(spark, tables_dir, term: str | None = DEFAULT_TERM):
-    return search(catalog(spark, tables_dir), term)
+    return search.catalog_search(catalog(spark, tables_dir), term)
 
 
 def search_term_hits(spark, tables_dir):
     """Hits only need the catalogue's titles, so its lists are never built here."""
     requests = read_input(spark, tables_dir, "search_requests")
-    return term_hits(requests, valid_entities(staged(spark, tables_dir)))
+    return search_hits.term_hits(requests, assemble.valid_entities(staged(spark, tables_dir)))
 
 
 def json_export(spark, tables_dir):
     """Write the whole catalogue as JSON Lines and return each written line with its rank."""
-    ranked = search(catalog(spark, tables_dir), "")
+    ranked = search.catalog_search(catalog(spark, tables_dir), "")
     folder = write_json_lines(ranked, RESULT_COLUMNS, new_work_dir(spark, "json") + "/catalog", "rank")
     lines = read_json_lines(spark, folder)
     keyed = lines.select("line", F.get_json_object("line", "$.show_id").alias(KEY))
@@ -355,7 +340,7 @@ def json_export(spark, tables_dir):
 
 
 def display_rows(spark, tables_dir, labels: dict | None = None):
-    ranked = search(catalog(spark, tables_dir), "")
+    ranked = search.catalog_search(catalog(spark, tables_dir), "")
     labels = labels or {c: c for c in RESULT_COLUMNS}
     types = {f.name: f.dataType for f in ranked.schema.fields}
     return ranked.select("rank", *[display.stringify_or_dash(F.col(c), types[c]).alias(labels[c])
@@ -363,7 +348,7 @@ def display_rows(spark, tables_dir, labels: dict | None = None):
 
 
 def stringify_or_dash(spark, tables_dir):
-    t = project_entity(staged(spark, tables_dir))
+    t = staging.project_entity(staged(spark, tables_dir))
     return t.select(KEY, display.stringify_or_dash(F.col("rating")).alias("rating"),
                     display.stringify_or_dash(F.col("release_year")).alias("release_year"))
 
@@ -405,5 +390,5 @@ def incremental_bridges(spark, tables_dir):
     latest = versions.latest_versions(updates, KEY)
     members = versions.extend_members(known, latest)
     base_keys = catalog(spark, tables_dir).select(KEY)
-    export_rows = clean_export(export(spark, tables_dir))
+    export_rows = staging.clean_export(export(spark, tables_dir))
     return versions.incremental_bridge(export_rows, base_keys, updates, members, "directors")
