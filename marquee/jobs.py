@@ -299,6 +299,10 @@ def assemble_catalog(spark, tables_dir):
     return catalog(spark, tables_dir)
 
 
+def member_title_counts(spark, tables_dir):
+    return assemble.member_title_counts(catalog_tables(spark, tables_dir))
+
+
 def group_concat_distinct(spark, tables_dir):
     return assemble.group_concat_distinct(catalog_tables(spark, tables_dir), "countries")
 

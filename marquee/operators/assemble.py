@@ -106,3 +106,14 @@ def title_order() -> list:
 
 def rank_by_title(df: DataFrame, out_col: str = "rank") -> DataFrame:
     return with_ordinal(df, title_order(), out_col, dtype="int")
+
+
+def member_title_counts(tables, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
+    """(dimension, id, name, titles): how many catalogue titles link to each member,
+    members without a valid title included with 0. Shows the most used members and
+    spellings that may be near duplicates of each other."""
+    keys = valid_entities(tables.staged, spec).select(spec.key)
+    used = (tables.all_links.join(keys, spec.key, "left_semi")
+            .groupBy("dimension", "id").agg(F.count(F.lit(1)).cast("bigint").alias("titles")))
+    return tables.all_members.join(used, ["dimension", "id"], "left").select(
+        "dimension", "id", "name", F.coalesce("titles", F.lit(0)).cast("bigint").alias("titles"))
