@@ -48,12 +48,13 @@ def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.stage(export(spark, tables_dir))
 
 
-def catalog_tables(spark: SparkSession, tables_dir: str):
-    return build_catalog(export(spark, tables_dir))
+def catalog_tables(spark: SparkSession, tables_dir: str, reuse_links: bool = True):
+    return build_catalog(export(spark, tables_dir), reuse_links=reuse_links)
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assemble.assemble_catalog(catalog_tables(spark, tables_dir))
+    """The searchable catalogue; its links are read once, so they stay lazy."""
+    return assemble.assemble_catalog(catalog_tables(spark, tables_dir, reuse_links=False))
 
 
 # ---- cleaning and staging -----------------------------------------------------

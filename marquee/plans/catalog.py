@@ -55,20 +55,26 @@ def list_pairs(staged: DataFrame, spec: CatalogSpec, lists: list[ListColumn]) ->
 
 
 def build_lists(staged: DataFrame, spec: CatalogSpec = TITLE_CATALOG,
-                lists: list[ListColumn] | None = None):
-    """(members, spelling_ids, links) for the given list columns, each tagged by dimension."""
+                lists: list[ListColumn] | None = None, reuse_links: bool = True):
+    """(members, spelling_ids, links) for the given list columns, each tagged by dimension.
+
+    With reuse_links the links are checkpointed, for callers that read them several
+    times (bridges, checks); a caller reading them once leaves them lazy.
+    """
     lists = list(lists or spec.lists)
     pairs = list_pairs(staged, spec, lists)
     dims = build_dimension(pairs.select(DIMENSION, "spelling"), groups=(DIMENSION,))
     links = pairs.join(dims.spelling_ids, [DIMENSION, "spelling"]).select(DIMENSION, spec.key, "id").distinct()
-    return dims.members, dims.spelling_ids, links
+    # Bridges and checks read the links many times: materialise them once in the shared
+    # checkpoint folder instead of re-splitting the lists for each reader.
+    return dims.members, dims.spelling_ids, (links.checkpoint(eager=True) if reuse_links else links)
 
 
 def build_from_staged(staged: DataFrame, spec: CatalogSpec = TITLE_CATALOG,
-                      lists: list[ListColumn] | None = None) -> CatalogTables:
+                      lists: list[ListColumn] | None = None, reuse_links: bool = True) -> CatalogTables:
     lists = list(lists or spec.lists)
     tables = CatalogTables(spec=spec, staged=staged, titles=project_entity(staged, spec))
-    members, spelling_ids, links = build_lists(staged, spec, lists)
+    members, spelling_ids, links = build_lists(staged, spec, lists, reuse_links)
     tables.all_members, tables.all_links = members, links
     for lc in lists:
         mine = F.col(DIMENSION) == lc.dimension
@@ -86,6 +92,6 @@ def build_dimension_for(staged: DataFrame, spec: CatalogSpec, dimension: str) ->
     return tables.dimensions[dimension], tables.bridges[lc.bridge]
 
 
-def build_catalog(raw: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> CatalogTables:
+def build_catalog(raw: DataFrame, spec: CatalogSpec = TITLE_CATALOG, reuse_links: bool = True) -> CatalogTables:
     """All tables from a raw export (all-text columns as delivered)."""
-    return build_from_staged(staged_columns(stage(raw, spec), spec), spec)
+    return build_from_staged(staged_columns(stage(raw, spec), spec), spec, reuse_links=reuse_links)
