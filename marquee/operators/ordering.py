@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import checkpointed
+
 _PARTITION_SHIFT = 1 << 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
@@ -27,7 +29,7 @@ def with_ordinal(df: DataFrame, order: list[Column], out_col: str,
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     # Reliable checkpoint in the shared folder: fixes partition contents and order
     # before the counting job and the numbering job both read them.
-    ranged = ranged.checkpoint(eager=True)
+    ranged = checkpointed(ranged)
     pid = F.spark_partition_id()
     tagged = ranged.withColumn("_part", pid).withColumn(
         "_local", F.monotonically_increasing_id() - pid.cast("long") * F.lit(_PARTITION_SHIFT))

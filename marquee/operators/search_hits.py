@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.collation import EXPANSIONS, accent_fold, collated, search_fold
 from marquee.operators.search import like_pattern
+from marquee.session import checkpointed
 
 GRAM = 3
 # Letters whose fold is more than one letter.
@@ -92,9 +93,9 @@ def term_hits(requests: DataFrame, catalog: DataFrame, key: str = "show_id") ->
     once and checkpointed, since every branch below reads them.
     """
     counted = requests.groupBy("term").agg(F.count(F.lit(1)).cast("bigint").alias("requests"))
-    everyone = catalog.select(key, "title", search_fold(F.col("title")).alias("_f"),
-                              F.lower(F.col("title")).rlike(_EXPANDING).alias("expanding"),
-                              F.length(accent_fold(F.col("title"))).alias("_len")).checkpoint(eager=True)
+    everyone = checkpointed(catalog.select(key, "title", search_fold(F.col("title")).alias("_f"),
+                                           F.lower(F.col("title")).rlike(_EXPANDING).alias("expanding"),
+                                           F.length(accent_fold(F.col("title"))).alias("_len")))
     total = everyone.count()
     # A null title never matches a non-empty term.
     folded = everyone.where(F.col("title").isNotNull())
@@ -103,12 +104,11 @@ def term_hits(requests: DataFrame, catalog: DataFrame, key: str = "show_id") ->
     runs = F.regexp_extract_all(F.col("_p"), F.lit(_LITERAL_RUN), 0)
     unescaped = F.transform(runs, lambda r: search_fold(F.regexp_replace(r, r"\\(.)", "$1")))
     longest = F.try_element_at(F.array_sort(unescaped, lambda a, b: F.length(b) - F.length(a)), F.lit(1))
-    terms = (counted.where(F.col("term").isNotNull() & (F.col("term") != "")).select("term")
+    terms = checkpointed(counted.where(F.col("term").isNotNull() & (F.col("term") != "")).select("term")
              .withColumn("_pattern", F.col("term").rlike(r"[%_\\]"))
              .withColumn("_f", search_fold(F.col("term")))
              .withColumn("_p", F.when(F.col("_pattern"), like_pattern(F.col("term"))))
-             .withColumn("_run", F.when(F.col("_pattern"), F.coalesce(longest, F.lit(""))))
-             .checkpoint(eager=True))
+             .withColumn("_run", F.when(F.col("_pattern"), F.coalesce(longest, F.lit("")))))
     plain = terms.where(~F.col("_pattern"))
     pats = terms.where(F.col("_pattern"))
 

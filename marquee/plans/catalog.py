@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marquee.operators.bridges import key_spellings
 from marquee.operators.members import Dimension, build_dimension
 from marquee.operators.staging import project_entity, stage, staged_columns
+from marquee.session import checkpointed
 from marquee.spec import TITLE_CATALOG, CatalogSpec, ListColumn
 
 DIMENSION = "dimension"
@@ -67,7 +68,7 @@ def build_lists(staged: DataFrame, spec: CatalogSpec = TITLE_CATALOG,
     links = pairs.join(dims.spelling_ids, [DIMENSION, "spelling"]).select(DIMENSION, spec.key, "id").distinct()
     # Bridges and checks read the links many times: materialise them once in the shared
     # checkpoint folder instead of re-splitting the lists for each reader.
-    return dims.members, dims.spelling_ids, (links.checkpoint(eager=True) if reuse_links else links)
+    return dims.members, dims.spelling_ids, (checkpointed(links) if reuse_links else links)
 
 
 def build_from_staged(staged: DataFrame, spec: CatalogSpec = TITLE_CATALOG,

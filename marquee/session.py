@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution (runtime
 # broadcast decisions from measured sizes, skew-join splitting, partition coalescing).
@@ -36,19 +36,35 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     for k, v in conf.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
-    if not spark.sparkContext.getCheckpointDir():
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        spark.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="marquee-ckpt-"))
+    shared_dir(spark)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and intermediate tables."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
-    return d.rstrip("/")
+    """The shared folder for checkpoints and intermediate tables.
+
+    It is the session's checkpoint folder, taken from `spark.checkpoint.dir` when the
+    context has none yet. Only a local-mode session with no setting at all gets a
+    folder of its own; on a cluster that is an error, since a machine-local folder
+    would not survive the loss of an executor.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-ckpt-"))
+        else:
+            raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """df materialised in the shared checkpoint folder, its lineage cut."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
