@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from marquee.llm import mixing, quality_rules, secret_scan, url_rules
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marquee.llm import bloom_lm, chat, mixing, neighbours, ngram_join, pieces, quality_model, quality_rules, secret_scan, url_rules
+from marquee.llm.columns import stored, text_of
 
 URL_RULES = """
     SELECT * FROM VALUES
@@ -40,3 +44,44 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
 def judge_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, and whether it lies within its group's limits."""
     return quality_rules.judge(_table(spark, folder, "documents"))
+
+
+def _fold(modulus: int) -> Column:
+    """The remainder that deals rows into folds; a null id counts as an empty one."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % modulus
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every text under a model of six sevenths of them."""
+    return bloom_lm.score(_table(spark, folder, "documents"), _fold(7) == 2)
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each text is good, learnt from the labels of two thirds of them."""
+    docs = stored(_table(spark, folder, "documents").select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), quality_model.features(text_of()).alias("features")),
+        "quality-features")
+    ranking = quality_model.learnt(docs.where("NOT held_out"), _table(spark, folder, "labels"))
+    return docs.select("doc_id", "held_out", ranking.score(F.col("features")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def join_similar(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by an 85 percent overlap of their four-word passages."""
+    return ngram_join.similar(_table(spark, folder, "documents"), width=4, percent=85).drop("row_key", "component")
+
+
+def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def rotate_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as a training text from each participant's point of view."""
+    return chat.perspectives(_table(spark, folder, "conversations"))
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as the ids of its SentencePiece pieces."""
+    model = pieces.load_model(os.environ["TOKENIZER_DIR"])
+    return pieces.encode(_table(spark, folder, "documents"), model).select("doc_id", F.size("ids").alias("n_tokens"), "ids")
