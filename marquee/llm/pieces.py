@@ -11,7 +11,8 @@ Every different unit is encoded once:
    search for the most likely path. A BPE model has no likelihoods; its pieces carry
    the order of merges, and the fold applies the merges in this order.
 
-The ids equal those of the SentencePiece library. Signs that the pieces lack become
+The ids equal those of the SentencePiece library, but for runs of over forty spaces,
+which may be cut into other pieces of equal rank. Signs that the pieces lack become
 byte pieces. The most frequent units, at most COMMON, are broadcast to put the texts'
 ids together; the others are joined to the texts that hold them.
 
@@ -35,8 +36,8 @@ from marquee.llm.columns import bind, stored
 from marquee.llm.words import byte_offsets, run_hashes, slices
 
 SPACE_MARK = "▁"
-COMMON = 2_000_000
-HELD = 1_000_000  # different units a task holds before it passes them on
+COMMON = 4_000_000  # about 20 bytes each
+HELD = 400_000  # different units a task holds before it passes them on
 
 # 0: space, 1: ASCII letter, 2: other ASCII, 3: part of a longer character
 KIND = np.full(256, 2, np.uint8)
@@ -90,8 +91,7 @@ def _different_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
     def flushed() -> pa.RecordBatch:
         out = pa.RecordBatch.from_pydict({
-            "unit": [text.decode() for text, _ in held.values()],
-            "hash": np.array(list(held), np.uint64).view(np.int64), "count": [n for _, n in held.values()]})
+            "unit": [text.decode() for text, _ in held.values()], "count": [n for _, n in held.values()]})
         held.clear()
         return out
 
@@ -111,13 +111,27 @@ def _different_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield flushed()
 
 
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds each unit's hash, as _units computes it."""
+    for batch in batches:
+        units = batch.column("unit").cast(pa.large_string())
+        offsets = byte_offsets(units)
+        data = np.frombuffer(units.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(run_hashes(data, offsets[:-1] - offsets[0]).view(np.int64)), batch.column("count"), batch.column("ids")],
+            names=["hash", "count", "ids"])
+
+
 def _merged(edges: Column, length: Column) -> Column:
-    """Piece boundaries after all merges. edges: (rank, start, end, id, score), sorted."""
+    """Piece boundaries after all merges. edges: (rank, size, start, id), sorted.
+
+    One pass in order of rank suffices, since a piece ranks after the pieces it is made of.
+    """
     def step(cuts: Column, e: Column) -> Column:
         at = F.array_position(cuts, e["start"]).cast("int")
-        fits = (at > 0) & (F.get(cuts, at + 1) == e["end"])
+        fits = (at > 0) & (F.get(cuts, at + 1) == e["start"] + e["size"])
         return F.when(fits, F.array_remove(cuts, F.get(cuts, at))).otherwise(cuts)
-    return F.aggregate(F.filter(edges, lambda e: e["end"] - e["start"] > 1), F.sequence(F.lit(0), length), step)
+    return F.aggregate(F.filter(edges, lambda e: e["size"] > 1), F.sequence(F.lit(0), length), step)
 
 
 def _likeliest(edges: Column, length: Column, unknown: float) -> Column:
@@ -126,8 +140,8 @@ def _likeliest(edges: Column, length: Column, unknown: float) -> Column:
         return F.struct((k * unknown).cast("double").alias("score"), (k - 1).alias("from"))
 
     def step(best: Column, k: Column) -> Column:
-        ending = F.transform(F.filter(edges, lambda e: e["end"] == k), lambda e: F.struct(
-            (F.get(best, e["start"])["score"] + e["score"]).alias("score"), e["start"].alias("from")))
+        ending = F.transform(F.filter(edges, lambda e: e["start"] + e["size"] == k), lambda e: F.struct(
+            (F.get(best, e["start"])["score"] - e["rank"]).alias("score"), e["start"].alias("from")))
         sign = F.struct((F.get(best, k - 1)["score"] + unknown).alias("score"), (k - 1).alias("from"))
         return F.concat(best, F.array(F.array_max(F.concat(ending, F.array(sign)))))
 
@@ -146,21 +160,23 @@ def encode_units(units: DataFrame, model: PieceModel) -> DataFrame:
         "piece": [p for p, _, _ in model.pieces] + [""], "id": pa.array([i for _, i, _ in model.pieces] + [-1], pa.int32()),
         "score": [s for _, _, s in model.pieces] + [0.0]}))
     longest = max(len(p) for p, _, _ in model.pieces)
-    units = units.withColumn("length", F.length("unit")).repartition("unit")
-    substring = lambda i, n: F.struct(i.alias("start"), (i + n).alias("end"), F.substring("unit", i + 1, n).alias("piece"))
+    # A fixed number of partitions: each row is about to become dozens.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    units = units.withColumn("length", F.length("unit")).repartition(parts, "unit")
+    substring = lambda i, n: F.struct(n.alias("size"), i.alias("start"), F.substring("unit", i + 1, n).alias("piece"))
     spans = F.flatten(F.transform(F.sequence(F.lit(0), F.col("length") - 1), lambda i: F.transform(
         F.sequence(F.when(i == 0, 0).otherwise(1), F.least(F.lit(longest), F.col("length") - i)),
         lambda n: substring(i, n))))
-    edge = F.struct((-F.col("score")).alias("rank"), "span.start", "span.end", "id", "score")
+    edge = F.struct((-F.col("score")).alias("rank"), "span.size", "span.start", "id")
     lattice = (units.withColumn("span", F.explode(spans)).join(F.broadcast(table), F.col("span.piece") == F.col("piece"))
                .groupBy("unit").agg(F.array_sort(F.collect_list(edge)).alias("edges"),
                                     *[F.first(c).alias(c) for c in units.columns if c != "unit"]))
-    edges, length = F.filter("edges", lambda e: e["end"] > e["start"]), F.col("length")
+    edges, length = F.filter("edges", lambda e: e["size"] > 0), F.col("length")
     unknown = min(s for _, _, s in model.pieces) - 10.0
     cuts = _merged(edges, length) if model.merges else _likeliest(edges, length, unknown)
 
     def ids_of(span_start: Column, span_end: Column) -> Column:
-        known = F.filter("edges", lambda e: (e["start"] == span_start) & (e["end"] == span_end))
+        known = F.filter("edges", lambda e: (e["start"] == span_start) & (e["size"] == span_end - span_start))
         sign = F.hex(F.encode(F.substring("unit", span_start + 1, F.lit(1)), "utf-8"))
         as_bytes = F.transform(F.regexp_extract_all(sign, F.lit(".."), F.lit(0)),
                                lambda b: F.conv(b, 16, 10).cast("int") + model.first_byte)
@@ -224,9 +240,12 @@ def _assembled(shared):
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """(doc_id, ids) for every row of docs."""
     spark = docs.sparkSession
-    found = docs.select("text").mapInArrow(_different_units, "unit string, hash long, count long")
-    units = found.groupBy("unit", "hash").agg(F.sum("count").alias("count"))
-    encoded = stored(encode_units(units, model), "encoded-units")
+    # Each task has counted already, so its units go straight to their partition.
+    found = docs.select("text").mapInArrow(_different_units, "unit string, count long")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    units = found.repartition(parts, "unit").groupBy("unit").agg(F.sum("count").alias("count"))
+    encoded = stored(encode_units(units, model).select("unit", "count", "ids").mapInArrow(
+        _hashed, "hash long, count long, ids array<int>"), "encoded-units")
     level = F.floor(F.log2("count") + 1e-9).cast("int")
     sizes = encoded.groupBy(level.alias("level")).count().collect()
     least = next(x for x in range(64) if sum(r["count"] for r in sizes if r.level >= x) <= COMMON)
@@ -235,16 +254,20 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     order = np.argsort(keys)
     lists = common["ids"].combine_chunks().take(pa.array(order))
     lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
-    shared = spark.sparkContext.broadcast((keys[order], np.append(0, np.cumsum(lengths)), lists.flatten().to_numpy().astype(np.int32)))
+    small = np.uint16 if len(model.texts) <= 1 << 16 else np.int32
+    shared = spark.sparkContext.broadcast((keys[order], np.append(0, np.cumsum(lengths)).astype(np.uint32),
+                                           lists.flatten().to_numpy().astype(small)))
 
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    none = F.array().cast("array<struct<hash:long,ids:array<int>>>")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>"
+    if all(r.level >= least for r in sizes):  # every unit is common: nothing to join
+        return docs.select("doc_id", "text", none.alias("rare")).mapInArrow(_assembled(shared), schema)
     rare = keyed.mapInArrow(_rare_units(shared), "row_key long, hash long").distinct()
     rare = stored(rare.join(encoded.where(level < least).select("hash", "ids"), "hash").groupBy("row_key").agg(
         F.collect_list(F.struct("hash", "ids")).alias("rare")), "rare-units")
-    none = F.array().cast("array<struct<hash:long,ids:array<int>>>")
-    doc_type = docs.schema["doc_id"].dataType.simpleString()
-    return keyed.join(rare, "row_key", "left").select("doc_id", "text", F.coalesce("rare", none).alias("rare")).mapInArrow(
-        _assembled(shared), f"doc_id {doc_type}, ids array<int>")
+    return keyed.join(rare, "row_key", "left").select(
+        "doc_id", "text", F.coalesce("rare", none).alias("rare")).mapInArrow(_assembled(shared), schema)
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -52,7 +52,7 @@ class Ranking:
     threshold: float
 
     def score(self, vector: Column) -> Column:
-        terms = F.zip_with(vector, F.array(*[F.lit(w) for w in self.weights]), lambda x, w: x * w)
+        terms = F.zip_with(vector, F.array(*[F.lit(w) for w in self.weights]), lambda x, w: x * F.coalesce(w, F.lit(0.0)))
         total = F.aggregate(terms, F.lit(0.0), lambda a, x: a + x)
         return 1 / (1 + F.exp(F.lit(self.threshold) - total))
 
@@ -61,10 +61,10 @@ def fit(examples: DataFrame, seed: int = 5) -> Ranking:
     """examples: (features, quality 0 or 1). At most SAMPLE of them, picked by hash, are used."""
     rows = examples.dropna().orderBy(F.xxhash64("features", "quality")).limit(SAMPLE).toArrow()
     y = rows["quality"].to_numpy()
-    x = np.array(rows["features"].to_pylist(), float).reshape(len(y), -1)
-    good, bad = x[y == 1], x[y == 0]
-    if not len(good) or not len(bad):
+    if len(np.unique(y)) < 2:
         return Ranking([0.0], 0.0)
+    x = np.array(rows["features"].to_pylist(), float)
+    good, bad = x[y == 1], x[y == 0]
     scale = x.std(axis=0) + 1e-9
     rng = np.random.default_rng(seed)
     gap = (good[rng.integers(len(good), size=PAIRS)] - bad[rng.integers(len(bad), size=PAIRS)]) / scale
