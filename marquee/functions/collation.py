@@ -50,9 +50,9 @@ EXPANSIONS = (
 
 
 def accent_fold(col: Column) -> Column:
-    """Lower case, Latin letters without accents, combining marks removed."""
+    """Lower case, Latin letters without accents; other scripts keep their marks."""
     folded = F.translate(F.lower(col), ACCENT_SOURCE, ACCENT_TARGET)
-    return F.regexp_replace(folded, r"\p{Mn}", "")
+    return F.regexp_replace(folded, r"(\p{IsLatin})\p{Mn}+", "$1")
 
 
 def search_fold(col: Column) -> Column:

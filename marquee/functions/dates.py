@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,10 +30,22 @@ DATE_PATTERNS = (
 TIMESTAMP_PATTERNS = ("yyyy-M-d H:mm:ss", "yyyy-M-d'T'H:mm:ss")
 
 
+_FIELD = {"yyyy": "[0-9]{4}", "MMMM": r"\p{L}+", "MMM": r"\p{L}+", "MM": "[0-9]{2}", "dd": "[0-9]{2}", "mm": "[0-9]{2}",
+          "ss": "[0-9]{2}", "M": "[0-9]{1,2}", "d": "[0-9]{1,2}", "H": "[0-9]{1,2}", "'T'": "T"}
+
+
+def _shape(pattern: str) -> str:
+    """The regular expression of texts written in a date format, digit for digit.
+
+    The date parser alone would also take signs and surplus leading zeros.
+    """
+    return "^" + re.sub("yyyy|M+|d+|H|mm|ss|'T'", lambda m: _FIELD[m[0]], pattern) + "$"
+
+
 def parse_mixed_dates(col: Column, patterns=DATE_PATTERNS) -> Column:
     """Date of the first pattern that parses the space-trimmed text; null if none does."""
     t = F.trim(col)
-    return F.coalesce(*[F.try_to_date(t, p) for p in patterns])
+    return F.coalesce(*[F.when(t.rlike(_shape(p)), F.try_to_date(t, p)) for p in patterns])
 
 
 def timestamp_to_date(col: Column, patterns=TIMESTAMP_PATTERNS) -> Column:

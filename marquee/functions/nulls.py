@@ -13,8 +13,8 @@ NULL_MARKERS = (
     "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# A decimal number, optionally signed, with or without a fractional part.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A whole number, optionally signed; a fractional part may hold zeros only.
+_WHOLE = r"^([+-]?[0-9]+)(\.0*)?$"
 
 
 def null_if_marker(col: Column, markers=NULL_MARKERS) -> Column:
@@ -31,7 +31,4 @@ def integral_year(col: Column) -> Column:
 
     '2020' and '2020.0' give 2020; '2020.5', 'soon' and values outside int give null.
     """
-    t = F.trim(col)
-    as_dec = F.when(t.rlike(_DECIMAL), t).try_cast("decimal(38,6)")
-    whole = as_dec == F.floor(as_dec)
-    return F.when(whole, as_dec.try_cast("int"))
+    return F.regexp_extract(F.trim(col), _WHOLE, 1).try_cast("int")

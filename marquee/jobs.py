@@ -48,6 +48,11 @@ def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.stage(export(spark, tables_dir))
 
 
+def titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue's titles without their lists, which need no dimension."""
+    return assemble.valid_entities(staged(spark, tables_dir))
+
+
 def catalog_tables(spark: SparkSession, tables_dir: str, reuse_links: bool = True):
     return build_catalog(export(spark, tables_dir), reuse_links=reuse_links)
 
@@ -260,9 +265,15 @@ def validate_catalog(spark, tables_dir):
     return checks.validate(catalog_tables(spark, tables_dir), export(spark, tables_dir))
 
 
-def full_refresh(spark, tables_dir):
-    """Refresh into a new snapshot store; a refused refresh still returns its summary."""
-    store = SnapshotStore(spark, new_work_dir(spark, "catalog"))
+def full_refresh(spark, tables_dir, store_path: str | None = None):
+    """Refresh the snapshot store at store_path, which keeps its earlier snapshots.
+
+    A refresh that fails validation raises. Without a path the refresh is a trial in a
+    new store, and a refused one returns its summary.
+    """
+    store = SnapshotStore(spark, store_path or new_work_dir(spark, "catalog"))
+    if store_path:
+        return refresh.full_refresh(spark, export(spark, tables_dir), store).summary
     try:
         return refresh.full_refresh(spark, export(spark, tables_dir), store).summary
     except refresh.RefreshRejected as rejected:
@@ -318,7 +329,7 @@ def left_join_chain(spark, tables_dir):
 
 
 def order_by_title(spark, tables_dir):
-    return assemble.rank_by_title(catalog(spark, tables_dir).select(KEY, "title"))
+    return assemble.rank_by_title(titles(spark, tables_dir).select(KEY, "title"))
 
 
 def title_search(spark, tables_dir, term: str | None = DEFAULT_TERM):
@@ -379,21 +390,20 @@ def latest_title_versions(spark, tables_dir):
 
 
 def incremental_update(spark, tables_dir):
-    return versions.incremental_update(catalog(spark, tables_dir).select(*SPEC.entity_names),
-                                       feed(spark, tables_dir))
+    return versions.incremental_update(titles(spark, tables_dir), feed(spark, tables_dir))
 
 
 def insert_ignore(spark, tables_dir):
     known = read_input(spark, tables_dir, "known_members")
-    latest = versions.latest_versions(feed(spark, tables_dir), KEY)
+    latest = versions.newest_versions(feed(spark, tables_dir), KEY)
     return versions.extend_members(known, latest)
 
 
 def incremental_bridges(spark, tables_dir):
     known = read_input(spark, tables_dir, "known_members")
     updates = feed(spark, tables_dir)
-    latest = versions.latest_versions(updates, KEY)
+    latest = versions.newest_versions(updates, KEY)
     members = versions.extend_members(known, latest)
-    base_keys = catalog(spark, tables_dir).select(KEY)
+    base_keys = titles(spark, tables_dir).select(KEY)
     export_rows = staging.clean_export(export(spark, tables_dir))
     return versions.incremental_bridge(export_rows, base_keys, updates, members, "directors")

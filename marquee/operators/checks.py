@@ -73,12 +73,13 @@ def check_not_null(tables, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
 
 def check_foreign_keys(tables, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
     """Bridge rows whose key or member id has no parent row."""
-    parents_key = tables.titles.select(spec.key).where(F.col(spec.key).isNotNull()).distinct()
+    # A title without a key still is the parent of its own links: null matches null.
+    parents_key = tables.titles.select(F.col(spec.key).alias("_parent")).distinct()
     checks = []
     for lc in spec.lists:
         bridge = tables.bridges[lc.bridge]
         members = tables.dimensions[lc.dimension].members.select(F.col("id").alias(lc.id_column))
-        orphan_key = bridge.join(parents_key, spec.key, "left_anti").select(
+        orphan_key = bridge.join(parents_key, F.col(spec.key).eqNullSafe(F.col("_parent")), "left_anti").select(
             F.lit(lc.bridge).alias("table_name"), F.lit(spec.entity_table).alias("parent"),
             F.col(spec.key).alias("show_id"), F.col(lc.id_column).cast("bigint").alias("member_id"))
         orphan_member = bridge.join(members, lc.id_column, "left_anti").select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.collation import collated
 from marquee.functions.dates import parse_mixed_dates
+from marquee.functions.nulls import is_marker
 from marquee.operators.members import extend_dimension, member_of_spelling
 from marquee.operators.split import trimmed_pieces
 from marquee.operators.staging import clean_export
@@ -26,22 +27,34 @@ VERSION_ORDER = ("exported_at", "received_at", "feed_file", "feed_line")
 
 
 def usable_key(key: str = "show_id"):
-    return F.col(key).isNotNull() & (F.trim(F.col(key)) != "")
+    """Whether the key still names a title once missing-value markers are null."""
+    return F.col(key).isNotNull() & (F.trim(F.col(key)) != "") & ~is_marker(F.col(key))
 
 
 def quarantined(feed: DataFrame, key: str = "show_id") -> DataFrame:
-    """Feed rows that cannot be merged: no key, or a key of spaces only."""
+    """Feed rows that cannot be merged: no key, a missing-value marker, or spaces only."""
     return feed.where(~F.coalesce(usable_key(key), F.lit(False)))
 
 
-def latest_versions(feed: DataFrame, key: str = "show_id") -> DataFrame:
-    """One row per key (exact text): its newest version, unchanged, plus `versions`,
-    the number of distinct feed rows of that key."""
-    usable = feed.where(usable_key(key)).dropDuplicates(list(FEED_ID))
+def newest_versions(feed: DataFrame, key: str = "show_id") -> DataFrame:
+    """One row per key (exact text): its newest version, unchanged.
+
+    A row delivered twice is the same version, so repeats need no removal first.
+    """
     order = F.struct(*[F.col(c) for c in VERSION_ORDER])
     row = F.struct(*[F.col(c) for c in feed.columns])
-    agg = usable.groupBy(key).agg(F.max_by(row, order).alias("_r"), F.count(F.lit(1)).alias("versions"))
-    return agg.select(*[F.col("_r")[c].alias(c) for c in feed.columns], F.col("versions").cast("bigint"))
+    newest = feed.where(usable_key(key)).groupBy(key).agg(F.max_by(row, order).alias("_r"))
+    return newest.select(*[F.col("_r")[c].alias(c) for c in feed.columns])
+
+
+def latest_versions(feed: DataFrame, key: str = "show_id") -> DataFrame:
+    """newest_versions plus `versions`, the number of distinct feed rows of that key.
+
+    The count reads the key and the row's identity only.
+    """
+    counts = (feed.where(usable_key(key)).select(key, *FEED_ID).distinct()
+              .groupBy(key).agg(F.count(F.lit(1)).cast("bigint").alias("versions")))
+    return newest_versions(feed, key).join(counts, key).select(*feed.columns, "versions")
 
 
 def cleaned_versions(latest: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
@@ -86,7 +99,7 @@ def incremental_update(base_titles: DataFrame, feed: DataFrame,
                        spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
     """Titles after merging a feed: entity columns and version_at."""
     merged = merge_versions(with_version_columns(base_titles, spec),
-                            feed_entities(latest_versions(feed, spec.key), spec), spec)
+                            feed_entities(newest_versions(feed, spec.key), spec), spec)
     return merged.select(*spec.entity_names, "version_at")
 
 
@@ -128,7 +141,7 @@ def incremental_bridge(export_staged: DataFrame, base_keys: DataFrame, feed: Dat
                        members: DataFrame, dimension: str, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
     """Links after a feed merge: changed and new titles take their newest version's
     list; untouched titles keep their export row's list."""
-    latest = latest_versions(feed, spec.key)
+    latest = newest_versions(feed, spec.key)
     feed_rows = clean_export(latest, spec).select(*spec.raw_columns)
     untouched = (export_staged.select(*spec.raw_columns)
                  .join(base_keys.select(spec.key), spec.key, "left_semi")

@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.session import checkpointed
 from marquee.spec import TITLE_CATALOG, CatalogSpec
 
-MAX_COLUMNS = 64
+STREAM_COLUMNS = 512  # a stream fixes its width before it sees a file
 HEADER_ALIASES = {"cast": "cast_list"}
 _BAD = "_record"
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -39,7 +40,7 @@ def csv_read_options() -> dict:
     }
 
 
-def field_schema(max_columns: int = MAX_COLUMNS, extra: str = "") -> str:
+def field_schema(max_columns: int, extra: str = "") -> str:
     cols = ", ".join(f"_c{i} string" for i in range(max_columns))
     return f"{cols}, {_BAD} string" + (f", {extra}" if extra else "")
 
@@ -69,7 +70,7 @@ def _renamer(raw: str, alias: str):
     return rename
 
 
-def bind_by_header(scan: DataFrame, file_col: str, target_columns, max_columns: int = MAX_COLUMNS,
+def bind_by_header(scan: DataFrame, file_col: str, target_columns, max_columns: int,
                    aliases: dict | None = None) -> DataFrame:
     """Records bound to target_columns by each file's header names.
 
@@ -84,8 +85,10 @@ def bind_by_header(scan: DataFrame, file_col: str, target_columns, max_columns:
     filled = F.size(F.filter(fields, lambda x: x.isNotNull()))
     n_fields = F.when(F.col(_BAD).isNull(), F.lit(max_columns)).otherwise(
         F.greatest(field_count(F.col(_BAD)), filled))
-    rec = scan.select(F.col(file_col).alias("source_file"), fields.alias("_fields"),
-                      n_fields.alias("_n"), F.monotonically_increasing_id().alias("_rec"))
+    # Numbered once and written: a second scan could split the files among tasks in
+    # another way and number the records differently.
+    rec = checkpointed(scan.select(F.col(file_col).alias("source_file"), fields.alias("_fields"),
+                                   n_fields.alias("_n"), F.monotonically_increasing_id().alias("_rec")))
     # A file's header is its first record; headers are one row per file.
     heads = rec.groupBy("source_file").agg(
         F.min_by(F.struct("_fields", "_n"), "_rec").alias("_h"), F.min("_rec").alias("_head_rec"))
@@ -105,22 +108,30 @@ def bind_by_header(scan: DataFrame, file_col: str, target_columns, max_columns:
                        ((F.col("_n") > F.col("_width")) | too_wide).alias("_overlong"))
 
 
-def read_csv_folder(spark: SparkSession, folder: str, spec: CatalogSpec = TITLE_CATALOG,
-                    max_columns: int = MAX_COLUMNS) -> DataFrame:
+def widest_record(spark: SparkSession, folder: str) -> int:
+    """The most fields that any record under `folder` has."""
+    scan = spark.read.schema(field_schema(1)).options(**csv_read_options()).csv(folder)
+    fields = F.greatest(F.when(F.col("_c0").isNotNull(), 1), field_count(F.col(_BAD)))
+    return scan.agg(F.max(fields)).first()[0] or 1
+
+
+def read_csv_folder(spark: SparkSession, folder: str, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
     """Raw text rows of every landed file under `folder` (see `land_files`)."""
+    max_columns = widest_record(spark, folder)
     scan = (spark.read.schema(field_schema(max_columns, "file_name string"))
             .options(**csv_read_options()).csv(folder))
     return bind_by_header(scan, "file_name", spec.raw_columns, max_columns)
 
 
-def overlong_files(rows: DataFrame, limit: int = 20) -> list[str]:
-    """Names of (up to `limit`) files holding a record longer than their header."""
-    return [r.source_file for r in
-            rows.where("_overlong").select("source_file").distinct().limit(limit).collect()]
+def require_well_formed(rows: DataFrame, named: int = 20) -> DataFrame:
+    """rows, or an error if a record is longer than its file's header.
 
-
-def require_well_formed(rows: DataFrame) -> DataFrame:
-    bad = overlong_files(rows)
-    if bad:
-        raise CsvShapeError(f"records with more fields than their header in: {', '.join(sorted(bad))}")
+    The error names up to `named` such files and says how many more there are.
+    """
+    bad = rows.where("_overlong").select("source_file").distinct()
+    first = sorted(r.source_file for r in bad.orderBy("source_file").limit(named).collect())
+    if first:
+        more = bad.count() - len(first)
+        raise CsvShapeError(f"records with more fields than their header in: {', '.join(first)}"
+                            + (f" and {more} more files" if more else ""))
     return rows.drop("_overlong")

@@ -7,9 +7,6 @@ WITH marked AS (
   FROM title_export
 )
 SELECT show_id, type, title, director, cast_list, country, date_added,
-       CASE WHEN regexp_full_match(trim(release_year, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-                 AND TRY_CAST(trim(release_year, ' ') AS DECIMAL(38, 6))
-                     = floor(TRY_CAST(trim(release_year, ' ') AS DECIMAL(38, 6)))
-            THEN TRY_CAST(TRY_CAST(trim(release_year, ' ') AS DECIMAL(38, 6)) AS INTEGER) END AS release_year,
+       TRY_CAST(regexp_extract(trim(release_year, ' '), '^([+-]?[0-9]+)(\.0*)?$', 1) AS INTEGER) AS release_year,
        rating, duration, listed_in, description
 FROM marked

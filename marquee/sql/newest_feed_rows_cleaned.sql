@@ -5,10 +5,7 @@ SELECT show_id, type, title, director, cast_list, country,
             ['%B %d, %Y', '%b %d, %Y', '%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y/%m/%d',
              '%m/%d/%Y', '%d/%m/%Y', '%d %B %Y', '%d %b %Y', '%d-%b-%Y', '%Y%m%d', '%B %Y', '%Y']) AS DATE)
          AS date_added,
-       CASE WHEN regexp_full_match(trim(release_year, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-                 AND TRY_CAST(trim(release_year, ' ') AS DECIMAL(38, 6))
-                     = floor(TRY_CAST(trim(release_year, ' ') AS DECIMAL(38, 6)))
-            THEN TRY_CAST(TRY_CAST(trim(release_year, ' ') AS DECIMAL(38, 6)) AS INTEGER) END AS release_year,
+       TRY_CAST(regexp_extract(trim(release_year, ' '), '^([+-]?[0-9]+)(\.0*)?$', 1) AS INTEGER) AS release_year,
        rating, duration, listed_in, description, exported_at AS version_at
 FROM (
   SELECT exported_at,

@@ -6,10 +6,7 @@ WITH raw AS (
               THEN NULL ELSE show_id END AS key,
          release_year IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
                           '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') AS year_marker,
-         CASE WHEN regexp_full_match(trim(release_year, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-                   AND TRY_CAST(trim(release_year, ' ') AS DECIMAL(38, 6))
-                       = floor(TRY_CAST(trim(release_year, ' ') AS DECIMAL(38, 6)))
-              THEN TRY_CAST(TRY_CAST(trim(release_year, ' ') AS DECIMAL(38, 6)) AS INTEGER) END AS year_int
+         TRY_CAST(regexp_extract(trim(release_year, ' '), '^([+-]?[0-9]+)(\.0*)?$', 1) AS INTEGER) AS year_int
   FROM title_export
 )
 SELECT DISTINCT key AS key_value, column_name, value FROM (

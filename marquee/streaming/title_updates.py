@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.operators.versions import (feed_entities, latest_versions, merge_versions, quarantined,
+from marquee.operators.versions import (feed_entities, newest_versions, merge_versions, quarantined,
                                         with_version_columns)
 from marquee.sources.snapshots import SnapshotStore
 from marquee.spec import TITLE_CATALOG, CatalogSpec
@@ -47,7 +47,7 @@ def merge_batch(batch: DataFrame, batch_id: int, store: SnapshotStore, quarantin
     if current is not None and current.snapshot_id >= sid:
         return  # already merged before a restart
     merged = merge_versions(store.read(TITLES, current),
-                            feed_entities(latest_versions(batch, spec.key), spec), spec)
+                            feed_entities(newest_versions(batch, spec.key), spec), spec)
     snap = store.begin(sid)
     store.write(snap, TITLES, merged)
     store.commit(snap, [TITLES])
