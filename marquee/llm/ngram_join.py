@@ -7,9 +7,9 @@ fragment is the same in both. This finds every similar pair without comparing ot
 1. Texts with equal n-gram sets form a class; from here on, classes are compared.
 2. Each class signs its fragments. How many differences a similar pair can have follows
    from the texts' sizes, so sizes are grouped into bands and a class signs for its own
-   band and, if similar texts can lie there, for the next. It signs its fullest
-   fragments, one more than there can be differences.
-3. Classes that share a signature meet in a cluster around their smallest member.
+   band and, if similar texts can lie there, for the next.
+3. Classes that share a signature meet in a cluster around their smallest member, unless
+   they share fewer fragments with others than a similar pair must.
 4. In a cluster, overlaps are counted fragment by fragment and summed per pair. Large
    clusters are cut into blocks, so a task holds two blocks at most. Only links leave it.
 5. Links make connected components.
@@ -71,8 +71,12 @@ def _set_keys(h: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where(size > 0, mixed(total[bounds[1:]] - total[bounds[:-1]] + size), np.uint64(0))
 
 
-def _signatures(h: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of fragments, and the text of each."""
+def _signatures(h: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of fragments, the text of each, and its `need`.
+
+    need holds the band in its low byte and above it how many of the text's fragments
+    in this band any similar text must share.
+    """
     size = np.diff(bounds)
     band = np.searchsorted(BANDS, size, side="right") - 1
     of = np.repeat(np.arange(len(size)), size)
@@ -88,26 +92,20 @@ def _signatures(h: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.nda
         if not len(mine):
             continue
         piece = ((mine >> np.uint64(32)) * pieces[text].astype(np.uint64)) >> np.uint64(32)
-        # Empty fragments count only where fewer than enough are filled.
         start = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (text[1:] != text[:-1])))
-        full, owner, piece = np.diff(np.append(start, len(mine))), text[start], piece[start]
-        sums = np.add.reduceat(mixed(mine), start)
-        few = np.flatnonzero(use & (np.bincount(owner, minlength=len(size)) <= differences))
-        for t in few:
+        owner, piece, sums = text[start], piece[start], np.add.reduceat(mixed(mine), start)
+        need = np.bincount(owner, minlength=len(size)) - differences
+        # Empty fragments are signed only where too few are filled.
+        for t in np.flatnonzero(use & (need < 1)):
             missing = np.setdiff1d(np.arange(pieces[t], dtype=np.uint64), piece[owner == t])
             owner, piece = np.append(owner, np.full(len(missing), t)), np.append(piece, missing)
-            full, sums = np.append(full, np.zeros(len(missing), full.dtype)), np.append(sums, np.zeros(len(missing), np.uint64))
-        order = np.lexsort((-full, owner))
-        full, owner, piece, sums = full[order], owner[order], piece[order], sums[order]
-        rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
-        least = np.zeros(len(size), full.dtype)
-        last = rank == differences[owner]
-        least[owner[last]] = full[last]
-        signed = full >= least[owner]
-        found.append((mixed(sums + mixed((piece << np.uint64(8)) + b[owner].astype(np.uint64)))[signed], owner[signed]))
+            sums = np.append(sums, np.zeros(len(missing), np.uint64))
+            need[t] = pieces[t] - differences[t]
+        signature = mixed(sums + mixed((piece << np.uint64(8)) + b[owner].astype(np.uint64)))
+        found.append((signature, owner, (need * 256 + b)[owner]))
     if not found:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    return np.concatenate([s for s, _ in found]), np.concatenate([t for _, t in found])
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    return tuple(np.concatenate(part) for part in zip(*found))
 
 
 def _batch(**columns) -> pa.RecordBatch:
@@ -131,11 +129,11 @@ def _sign(width: int, percent: int):
             for _, texts in slices(batch.column("text")):
                 h, bounds = ngram_sets(texts, width)
                 keys = _set_keys(h, bounds)
-                signatures, of = _signatures(h, bounds, percent)
+                signatures, of, need = _signatures(h, bounds, percent)
                 once = np.zeros(len(keys), bool)
                 once[np.unique(keys, return_index=True)[1]] = True  # copies sign once
                 keep = once[of]
-                yield _batch(signature=signatures[keep].view(np.int64), key=keys[of[keep]].view(np.int64))
+                yield _batch(signature=signatures[keep].view(np.int64), key=keys[of[keep]].view(np.int64), need=need[keep])
     return run
 
 
@@ -205,14 +203,20 @@ def _bitmap(keys: DataFrame) -> np.ndarray:
 
 def _links(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """(a, b) keys of linked classes: enough links to connect every component."""
-    signed = texts.mapInArrow(_sign(width, percent), "signature long, key long").repartition("signature")
+    signed = texts.mapInArrow(_sign(width, percent), "signature long, key long, need long").repartition("signature")
     same = Window.partitionBy("signature")
     groups = (signed.withColumn("hub", F.min("key").over(same)).withColumn("last", F.max("key").over(same))
-              .where("hub != last").select("hub", "key").distinct())
-    groups = stored(groups, "join-groups")
+              .where("hub != last").dropDuplicates(["signature", "key"]))
+    # A class without enough shared fragments has no similar one.
+    groups = stored(groups.groupBy("key", "need").agg(F.count("*").alias("shared"), F.collect_set("hub").alias("hubs"))
+                    .where(F.col("shared") >= F.floor(F.col("need") / 256))
+                    .select("key", F.explode("hubs").alias("hub")).distinct(), "join-groups")
     # Hubs that are members elsewhere move to the smallest hub there: fewer, fuller clusters.
     moved = groups.groupBy(F.col("key").alias("hub")).agg(F.min("hub").alias("cluster"))
-    members = stored(groups.join(moved, "hub").select("cluster", "key").distinct(), "join-members")
+    members = groups.join(moved, "hub", "left").select(F.coalesce("cluster", "hub").alias("cluster"), "key").distinct()
+    members = stored(members, "join-members")
+    several = members.groupBy("cluster").count().where("count > 1").select("cluster")
+    members = stored(members.join(several, "cluster"), "join-members")
     shared = texts.sparkSession.sparkContext.broadcast(_bitmap(members.select("key")))
     sets = stored(texts.mapInArrow(_wanted_sets(width, shared), "key long, size long, ngrams binary")
                   .dropDuplicates(["key"]), "join-sets")
@@ -254,7 +258,11 @@ def keep_one_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     """docs with one row of each component of similar texts: one with the smallest doc_id."""
     found = similar(docs, width, percent)
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
-    kept = found.groupBy("component").agg(F.min(first).alias("first")).select("first.row_key")
+    kept = found.groupBy("component").agg(F.min(first).alias("first")).select(F.col("first.row_key").alias("kept"))
+    times = found.groupBy("row_key").count().join(kept, F.col("row_key") == F.col("kept"), "left")
+    # Few rows are dropped or repeated, so the texts are seldom shuffled.
+    changed = stored(times.where("kept IS NULL OR count > 1").select("row_key", F.col("kept").isNotNull().alias("once")), "join-changed")
     keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
-    return keyed.join(stored(kept, "join-kept"), "row_key", "left_semi").dropDuplicates(
-        ["row_key"]).select("row.*")
+    alone = keyed.join(changed, "row_key", "left_anti")
+    once = keyed.join(changed.where("once"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return alone.unionByName(once).select("row.*")
