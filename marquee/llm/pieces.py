@@ -36,7 +36,7 @@ from marquee.llm.columns import bind, stored
 from marquee.llm.words import byte_offsets, run_hashes, slices
 
 SPACE_MARK = "▁"
-COMMON = 4_000_000  # about 20 bytes each
+COMMON = 1_000_000  # about 20 bytes each, in every worker
 HELD = 400_000  # different units a task holds before it passes them on
 
 # 0: space, 1: ASCII letter, 2: other ASCII, 3: part of a longer character
