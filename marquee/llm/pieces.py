@@ -2,7 +2,7 @@
 
 A text is cut into units, at points that no piece of more than one character spans:
 before the spaces that precede a word, and between a letter and another ASCII sign.
-Every different unit is encoded once:
+Every unit is encoded by itself:
 
 1. explode its substrings, up to the longest piece, and join them to the piece table:
    the matches are the edges of the unit's lattice;
@@ -13,8 +13,9 @@ Every different unit is encoded once:
 
 The ids equal those of the SentencePiece library, but for runs of over forty spaces,
 which may be cut into other pieces of equal rank. Signs that the pieces lack become
-byte pieces. The most frequent units, at most COMMON, are broadcast to put the texts'
-ids together; the others are joined to the texts that hold them.
+byte pieces. The most frequent units, at most COMMON, are encoded once and broadcast.
+The others occur in few texts: their edges are found and folded in the row of the text
+that holds them, so no text is ever shuffled.
 
 Defined results: a null or empty text has no ids; spaces, also repeated and outer ones,
 survive the round trip; `▁` reads as a space. The fold takes time in proportion to the
@@ -33,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.columns import bind, stored
-from marquee.llm.words import byte_offsets, run_hashes, slices
+from marquee.llm.words import byte_offsets, mixed, run_hashes, slices
 
 SPACE_MARK = "▁"
 COMMON = 1_000_000  # about 20 bytes each, in every worker
@@ -112,14 +113,13 @@ def _different_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds each unit's hash, as _units computes it."""
+    """(hash, ids) of each unit, hashed as _units does."""
     for batch in batches:
         units = batch.column("unit").cast(pa.large_string())
         offsets = byte_offsets(units)
         data = np.frombuffer(units.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(run_hashes(data, offsets[:-1] - offsets[0]).view(np.int64)), batch.column("count"), batch.column("ids")],
-            names=["hash", "count", "ids"])
+            [pa.array(run_hashes(data, offsets[:-1] - offsets[0]).view(np.int64)), batch.column("ids")], names=["hash", "ids"])
 
 
 def _merged(edges: Column, length: Column) -> Column:
@@ -151,6 +151,23 @@ def _likeliest(edges: Column, length: Column, unknown: float) -> Column:
         lambda cuts, k: F.when(F.get(cuts, F.lit(0)) == k, F.concat(F.array(F.get(best, k)["from"]), cuts)).otherwise(cuts)))
 
 
+def _folded(unit: Column, edges: Column, model: PieceModel) -> Column:
+    """The ids of a unit. edges: its lattice, (rank, size, start, id), sorted."""
+    length = F.length(unit)
+    unknown = min(s for _, _, s in model.pieces) - 10.0
+    cuts = _merged(edges, length) if model.merges else _likeliest(edges, length, unknown)
+
+    def ids_of(span_start: Column, span_end: Column) -> Column:
+        known = F.filter(edges, lambda e: (e["start"] == span_start) & (e["size"] == span_end - span_start))
+        sign = F.hex(F.encode(F.substring(unit, span_start + 1, F.lit(1)), "utf-8"))
+        as_bytes = F.transform(F.regexp_extract_all(sign, F.lit(".."), F.lit(0)),
+                               lambda b: F.conv(b, 16, 10).cast("int") + model.first_byte)
+        return F.when(F.size(known) > 0, F.transform(known, lambda e: e["id"])).otherwise(as_bytes)
+
+    return bind(cuts, lambda c: F.flatten(F.transform(
+        F.slice(c, F.lit(1), F.size(c) - 1), lambda start, k: ids_of(start, F.get(c, k + 1)))))
+
+
 def encode_units(units: DataFrame, model: PieceModel) -> DataFrame:
     """units with the column ids. units: (unit, ...), each unit once and not empty."""
     spark = units.sparkSession
@@ -171,20 +188,8 @@ def encode_units(units: DataFrame, model: PieceModel) -> DataFrame:
     lattice = (units.withColumn("span", F.explode(spans)).join(F.broadcast(table), F.col("span.piece") == F.col("piece"))
                .groupBy("unit").agg(F.array_sort(F.collect_list(edge)).alias("edges"),
                                     *[F.first(c).alias(c) for c in units.columns if c != "unit"]))
-    edges, length = F.filter("edges", lambda e: e["size"] > 0), F.col("length")
-    unknown = min(s for _, _, s in model.pieces) - 10.0
-    cuts = _merged(edges, length) if model.merges else _likeliest(edges, length, unknown)
-
-    def ids_of(span_start: Column, span_end: Column) -> Column:
-        known = F.filter("edges", lambda e: (e["start"] == span_start) & (e["size"] == span_end - span_start))
-        sign = F.hex(F.encode(F.substring("unit", span_start + 1, F.lit(1)), "utf-8"))
-        as_bytes = F.transform(F.regexp_extract_all(sign, F.lit(".."), F.lit(0)),
-                               lambda b: F.conv(b, 16, 10).cast("int") + model.first_byte)
-        return F.when(F.size(known) > 0, F.transform(known, lambda e: e["id"])).otherwise(as_bytes)
-
-    ids = bind(cuts, lambda c: F.flatten(F.transform(
-        F.slice(c, F.lit(1), F.size(c) - 1), lambda start, k: ids_of(start, F.get(c, k + 1)))))
-    return lattice.withColumn("ids", ids).drop("edges", "length")
+    edges = F.filter("edges", lambda e: e["size"] > 0)
+    return lattice.withColumn("ids", _folded(F.col("unit"), edges, model)).drop("edges", "length")
 
 
 def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -195,15 +200,39 @@ def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, keys[at] == wanted
 
 
-def _rare_units(shared):
+def _rare_lattices(shared, model: PieceModel):
+    """Adds to every text its units that are not common, each once, with their edges."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = {piece: (-score, i) for piece, i, score in model.pieces}
+        longest = max(map(len, table))
+
+        def edges(unit: str) -> list[tuple[float, int, int, int]]:
+            found = ((table.get(unit[i:i + n]), n, i) for i in range(len(unit))
+                     for n in range(1, min(longest, len(unit) - i) + 1))
+            return sorted((hit[0], n, i, hit[1]) for hit, n, i in found if hit)
+
         for batch in batches:
             for first, texts in slices(batch.column("text")):
-                hashes, _, bounds, _ = _units(texts)
+                hashes, starts, bounds, data = _units(texts)
+                ends = np.append(starts[1:], len(data))
                 missing = np.flatnonzero(~_lookup(shared.value[0], hashes)[1])
-                rows = first + np.searchsorted(bounds, missing, side="right") - 1
-                yield pa.RecordBatch.from_arrays([batch.column("row_key").take(pa.array(rows)),
-                                                  pa.array(hashes[missing].view(np.int64))], names=["row_key", "hash"])
+                rows = np.searchsorted(bounds, missing, side="right") - 1
+                once = np.sort(np.unique(mixed(hashes[missing] + rows.astype(np.uint64)), return_index=True)[1])
+                missing, rows = missing[once], rows[once]
+                units = [data[a:b].tobytes().decode() for a, b in zip(starts[missing].tolist(), ends[missing].tolist())]
+                lattices = [edges(unit) for unit in units]
+                flat = np.array([e for lattice in lattices for e in lattice], float).reshape(-1, 4).T
+                edge = pa.StructArray.from_arrays(
+                    [pa.array(flat[0])] + [pa.array(column.astype(np.int32)) for column in flat[1:]],
+                    names=["rank", "size", "start", "id"])
+                offsets = np.append(0, np.cumsum([len(lattice) for lattice in lattices]))
+                rare = pa.StructArray.from_arrays(
+                    [pa.array(hashes[missing].view(np.int64)), pa.array(units, pa.string()),
+                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), edge)], names=["hash", "unit", "edges"])
+                of_row = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(c).slice(first, len(texts)) for c in ("doc_id", "text")]
+                    + [pa.ListArray.from_arrays(of_row, rare)], names=["doc_id", "text", "rare"])
     return run
 
 
@@ -243,13 +272,12 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     # Each task has counted already, so its units go straight to their partition.
     found = docs.select("text").mapInArrow(_different_units, "unit string, count long")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    units = found.repartition(parts, "unit").groupBy("unit").agg(F.sum("count").alias("count"))
-    encoded = stored(encode_units(units, model).select("unit", "count", "ids").mapInArrow(
-        _hashed, "hash long, count long, ids array<int>"), "encoded-units")
+    units = stored(found.repartition(parts, "unit").groupBy("unit").agg(F.sum("count").alias("count")), "units")
     level = F.floor(F.log2("count") + 1e-9).cast("int")
-    sizes = encoded.groupBy(level.alias("level")).count().collect()
+    sizes = units.groupBy(level.alias("level")).count().collect()
     least = next(x for x in range(64) if sum(r["count"] for r in sizes if r.level >= x) <= COMMON)
-    common = encoded.where(level >= least).select("hash", "ids").toArrow().combine_chunks()
+    common = encode_units(units.where(level >= least).select("unit"), model).select("unit", "ids").mapInArrow(
+        _hashed, "hash long, ids array<int>").toArrow().combine_chunks()
     keys = common["hash"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     lists = common["ids"].combine_chunks().take(pa.array(order))
@@ -258,16 +286,13 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     shared = spark.sparkContext.broadcast((keys[order], np.append(0, np.cumsum(lengths)).astype(np.uint32),
                                            lists.flatten().to_numpy().astype(small)))
 
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    none = F.array().cast("array<struct<hash:long,ids:array<int>>>")
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>"
-    if all(r.level >= least for r in sizes):  # every unit is common: nothing to join
-        return docs.select("doc_id", "text", none.alias("rare")).mapInArrow(_assembled(shared), schema)
-    rare = keyed.mapInArrow(_rare_units(shared), "row_key long, hash long").distinct()
-    rare = stored(rare.join(encoded.where(level < least).select("hash", "ids"), "hash").groupBy("row_key").agg(
-        F.collect_list(F.struct("hash", "ids")).alias("rare")), "rare-units")
-    return keyed.join(rare, "row_key", "left").select(
-        "doc_id", "text", F.coalesce("rare", none).alias("rare")).mapInArrow(_assembled(shared), schema)
+    doc_type = docs.schema["doc_id"].dataType.simpleString()
+    lattices = docs.select("doc_id", "text").mapInArrow(
+        _rare_lattices(shared, model), f"doc_id {doc_type}, text string, rare array<struct<hash:long,unit:string,"
+        "edges:array<struct<rank:double,size:int,start:int,id:int>>>>")
+    rare = F.transform("rare", lambda r: F.struct(r["hash"].alias("hash"), _folded(r["unit"], r["edges"], model).alias("ids")))
+    return lattices.select("doc_id", "text", rare.alias("rare")).mapInArrow(
+        _assembled(shared), f"doc_id {doc_type}, ids array<int>")
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
