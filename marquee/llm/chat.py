@@ -5,13 +5,16 @@ assistant and all others as named users. The mask holds the spans that the assis
 speaks: only these are learnt. Roles in `instructions` (system prompts) take no turn as
 assistant and keep their role.
 
-A dialogue is rendered in pages of PAGE_TURNS turns, numbered from 0, so that a row
-stays bounded however long the dialogue is; joined in order, the pages are the dialogue.
+A dialogue is rendered in pages of PAGE_TURNS turn numbers, from 0. A page of more than
+PAGE_ROWS rows (repeated or missing turn numbers) is cut into parts by turn number and
+hash. So a row stays bounded however long the dialogue is; joined in order of page and
+part, the pages are the dialogue.
 
 Spans count code points; their end is exclusive. Defined results: a null text is empty;
-a null role is the participant `unknown`; turns are ordered by number, null last, then
-by role and text; exactly repeated rows count once; a null conv_id is a dialogue of its
-own; markers inside a text are broken up with a space, so that no text can forge a turn.
+a null role is the participant `unknown`; turns are ordered by number, null last, and
+turns of equal number by a hash of role and text; exactly repeated rows count once; a
+null conv_id is a dialogue of its own; markers inside a text are broken up with a space,
+so that no text can forge a turn.
 """
 
 from __future__ import annotations
@@ -21,7 +24,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.columns import stored
+
 PAGE_TURNS = 64
+PAGE_ROWS = 256
 LAST = (1 << 63) - 1
 
 
@@ -47,19 +53,40 @@ def _rendered(turns: Column, speaker: Column, instructions: Sequence[str]) -> Co
         F.array_join(acc["parts"], "").alias("text"), acc["mask"].alias("mask")))
 
 
+def _parts(turns: DataFrame) -> DataFrame:
+    """(dialogue, page, parts): into how many parts each turn number of a page is cut; 0 for none."""
+    rows = turns.groupBy("dialogue", "page").count()
+    return rows.select("dialogue", "page", F.when(F.col("count") > PAGE_ROWS, F.ceil(
+        F.col("count") / PAGE_ROWS)).otherwise(0).cast("int").alias("parts"))
+
+
 def perspectives(turns: DataFrame, instructions: Sequence[str] = ("system",)) -> DataFrame:
-    """(conv_id, speaker, page, turns, text, mask) for every participant of every dialogue.
+    """(conv_id, speaker, page, part, turns, text, mask) for every participant of every dialogue.
 
     turns: (conv_id, turn, role, text); other columns are ignored.
     """
-    clean = turns.select("conv_id", F.coalesce("turn", F.lit(LAST)).alias("turn"),
-                         F.coalesce("role", F.lit("unknown")).alias("role"),
-                         F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")).alias("text")).distinct()
-    pages = clean.groupBy("conv_id", F.floor(F.col("turn") / PAGE_TURNS).alias("page")).agg(
-        F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("said"))
+    # A struct equals another one also where both hold null, so null ids join like others.
+    clean = turns.select(
+        F.struct("conv_id").alias("dialogue"), F.coalesce("turn", F.lit(LAST)).alias("turn"),
+        F.coalesce("role", F.lit("unknown")).alias("role"),
+        F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")).alias("text"),
+    ).withColumn("page", F.floor(F.col("turn") / PAGE_TURNS))
+    pages = stored(_parts(clean), "chat-pages")
+    cut = stored(pages.where("parts > 0"), "chat-cut-pages")
+
+    place = F.xxhash64("role", "text")
+    of_turn = F.pmod(F.col("turn"), F.lit(PAGE_TURNS)) * F.col("parts")
+    part = of_turn + F.floor((F.shiftrightunsigned(place, 11) / F.lit(float(1 << 53))) * F.col("parts"))
+    # Only here do texts move: they are dealt by dialogue, page and part, and stay there.
+    said = clean.join(cut, ["dialogue", "page"], "left").groupBy(
+        "dialogue", "page", F.coalesce(part, F.lit(0)).cast("long").alias("part")).agg(
+        F.array_sort(F.collect_set(F.struct("turn", F.shiftrightunsigned(place, 11).alias("place"), "role", "text"))).alias("said"))
+
     speakers = clean.where(~F.col("role").isin(*instructions)).select(
-        F.col("conv_id").alias("of"), F.col("role").alias("speaker")).distinct()
-    views = pages.join(speakers, F.col("conv_id").eqNullSafe(F.col("of")))
-    return views.select("conv_id", "speaker", "page", F.size("said").alias("turns"),
-                        _rendered(F.col("said"), F.col("speaker"), instructions).alias("view")).select(
-        "conv_id", "speaker", "page", "turns", "view.*")
+        "dialogue", F.col("role").alias("speaker")).distinct()
+    last = F.greatest(F.lit(0), F.col("parts") * PAGE_TURNS - 1)
+    views = pages.withColumn("part", F.explode(F.sequence(F.lit(0), last).cast("array<long>"))).join(speakers, "dialogue").drop("parts")
+    return said.join(views, ["dialogue", "page", "part"]).select(
+        "dialogue.conv_id", "speaker", "page", "part", F.size("said").alias("turns"),
+        _rendered(F.col("said"), F.col("speaker"), instructions).alias("view")).select(
+        "conv_id", "speaker", "page", "part", "turns", "view.*")

@@ -111,6 +111,24 @@ def test_every_speaker_gets_a_view(spark):
     assert [got[1, "bob"].text[m.start:m.end] for m in got[1, "bob"].mask] == ["< |end|> é"]
 
 
+def test_long_chats_are_cut_and_stay_whole(spark, monkeypatch):
+    monkeypatch.setattr(chat, "PAGE_ROWS", 5)
+    # Made-up turns: two dialogues, one without an id, with repeated and missing numbers.
+    rows = [(c, t, f"r{i % 2}", f"said {i}") for c in (1, None) for i in range(40) for t in (i % 3, None, 70 + i)]
+    df = spark.createDataFrame(rows + rows[:9], "conv_id long, turn int, role string, text string")
+    got = chat.perspectives(df).collect()
+    for conv in (1, None):
+        for speaker in ("r0", "r1"):
+            pages = sorted((r for r in got if (r.conv_id, r.speaker) == (conv, speaker)), key=lambda r: (r.page, r.part))
+            assert sum(r.turns for r in pages) == 120 and max(r.turns for r in pages) < 40
+            said = re.findall(r"\n(said \d+)<", "".join(r.text for r in pages))
+            number = {0: 0, 1: 1, 2: 2}
+            assert said[40:80] == [f"said {i}" for i in range(40)]
+            assert [int(x[5:]) % 3 for x in said[:40]] == sorted(number[i % 3] for i in range(40))
+            learnt = [r.text[m.start:m.end] for r in pages for m in r.mask]
+            assert len(learnt) == 60 and all(int(x[5:]) % 2 == int(speaker[1]) for x in learnt)
+
+
 @pytest.mark.parametrize("common", [1_000_000, 3])
 def test_language_model_counts_exactly(spark, texts, monkeypatch, common):
     monkeypatch.setattr(bloom_lm, "COMMON_WORDS", common)
