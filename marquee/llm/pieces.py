@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding as joins with the piece table.
 
-A text is cut into units, at points that no piece of more than one character spans:
-before the spaces that precede a word, and between a letter and another ASCII sign.
-Every unit is encoded by itself:
+A text is cut into units wherever no piece holds the two neighbouring signs: before the
+spaces that precede a word, around digits, between letters that no piece joins. Every
+unit is encoded by itself:
 
 1. explode its substrings, up to the longest piece, and join them to the piece table:
    the matches are the edges of the unit's lattice;
@@ -40,10 +40,6 @@ SPACE_MARK = "▁"
 COMMON = 1_000_000  # about 20 bytes each, in every worker
 HELD = 400_000  # different units a task holds before it passes them on
 
-# 0: space, 1: ASCII letter, 2: other ASCII, 3: part of a longer character
-KIND = np.full(256, 2, np.uint8)
-KIND[32], KIND[65:91], KIND[97:123], KIND[128:] = 0, 1, 1, 3
-
 
 @dataclass
 class PieceModel:
@@ -67,8 +63,17 @@ class PieceModel:
                    [byte.get(i, text.get(i, "").encode()) for i in ids],
                    all(s == int(s) for s in scores.values()))
 
+    def cuts(self) -> np.ndarray:
+        """For each pair of neighbouring UTF-8 bytes (256 * first + second): does no piece hold it?"""
+        held = np.zeros((256, 256), bool)
+        held[:, 0x80:0xC0] = True  # inside a character
+        for piece, _, _ in self.pieces:
+            signs = np.frombuffer(piece.encode(), np.uint8)
+            held[signs[:-1], signs[1:]] = True
+        return ~held.ravel()
+
 
-def _units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _units(texts: pa.Array, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all units, their first bytes, each text's bounds among them, and the bytes."""
     texts = pc.replace_substring(texts, SPACE_MARK, " ")
     begun = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string()))
@@ -77,39 +82,39 @@ def _units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     if buffer is None or offsets[0] == offsets[-1]:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.zeros(len(texts) + 1, np.int64), np.empty(0, np.uint8)
     data = np.frombuffer(buffer, np.uint8)[offsets[0]:offsets[-1]]
-    kind = KIND[data]
     cut = np.ones(len(data), bool)
-    left, right = kind[:-1], kind[1:]
-    cut[1:] = ((right == 0) & (left != 0)) | (left + right == 3) & (left > 0) & (right > 0)
+    cut[1:] = cuts[data[:-1] * np.uint16(256) + data[1:]]
     offsets = offsets - offsets[0]
     cut[offsets[:-1][offsets[:-1] < len(data)]] = True
     starts = np.flatnonzero(cut)
     return run_hashes(data, starts), starts, np.searchsorted(starts, offsets), data
 
 
-def _different_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: dict[int, list] = {}
+def _different_units(cuts: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list] = {}
 
-    def flushed() -> pa.RecordBatch:
-        out = pa.RecordBatch.from_pydict({
-            "unit": [text.decode() for text, _ in held.values()], "count": [n for _, n in held.values()]})
-        held.clear()
-        return out
+        def flushed() -> pa.RecordBatch:
+            out = pa.RecordBatch.from_pydict({
+                "unit": [text.decode() for text, _ in held.values()], "count": [n for _, n in held.values()]})
+            held.clear()
+            return out
 
-    for batch in batches:
-        for _, texts in slices(batch.column("text")):
-            hashes, starts, _, data = _units(texts)
-            ends = np.append(starts[1:], len(data))
-            different, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-            for h, a, b, n in zip(different.tolist(), starts[first].tolist(), ends[first].tolist(), counts.tolist()):
-                if h in held:
-                    held[h][1] += n
-                else:
-                    held[h] = [data[a:b].tobytes(), n]
-            if len(held) > HELD:
-                yield flushed()
-    if held:
-        yield flushed()
+        for batch in batches:
+            for _, texts in slices(batch.column("text")):
+                hashes, starts, _, data = _units(texts, cuts)
+                ends = np.append(starts[1:], len(data))
+                different, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+                for h, a, b, n in zip(different.tolist(), starts[first].tolist(), ends[first].tolist(), counts.tolist()):
+                    if h in held:
+                        held[h][1] += n
+                    else:
+                        held[h] = [data[a:b].tobytes(), n]
+                if len(held) > HELD:
+                    yield flushed()
+        if held:
+            yield flushed()
+    return run
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,8 +169,18 @@ def _folded(unit: Column, edges: Column, model: PieceModel) -> Column:
                                lambda b: F.conv(b, 16, 10).cast("int") + model.first_byte)
         return F.when(F.size(known) > 0, F.transform(known, lambda e: e["id"])).otherwise(as_bytes)
 
-    return bind(cuts, lambda c: F.flatten(F.transform(
-        F.slice(c, F.lit(1), F.size(c) - 1), lambda start, k: ids_of(start, F.get(c, k + 1)))))
+    def on_path(c: Column, e: Column) -> Column:
+        at = F.array_position(c, e["start"]).cast("int")
+        return (at > 0) & (F.get(c, at) == e["start"] + e["size"])
+
+    def ids(c: Column) -> Column:
+        taken = F.array_sort(F.transform(F.filter(edges, lambda e: on_path(c, e)), lambda e: F.struct(
+            e["start"].alias("start"), e["id"].alias("id"))))
+        # Only a path with signs that the pieces lack is spelt out span by span.
+        return bind(taken, lambda t: F.when(F.size(t) == F.size(c) - 1, F.transform(t, lambda e: e["id"])).otherwise(
+            F.flatten(F.transform(F.slice(c, F.lit(1), F.size(c) - 1), lambda start, k: ids_of(start, F.get(c, k + 1))))))
+
+    return bind(cuts, ids)
 
 
 def encode_units(units: DataFrame, model: PieceModel) -> DataFrame:
@@ -202,30 +217,46 @@ def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _rare_lattices(shared, model: PieceModel):
     """Adds to every text its units that are not common, each once, with their edges."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = {piece: (-score, i) for piece, i, score in model.pieces}
-        longest = max(map(len, table))
+    cuts = model.cuts()
 
-        def edges(unit: str) -> list[tuple[float, int, int, int]]:
-            found = ((table.get(unit[i:i + n]), n, i) for i in range(len(unit))
-                     for n in range(1, min(longest, len(unit) - i) + 1))
-            return sorted((hit[0], n, i, hit[1]) for hit, n, i in found if hit)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Beginnings of pieces map to -1, so that a search ends where no piece goes on.
+        table = {piece[:n]: -1 for piece, _, _ in model.pieces for n in range(1, len(piece))}
+        table.update((piece, k) for k, (piece, _, _) in enumerate(model.pieces))
+        sizes = np.array([len(piece) for piece, _, _ in model.pieces], np.int32)
+        ids = np.array([i for _, i, _ in model.pieces], np.int32)
+        ranks = -np.array([score for _, _, score in model.pieces], float)
+
+        def edges(units: list[str]) -> tuple[np.ndarray, pa.Array]:
+            """Where each unit's edges begin, and all edges, sorted within their unit."""
+            found, at, ends = [], [], [0]
+            for unit in units:
+                for i in range(len(unit)):
+                    for end in range(i + 1, len(unit) + 1):
+                        k = table.get(unit[i:end])
+                        if k is None:
+                            break
+                        if k >= 0:
+                            found.append(k)
+                            at.append(i)
+                ends.append(len(found))
+            found, at = np.array(found, np.int64), np.array(at, np.int32)
+            order = np.lexsort((at, sizes[found], ranks[found], np.repeat(np.arange(len(units)), np.diff(ends))))
+            found, at = found[order], at[order]
+            return np.array(ends), pa.StructArray.from_arrays(
+                [pa.array(ranks[found]), pa.array(sizes[found]), pa.array(at), pa.array(ids[found])],
+                names=["rank", "size", "start", "id"])
 
         for batch in batches:
             for first, texts in slices(batch.column("text")):
-                hashes, starts, bounds, data = _units(texts)
+                hashes, starts, bounds, data = _units(texts, cuts)
                 ends = np.append(starts[1:], len(data))
                 missing = np.flatnonzero(~_lookup(shared.value[0], hashes)[1])
                 rows = np.searchsorted(bounds, missing, side="right") - 1
                 once = np.sort(np.unique(mixed(hashes[missing] + rows.astype(np.uint64)), return_index=True)[1])
                 missing, rows = missing[once], rows[once]
                 units = [data[a:b].tobytes().decode() for a, b in zip(starts[missing].tolist(), ends[missing].tolist())]
-                lattices = [edges(unit) for unit in units]
-                flat = np.array([e for lattice in lattices for e in lattice], float).reshape(-1, 4).T
-                edge = pa.StructArray.from_arrays(
-                    [pa.array(flat[0])] + [pa.array(column.astype(np.int32)) for column in flat[1:]],
-                    names=["rank", "size", "start", "id"])
-                offsets = np.append(0, np.cumsum([len(lattice) for lattice in lattices]))
+                offsets, edge = edges(units)
                 rare = pa.StructArray.from_arrays(
                     [pa.array(hashes[missing].view(np.int64)), pa.array(units, pa.string()),
                      pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), edge)], names=["hash", "unit", "edges"])
@@ -236,13 +267,13 @@ def _rare_lattices(shared, model: PieceModel):
     return run
 
 
-def _assembled(shared):
+def _assembled(shared, cuts: np.ndarray):
     """Every text's ids, from the common units and the rare ones that its row brings."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, offsets, ids = shared.value
         for batch in batches:
             for first, texts in slices(batch.column("text")):
-                hashes, _, bounds, _ = _units(texts)
+                hashes, _, bounds, _ = _units(texts, cuts)
                 rare = batch.column("rare").slice(first, len(texts)).flatten()
                 rare_keys = rare.field("hash").to_numpy(zero_copy_only=False).view(np.uint64)
                 rare_ids = rare.field("ids")
@@ -270,7 +301,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """(doc_id, ids) for every row of docs."""
     spark = docs.sparkSession
     # Each task has counted already, so its units go straight to their partition.
-    found = docs.select("text").mapInArrow(_different_units, "unit string, count long")
+    found = docs.select("text").mapInArrow(_different_units(model.cuts()), "unit string, count long")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     units = stored(found.repartition(parts, "unit").groupBy("unit").agg(F.sum("count").alias("count")), "units")
     level = F.floor(F.log2("count") + 1e-9).cast("int")
@@ -292,7 +323,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
         "edges:array<struct<rank:double,size:int,start:int,id:int>>>>")
     rare = F.transform("rare", lambda r: F.struct(r["hash"].alias("hash"), _folded(r["unit"], r["edges"], model).alias("ids")))
     return lattices.select("doc_id", "text", rare.alias("rare")).mapInArrow(
-        _assembled(shared), f"doc_id {doc_type}, ids array<int>")
+        _assembled(shared, model.cuts()), f"doc_id {doc_type}, ids array<int>")
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
