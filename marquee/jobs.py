@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import dates, display, text
-from marquee.operators import (assemble, bridges, checks, members, search, search_hits, split, staging, stats,
+from marquee.operators import (assemble, bridges, checks, members, reports, search, search_hits, split, staging, stats,
                                versions)
 from marquee.plans import refresh
-from marquee.plans.catalog import build_catalog, build_dimension_for
+from marquee.plans.catalog import build_catalog, build_dimension_for, search_export, search_words, searchable_catalog
 from marquee.plans.load import load_export_files
 from marquee.session import new_work_dir
 from marquee.sources import jdbc
@@ -58,8 +58,8 @@ def catalog_tables(spark: SparkSession, tables_dir: str, reuse_links: bool = Tru
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The searchable catalogue; its links are read once, so they stay lazy."""
-    return assemble.assemble_catalog(catalog_tables(spark, tables_dir, reuse_links=False))
+    """The searchable catalogue."""
+    return searchable_catalog(staged(spark, tables_dir))
 
 
 # ---- cleaning and staging -----------------------------------------------------
@@ -337,7 +337,19 @@ def title_search(spark, tables_dir, term: str | None = DEFAULT_TERM):
 
 
 def catalog_search(spark, tables_dir, term: str | None = DEFAULT_TERM):
-    return search.catalog_search(catalog(spark, tables_dir), term)
+    return search_export(staged(spark, tables_dir), term)
+
+
+def title_search_by_description(spark, tables_dir, term: str | None = "PROMISE thiéf"):
+    return search_words(staged(spark, tables_dir), term)
+
+
+def catalog_growth(spark, tables_dir):
+    return reports.catalog_growth(catalog(spark, tables_dir))
+
+
+def director_actor_pairs(spark, tables_dir):
+    return reports.director_actor_pairs(staged(spark, tables_dir), titles(spark, tables_dir))
 
 
 def search_term_hits(spark, tables_dir):
@@ -348,7 +360,7 @@ def search_term_hits(spark, tables_dir):
 
 def json_export(spark, tables_dir):
     """Write the whole catalogue as JSON Lines and return each written line with its rank."""
-    ranked = search.catalog_search(catalog(spark, tables_dir), "")
+    ranked = search_export(staged(spark, tables_dir), "")
     folder = write_json_lines(ranked, RESULT_COLUMNS, new_work_dir(spark, "json") + "/catalog", "rank")
     lines = read_json_lines(spark, folder)
     keyed = lines.select("line", F.get_json_object("line", "$.show_id").alias(KEY))
@@ -356,7 +368,7 @@ def json_export(spark, tables_dir):
 
 
 def display_rows(spark, tables_dir, labels: dict | None = None):
-    ranked = search.catalog_search(catalog(spark, tables_dir), "")
+    ranked = search_export(staged(spark, tables_dir), "")
     labels = labels or {c: c for c in RESULT_COLUMNS}
     types = {f.name: f.dataType for f in ranked.schema.fields}
     return ranked.select("rank", *[display.stringify_or_dash(F.col(c), types[c]).alias(labels[c])
@@ -407,3 +419,11 @@ def incremental_bridges(spark, tables_dir):
     base_keys = titles(spark, tables_dir).select(KEY)
     export_rows = staging.clean_export(export(spark, tables_dir))
     return versions.incremental_bridge(export_rows, base_keys, updates, members, "directors")
+
+
+def catalog_changes_report(spark, tables_dir):
+    return reports.changes_per_batch(titles(spark, tables_dir), feed(spark, tables_dir))
+
+
+def title_history(spark, tables_dir):
+    return reports.title_history(titles(spark, tables_dir), feed(spark, tables_dir))

@@ -56,14 +56,13 @@ def linked_names(tables, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
     return out
 
 
-def list_arrays(tables, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
-    """(key, <dimension>...) with each key's linked names sorted by code point.
+def list_arrays(links: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
+    """(key, <dimension>...) with each key's different names sorted; links: (key, kind, name).
 
     The three branches are unioned and aggregated once per key, so titles are never
     multiplied across branches and only one shuffle by key is needed.
     """
-    links = linked_names(tables, spec)
-    aggs = [F.array_sort(F.collect_list(F.when(F.col("kind") == lc.dimension, F.col("name"))))
+    aggs = [F.array_sort(F.collect_set(F.when(F.col("kind") == lc.dimension, F.col("name"))))
             .alias(lc.dimension) for lc in spec.lists]
     return links.groupBy(spec.key).agg(*aggs)
 
@@ -75,9 +74,13 @@ def _served_list(col):
 
 
 def assemble_catalog(tables, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
-    titles = valid_entities(tables.staged, spec)
-    lists = list_arrays(tables, spec)
-    joined = titles.join(lists, spec.key, "left")
+    """The catalogue from built tables, such as a published snapshot's."""
+    return with_lists(valid_entities(tables.staged, spec), linked_names(tables, spec), spec)
+
+
+def with_lists(titles: DataFrame, links: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
+    """titles with the names that links (key, kind, name) give them."""
+    joined = titles.join(list_arrays(links, spec), spec.key, "left")
     return joined.select(*spec.entity_names,
                          *[_served_list(F.col(lc.dimension)).alias(lc.dimension) for lc in spec.lists])
 

@@ -51,6 +51,26 @@ def filter_titles(df: DataFrame, term: str | None, title_col: str = "title") ->
     return df if pred is None else df.where(F.coalesce(pred, F.lit(False)))
 
 
+def filter_words(df: DataFrame, term: str | None, columns: tuple[str, ...]) -> DataFrame:
+    """Rows of which some column matches, for each of the term's space-separated words."""
+    for word in sorted({w for w in (term or "").split(" ") if w}):
+        hit = F.lit(False)
+        for column in columns:
+            hit |= F.coalesce(title_matches(F.col(column), word), F.lit(False))
+        df = df.where(hit)
+    return df
+
+
+def with_rank(rows: DataFrame, titles: DataFrame) -> DataFrame:
+    """rows with their rank in display order among titles (show_id, title, ...).
+
+    Only keys and titles are sorted; the other columns join their rank afterwards.
+    """
+    ranked = rank_by_title(titles.select("show_id", "title"))
+    return rows.join(ranked.select("show_id", "rank"), "show_id")
+
+
 def catalog_search(catalog: DataFrame, term: str | None) -> DataFrame:
-    """Matching catalogue rows with their rank in display order."""
-    return rank_by_title(filter_titles(catalog, term))
+    """Matching rows of a stored catalogue with their rank in display order."""
+    matching = filter_titles(catalog, term)
+    return with_rank(matching, matching)

@@ -2,15 +2,16 @@
 every term with every title.
 
 Titles are indexed by the 1-, 2- and 3-character grams of their folded text
-(`search_fold`, at least as coarse as the collation). Then, per kind of term:
+(`SearchFold`, at least as coarse as the collation). Plain terms that are equal under the
+collation are matched once. Then, per kind of term:
 
 * null or '' selects every title: hits is the catalogue's row count;
 * a plain term folding to 3 characters or more joins the postings of its rarest
   trigram only; each candidate title is confirmed with the collated `contains`;
 * a plain term folding to 1 or 2 characters is itself a gram: over titles whose
   letters all fold one-to-one its hits are that gram's document frequency, with no
-  pairs at all; the few titles holding a letter the collation expands (ß, æ, œ, ...)
-  are confirmed one by one, since a short term may match part of an expansion;
+  pairs at all; titles holding signs that fold otherwise (ß, æ, marks, ...) are confirmed
+  one by one, and so are all titles if the term itself holds a sign whose fold is coarser;
 * a wildcard pattern takes its longest literal run as the probe (rarest trigram, or
   the run itself when shorter) and confirms candidates with LIKE on folded text; a
   pattern without a literal run (only % and _) matches every title at least as long
@@ -24,13 +25,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.collation import EXPANSIONS, accent_fold, collated, search_fold
+from marquee.functions.collation import accent_fold, collated, learn_fold
 from marquee.operators.search import like_pattern
 from marquee.session import checkpointed
 
 GRAM = 3
-# Letters whose fold is more than one letter.
-_EXPANDING = "[" + "".join(a for a, b in EXPANSIONS if len(b) > 1) + "]"
 _LITERAL_RUN = r"(?:\\[%_\\]|[^%_\\])+"
 
 
@@ -93,8 +92,9 @@ def term_hits(requests: DataFrame, catalog: DataFrame, key: str = "show_id") ->
     once and checkpointed, since every branch below reads them.
     """
     counted = requests.groupBy("term").agg(F.count(F.lit(1)).cast("bigint").alias("requests"))
-    everyone = checkpointed(catalog.select(key, "title", search_fold(F.col("title")).alias("_f"),
-                                           F.lower(F.col("title")).rlike(_EXPANDING).alias("expanding"),
+    fold = learn_fold(catalog.select(F.col("title").alias("text")).unionByName(counted.select(F.col("term").alias("text"))))
+    everyone = checkpointed(catalog.select(key, "title", fold.of(F.col("title")).alias("_f"),
+                                           fold.is_unsteady(F.col("title")).alias("expanding"),
                                            F.length(accent_fold(F.col("title"))).alias("_len")))
     total = everyone.count()
     # A null title never matches a non-empty term.
@@ -102,14 +102,17 @@ def term_hits(requests: DataFrame, catalog: DataFrame, key: str = "show_id") ->
     postings, freq = _gram_index(folded, key)
 
     runs = F.regexp_extract_all(F.col("_p"), F.lit(_LITERAL_RUN), 0)
-    unescaped = F.transform(runs, lambda r: search_fold(F.regexp_replace(r, r"\\(.)", "$1")))
+    unescaped = F.transform(runs, lambda r: fold.of(F.regexp_replace(r, r"\\(.)", "$1")))
     longest = F.try_element_at(F.array_sort(unescaped, lambda a, b: F.length(b) - F.length(a)), F.lit(1))
     terms = checkpointed(counted.where(F.col("term").isNotNull() & (F.col("term") != "")).select("term")
              .withColumn("_pattern", F.col("term").rlike(r"[%_\\]"))
-             .withColumn("_f", search_fold(F.col("term")))
+             .withColumn("_f", fold.of(F.col("term")))
+             .withColumn("_loose", fold.is_loose(F.col("term")))
+             .withColumn("_as", F.when(F.col("_pattern") | F.col("_loose"), F.col("term")).otherwise(
+                 F.min("term").over(Window.partitionBy("_pattern", "_loose", "_f"))))
              .withColumn("_p", F.when(F.col("_pattern"), like_pattern(F.col("term"))))
              .withColumn("_run", F.when(F.col("_pattern"), F.coalesce(longest, F.lit("")))))
-    plain = terms.where(~F.col("_pattern"))
+    plain = terms.where(~F.col("_pattern") & (F.col("term") == F.col("_as")))
     pats = terms.where(F.col("_pattern"))
 
     # Plain terms folding to 3+ characters: rarest trigram, then collated confirmation.
@@ -121,10 +124,10 @@ def term_hits(requests: DataFrame, catalog: DataFrame, key: str = "show_id") ->
 
     # Plain terms folding to 1-2 characters: the gram's document frequency over plain
     # titles, plus confirmed matches among titles with expanding letters.
-    short = plain.where((F.length("_f") > 0) & (F.length("_f") < GRAM)).select("term", F.col("_f").alias("gram"))
-    short_plain = short.join(freq.select("gram", "df_plain"), "gram", "left").select(
+    short = plain.where((F.length("_f") > 0) & (F.length("_f") < GRAM)).select("term", F.col("_f").alias("gram"), "_loose")
+    short_plain = short.where("NOT _loose").join(freq.select("gram", "df_plain"), "gram", "left").select(
         "term", F.coalesce("df_plain", F.lit(0)).alias("hits"))
-    short_cand = _spread(short.join(postings.where("expanding").select("gram", key), "gram")
+    short_cand = _spread(short.join(postings.select("gram", key, "expanding"), "gram").where("expanding OR _loose")
                          .select("term", key), key)
     short_confirmed = (short_cand.join(folded.select(key, "title"), key)
                        .where(F.contains(collated(F.col("title")), F.col("term")))
@@ -149,7 +152,8 @@ def term_hits(requests: DataFrame, catalog: DataFrame, key: str = "show_id") ->
         "term", F.coalesce("titles_at_least", F.lit(0)).alias("hits"))
 
     found = long_hits.unionByName(short_hits).unionByName(pattern_hits).unionByName(bare_hits)
-    found = found.select(F.col("term").alias("_term"), "hits")
+    found = terms.select(F.col("term").alias("_term"), "_as").join(
+        found.select(F.col("term").alias("_as"), "hits"), "_as").select("_term", "hits")
     everything = F.col("term").isNull() | (F.col("term") == "")
     return counted.join(found, F.col("term").eqNullSafe(F.col("_term")), "left").select(
         "term", "requests",

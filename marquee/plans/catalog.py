@@ -13,8 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.assemble import valid_entities, with_lists
 from marquee.operators.bridges import key_spellings
-from marquee.operators.members import Dimension, build_dimension
+from marquee.operators.members import Dimension, build_dimension, member_of_spelling
+from marquee.operators.search import filter_titles, filter_words, with_rank
 from marquee.operators.staging import project_entity, stage, staged_columns
 from marquee.session import checkpointed
 from marquee.spec import TITLE_CATALOG, CatalogSpec, ListColumn
@@ -96,3 +98,33 @@ def build_dimension_for(staged: DataFrame, spec: CatalogSpec, dimension: str) ->
 def build_catalog(raw: DataFrame, spec: CatalogSpec = TITLE_CATALOG, reuse_links: bool = True) -> CatalogTables:
     """All tables from a raw export (all-text columns as delivered)."""
     return build_from_staged(staged_columns(stage(raw, spec), spec), spec, reuse_links=reuse_links)
+
+
+def searchable_catalog(staged: DataFrame, titles: DataFrame | None = None,
+                       spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
+    """The given valid titles (by default all), each with its lists.
+
+    Lists hold names, so no ids are made. Members are named over the whole export, but
+    only the given titles' lists are put together.
+    """
+    pairs = list_pairs(staged, spec, list(spec.lists))
+    names = member_of_spelling(pairs, groups=(DIMENSION,))
+    if titles is None:
+        titles = valid_entities(staged, spec)
+    else:
+        pairs = pairs.join(titles.select(spec.key), spec.key, "left_semi")
+    links = pairs.join(names, [DIMENSION, "spelling"]).select(
+        spec.key, F.col(DIMENSION).alias("kind"), F.col("member").alias("name"))
+    return with_lists(titles, links, spec)
+
+
+def search_export(staged: DataFrame, term: str | None, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
+    """The catalogue's titles that match term, with their lists and rank in display order."""
+    titles = filter_titles(valid_entities(staged, spec), term)
+    return with_rank(searchable_catalog(staged, titles if term else None, spec), titles)
+
+
+def search_words(staged: DataFrame, term: str | None, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
+    """Like search_export, but every word of term must match the title or the description."""
+    titles = filter_words(valid_entities(staged, spec), term, ("title", "description"))
+    return with_rank(searchable_catalog(staged, titles, spec), titles)

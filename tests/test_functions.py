@@ -77,8 +77,18 @@ def test_collated_equality_and_fold(spark):
                                "a string, b string")
     eq = [r[0] for r in df.select(collation.collated(F.col("a")) == F.col("b")).collect()]
     assert eq == [True, True, True, False]
-    folded = [r[0] for r in df.select(collation.search_fold(F.col("a"))).collect()]
-    assert folded == ["amelie", "strasse", "ore", "ı"]
+
+
+def test_fold_follows_the_collation(spark):
+    signs = [chr(c) for c in [*range(0x30, 0x530), *range(0x3041, 0x30FB), *range(0xFF10, 0xFF5B)] if chr(c).isalnum()]
+    df = spark.createDataFrame([(s,) for s in signs], "text string")
+    fold = collation.learn_fold(df)
+    folded = df.select(collation.collated(F.col("text")).alias("text"), fold.of(F.col("text")).alias("f"),
+                       fold.is_loose(F.col("text")).alias("loose"))
+    assert folded.groupBy("text").agg(F.count_distinct("f").alias("n")).where("n > 1").count() == 0
+    steady = folded.where("NOT loose")
+    assert steady.groupBy("f").agg(F.count_distinct("text").alias("n")).where("n > 1").count() == 0
+    assert steady.count() > 600
 
 
 def test_like_pattern_escapes():

@@ -11,9 +11,11 @@ from marquee.operators.search_hits import term_hits
 
 TITLES = ["Night Train", "Amélie Returns", "apple Days", "100% Wolf", "Zulu_Dawn", "Straße Blue",
           "Fjørd Market", "Amélie Again", "Big 🎬 Night", "  Leading", "A", None, "ab", "Œuvre",
-          "Cipher: Part 3", "Cipher_Lantern", "x" * 300]
+          "Cipher: Part 3", "Cipher_Lantern", "x" * 300, "さくら", "Rocky Ⅱ", "Ten m²", "Ёлка", "Ойле", "Οδυσσέας",
+          "กี่ ก", "Ame\u0301lie Third", "ŧop", "Thetop"]
 TERMS = ["", None, "night", "NIGHT", "amelie", "AMÉLIE", "n_ght", "%", "_", "__", "\\%", "\\_", "100\\%",
          "ss", "strasse", "ø", "o", "fjord", "🎬", " ", "  ", "e", "ab", "a\\b", "\\", "zzz", "x" * 250,
+         "サクラ", "サ", "II", "m2", "елка", "и", "й", "ОДΥΣ", "σέας", "ς", "ก", "กี่", "ก_่", "Amélie", "ŧ", "t", "2", "²",
          "oe", "cipher:", "cipher_", "%ght", "́", "p\\art"]
 
 
