@@ -37,7 +37,7 @@ from marquee.llm.columns import bind, stored
 from marquee.llm.words import byte_offsets, mixed, run_hashes, slices
 
 SPACE_MARK = "▁"
-COMMON = 1_000_000  # about 20 bytes each, in every worker
+COMMON = 250_000  # about 20 bytes each, in every worker
 HELD = 400_000  # different units a task holds before it passes them on
 
 
