@@ -1,19 +1,23 @@
 """A language model in a log-frequency Bloom filter, and scores of whole texts.
 
-Spark counts all words and word pairs of the training texts. A count c is kept as its
-binary order of magnitude: the pair enters the filter once for each level from 1 up to
-floor(log2 c), so a reader probes level after level until one is missing. The filter
-has a fixed largest size and is built in blocks, each by one task; only then is it
-broadcast. If the corpus outgrows it, the lowest levels are left out, so rare pairs
-count as unseen and are scored by the smoothing.
+All words and word pairs of the training texts are counted. A count c is kept as its
+binary order of magnitude: the n-gram enters the filter once for each level from 1 up to
+floor(log2 c), so a reader probes level after level until one is missing.
+
+The filter has no largest size. It is cut into blocks by n-gram hash, as many as the
+texts need, each with room for the n-grams it holds. No task sees the whole filter:
+
+1. Texts are dealt into chunks. A chunk sends each block its different n-grams, and how
+   often its training texts have them.
+2. A block's task sums these counts, fills its filter and probes it once per n-gram. Each
+   chunk gets its n-grams' levels back in the order of their hashes, without the hashes.
+3. A chunk's texts meet the levels and are scored.
 
     P(word | previous) = seen * c(previous word) / c(previous) + (1 - seen) * P(word)
     P(word) = (c(word) + 1) / (N + V + 1)
 
 `seen` is the share of training pairs that also occur elsewhere in the training texts.
-
-Each text is also scored by exact add-one word frequencies. Common words' counts are
-broadcast, up to COMMON_WORDS of them; the rest are joined.
+Each text is also scored by exact add-one word frequencies.
 
 Defined results: a null text is empty and scores as its end alone; rows are scored one
 by one, so repeated ids stay apart; without training texts every word is unseen.
@@ -23,186 +27,201 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.columns import stored
 from marquee.llm.words import mixed, slices, word_hashes
 
-MOST_BITS = 1 << 28  # 32 MB
+CHUNK_BYTES = 8 << 20  # of text
+BLOCK_BYTES = 8 << 20  # of text for each block of the filter
+LEAST_BLOCKS = 64
 BITS_PER_ITEM = 10
-BLOCKS = 64
 PROBES = 5
-COMMON_WORDS = 1_000_000
-FLUSH = 2_000_000  # different n-grams a task holds before it passes them on
 
 END = np.uint64(0x5DEECE66D)  # the token after the last word, also read before the first
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every text's words and its end; the token before each; where the texts begin."""
-    words, bounds = word_hashes(texts)
-    bounds = bounds + np.arange(len(bounds))
-    tokens = np.full(bounds[-1], END)
-    is_word = np.ones(bounds[-1], bool)
-    is_word[bounds[1:] - 1] = False
-    tokens[is_word] = words
-    return tokens, np.concatenate([[END], tokens[:-1]]).astype(np.uint64), bounds
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every text's words and its end; where the texts begin and end."""
+    found, lengths = [], []
+    for _, part in slices(texts):
+        words, bounds = word_hashes(part)
+        bounds = bounds + np.arange(len(bounds))
+        tokens = np.full(bounds[-1], END)
+        is_word = np.ones(bounds[-1], bool)
+        is_word[bounds[1:] - 1] = False
+        tokens[is_word] = words
+        found.append(tokens)
+        lengths.append(np.diff(bounds))
+    return np.concatenate(found), np.append(0, np.cumsum(np.concatenate(lengths)))
 
 
-def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mixed(before * np.uint64(0x2545F4914F6CDD1D) + word)
+def _pairs(tokens: np.ndarray) -> np.ndarray:
+    """Each token with the one before; the last token is an end, as is the one before the first."""
+    return mixed(np.roll(tokens, 1) * np.uint64(0x2545F4914F6CDD1D) + tokens)
 
 
-def _counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
-    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds `bytes` and `chunk`, the place of the first row of up to CHUNK_BYTES of text."""
+    chunk = filled = 0
+    for batch in batches:
+        sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        chunks = []
+        for at, size in zip(batch.column("at").to_pylist(), (sizes + 64).tolist()):
+            if not filled or filled + size > CHUNK_BYTES:
+                chunk, filled = at, 0
+            filled += size
+            chunks.append(chunk)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes), pa.array(chunks, pa.int64())],
+                                         names=[*batch.schema.names, "bytes", "chunk"])
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: dict[int, list] = {1: [], 2: []}
+def _packed(numbers: np.ndarray) -> bytes:
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
 
-    def flushed() -> Iterator[pa.RecordBatch]:
-        for n, parts in held.items():
-            if parts:
-                keys, counts = _counted(*map(np.concatenate, zip(*parts)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), n, np.int32)), pa.array(keys.view(np.int64)), pa.array(counts)],
-                    names=["n", "gram", "count"])
-            parts.clear()
 
-    for batch in batches:
-        for _, texts in slices(batch.column(0)):
-            tokens, before, _ = _tokens(texts)
-            for n, grams in ((1, tokens), (2, _pair(before, tokens))):
-                held[n].append(_counted(grams, np.ones(len(grams), np.int64)))
-            if sum(len(keys) for keys, _ in held[2]) > FLUSH:
-                yield from flushed()
-    yield from flushed()
-
-
-def ngram_counts(texts: DataFrame) -> DataFrame:
-    """(n, gram, count) of all words (n = 1) and of the pairs (n = 2) that occur twice or more."""
-    # Each task has counted already, so rows go straight to their n-gram's partition.
-    parts = texts.select("text").mapInArrow(_count_batches, "n int, gram long, count long")
-    summed = parts.repartition("n", "gram").groupBy("n", "gram").agg(F.sum("count").alias("count"))
-    return stored(summed.where("n = 1 OR count > 1"), "ngram-counts")
-
-
-def _places(grams: np.ndarray, level: int | np.ndarray, block_bits: int) -> np.ndarray:
-    """The bits of n-grams at a level: one row per n-gram, one column per probe."""
-    h = mixed(grams + np.uint64(0xD6E8FEB86659FD93) * np.asarray(level, np.uint64))
-    step = (h >> np.uint64(32)) | np.uint64(1)
-    inside = (h[:, None] + step[:, None] * np.arange(PROBES, dtype=np.uint64)) & np.uint64(block_bits - 1)
-    return ((grams >> np.uint64(58)) * np.uint64(block_bits))[:, None] + inside
-
-
-def _block_builder(block_bits: int, skip: int):
-    def build(table: pa.Table) -> pa.Table:
-        grams = table["gram"].to_numpy().view(np.uint64)
-        levels = table["level"].to_numpy() - skip
-        bits = np.zeros(block_bits, bool)
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // n}" if n else "u1").astype(np.int64)
+
+
+def _grams(blocks: int):
+    """Each chunk's different n-grams with their training counts, one row per block.
+
+    A chunk can be read by two tasks. Each then sends its own rows, from place `first` to `last`.
+    """
+
+    def rows(chunk: int, first: int, last: int, held: list) -> pa.RecordBatch:
+        columns = {}
+        for name, parts in zip(("words", "pairs"), zip(*held)):
+            grams, counts = (np.concatenate(x) for x in zip(*parts))
+            grams, of = np.unique(grams, return_inverse=True)
+            counts = np.bincount(of, counts, len(grams)).astype(np.int64)
+            cuts = np.searchsorted(((grams >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32), np.arange(blocks + 1))
+            columns[name] = [grams[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+            columns[f"{name}_trained"] = [_packed(counts[a:b]) for a, b in zip(cuts, cuts[1:])]
+        place = {k: np.full(blocks, v) for k, v in (("chunk", chunk), ("first", first), ("last", last))}
+        return pa.RecordBatch.from_pydict({"block": np.arange(blocks), **place, **columns})
+
+    def counted(texts: pa.Array, trains: np.ndarray) -> Iterator[tuple]:
+        tokens, bounds = _tokens(texts)
+        weights = np.repeat(trains, np.diff(bounds)).astype(float)
+        for grams in (tokens, _pairs(tokens)):
+            different, of = np.unique(grams, return_inverse=True)
+            yield different, np.bincount(of, weights, len(different))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = first = last = None
+        held: list = []
+        for batch in batches:
+            chunks, at = batch.column("chunk").to_numpy(), batch.column("at").to_numpy()
+            trains = ~batch.column("held_out").to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((np.diff(chunks) != 0) | (np.diff(at) != 1)) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(at)]):
+                if held and (chunks[a] != chunk or at[a] != last + 1):
+                    yield rows(chunk, first, last, held)
+                    held = []
+                if not held:
+                    chunk, first = chunks[a], at[a]
+                last = at[b - 1]
+                for start, texts in slices(batch.column("text").slice(a, b - a)):
+                    held.append(tuple(counted(texts, trains[a + start:a + start + len(texts)])))
+        if held:
+            yield rows(chunk, first, last, held)
+    return run
+
+
+class Filter:
+    """Counts of n-grams, each rounded down to a power of two."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        levels = np.frexp(counts)[1] - 1
+        self.size = 1 << max(10, math.ceil(math.log2(max(1, int(levels.sum()) * BITS_PER_ITEM))))
+        bits = np.zeros(self.size, bool)
         for level in range(1, int(levels.max(initial=0)) + 1):
-            bits[_places(grams[levels >= level], level, block_bits) % np.uint64(block_bits)] = True
-        return pa.table({"block": pa.array([int(grams[0] >> np.uint64(58))], pa.int32()),
-                         "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
-    return build
-
-
-@dataclass
-class Model:
-    """What a task needs to score texts; its size has a fixed bound."""
-
-    bits: np.ndarray
-    block_bits: int
-    skip: int
-    seen: float
-    total: int  # N
-    distinct: int  # V
-    common: np.ndarray  # hashes of common words, sorted
-    common_counts: np.ndarray
-
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """Approximate counts, 0 if the filter lacks the n-gram."""
-        level = np.zeros(len(grams), np.int64)
-        left = np.arange(len(grams))
+            bits[self._places(grams[levels >= level], level)] = True
+        self.bits = np.packbits(bits, bitorder="little")
+
+    def _places(self, grams: np.ndarray, level: int) -> np.ndarray:
+        """The bits of n-grams at a level: one row per n-gram, one column per probe."""
+        h = mixed(grams + np.uint64(0xD6E8FEB86659FD93 * level % (1 << 64)))
+        step = (h >> np.uint64(32)) | np.uint64(1)
+        return (h[:, None] + step[:, None] * np.arange(PROBES, dtype=np.uint64)) & np.uint64(self.size - 1)
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """The highest level of each n-gram, 0 if the filter lacks it."""
+        found = np.zeros(len(grams), np.uint8)
+        left, level = np.arange(len(grams)), 1
         while len(left):
-            places = _places(grams[left], level[left] + 1, self.block_bits)
-            found = ((self.bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1).all(axis=1)
-            left = left[found]
-            level[left] += 1
-        return np.where(level > 0, 1.5 * 2.0 ** (level + self.skip), 0.0)
-
-
-def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of the training texts, and the counts it was made from."""
-    counts = ngram_counts(texts)
-    level = F.floor(F.log2("count") + 1e-9).cast("int")
-    sizes = counts.groupBy("n", level.alias("level")).agg(
-        F.count("*").alias("grams"), F.sum("count").alias("total")).collect()
-    kept = lambda skip: sum(r.grams * max(0, r.level - skip) for r in sizes)
-    skip = next(s for s in range(64) if kept(s) * BITS_PER_ITEM <= MOST_BITS)
-    bits = max(1 << 16, 1 << math.ceil(math.log2(max(1, kept(skip) * BITS_PER_ITEM))))
-    least = next(x for x in range(64) if sum(r.grams for r in sizes if r.n == 1 and r.level >= x) <= COMMON_WORDS)
-    words = [r for r in sizes if r.n == 1]
-    total, distinct = sum(r.total for r in words), sum(r.grams for r in words)
-    again = sum(r.total - r.grams for r in sizes if r.n == 2)
-
-    block_bits = bits // BLOCKS
-    blocks = (counts.select("gram", level.alias("level"), F.shiftrightunsigned("gram", 58).alias("block"))
-              .where(F.col("level") > skip).groupBy("block")
-              .applyInArrow(_block_builder(block_bits, skip), "block int, bits binary").collect())
-    filled = np.zeros(bits // 8, np.uint8)
-    for row in blocks:
-        filled[row.block * block_bits // 8:(row.block + 1) * block_bits // 8] = np.frombuffer(row.bits, np.uint8)
-    common = counts.where((F.col("n") == 1) & (level >= least)).select("gram", "count").toArrow()
-    keys = common["gram"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return Model(filled, block_bits, skip, again / max(total, 1), total, distinct, keys[order],
-                 common["count"].to_numpy()[order]), counts
-
-
-def _scorer(shared):
-    """shared: a broadcast Model."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        whole = model.total + model.distinct + 1
-        for batch in batches:
-            for first, texts in slices(batch.column("text")):
-                tokens, before, bounds = _tokens(texts)
-                starts, n = bounds[:-1], np.diff(bounds)
-                words, of = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-                rough = model.counts(words)[of]
-                word, history = rough[:len(tokens)], rough[len(tokens):]
-                pairs, of_pair = np.unique(_pair(before, tokens), return_inverse=True)
-                pair = np.minimum(model.counts(pairs)[of_pair], history)
-                alone = (word + 1) / whole
-                chance = np.where(history > 0, model.seen * pair / np.maximum(history, 1)
-                                  + (1 - model.seen) * alone, alone)
-                at = np.searchsorted(model.common, tokens)
-                exact = np.zeros(len(tokens), np.int64)
-                is_common = np.zeros(len(tokens), bool)
-                if len(model.common):
-                    at = np.minimum(at, len(model.common) - 1)
-                    is_common = model.common[at] == tokens
-                    exact[is_common] = model.common_counts[at[is_common]]
-                rare = np.append(0, np.cumsum(~is_common))[bounds]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("row").slice(first, len(texts)), pa.array(n),
-                    pa.array(np.add.reduceat(is_common.astype(np.int64), starts)),
-                    pa.array(np.add.reduceat(np.log10(exact + 1.0), starts) - n * math.log10(whole)),
-                    pa.array(np.add.reduceat(np.log10(chance), starts)),
-                    pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(tokens[~is_common].view(np.int64))),
-                ], names=["row", "n_tokens", "known", "common_score", "score", "rare"])
-
-    return score
+            places = self._places(grams[left], level)
+            left = left[((self.bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1).all(axis=1)]
+            found[left] = level
+            level += 1
+        return found
+
+
+def _rough(levels: np.ndarray) -> np.ndarray:
+    """The count that a level stands for."""
+    return np.where(levels > 0, 1.5 * 2.0 ** levels, 0.0)
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """One block: the levels of all n-grams that chunks have sent, and exact counts of the words."""
+    different, counts, of, cuts = {}, {}, {}, {}
+    for name in ("words", "pairs"):
+        sent = [np.frombuffer(x, np.uint64) for x in table[name].to_pylist()]
+        trained = [_unpacked(x, len(g)) for x, g in zip(table[f"{name}_trained"].to_pylist(), sent)]
+        different[name], of[name] = np.unique(np.concatenate(sent), return_inverse=True)
+        counts[name] = np.bincount(of[name], np.concatenate(trained), len(different[name])).astype(np.int64)
+        cuts[name] = np.append(0, np.cumsum([len(g) for g in sent]))
+    grams, all_counts = np.concatenate([*different.values()]), np.concatenate([*counts.values()])
+    levels = Filter(grams[all_counts > 0], all_counts[all_counts > 0]).levels(grams)
+    levels = dict(zip(different, np.split(levels, [len(different["words"])])))
+    back = lambda values, name: [_packed(values[of[name][a:b]]) for a, b in zip(cuts[name], cuts[name][1:])]
+    once = lambda total: np.append(total, np.zeros(len(table) - 1, np.int64))  # in the block's first row
+    return pa.table({
+        **{k: table[k] for k in ("block", "chunk", "first", "last")},
+        "word_counts": back(counts["words"], "words"), "word_levels": back(levels["words"], "words"),
+        "pair_levels": back(levels["pairs"], "pairs"),
+        "total": once(counts["words"].sum()), "distinct": once((counts["words"] > 0).sum()),
+        "again": once(np.maximum(counts["pairs"] - 1, 0).sum())})
+
+
+def _scorer(total: int, distinct: int, again: int):
+    """total: N, distinct: V, again: training pairs beyond the first of their kind."""
+    whole, seen = total + distinct + 1, again / max(total, 1)
+
+    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by([("first", "ascending"), ("block", "ascending")])
+        scored = []
+        for first in pc.unique(answers["first"]).to_pylist():
+            mine = answers.filter(pc.equal(answers["first"], first))
+            at = docs["at"]
+            part = docs.filter(pc.and_(pc.greater_equal(at, first), pc.less_equal(at, mine["last"][0])))
+            tokens, bounds = _tokens(part["text"])
+            starts, n = bounds[:-1], np.diff(bounds)
+            words, of = np.unique(tokens, return_inverse=True)
+            pairs, of_pair = np.unique(_pairs(tokens), return_inverse=True)
+            joined = lambda name: b"".join(mine[name].to_pylist())
+            word = _rough(np.frombuffer(joined("word_levels"), np.uint8))[of]
+            history = np.roll(word, 1)
+            pair = np.minimum(_rough(np.frombuffer(joined("pair_levels"), np.uint8))[of_pair], history)
+            alone = (word + 1) / whole
+            chance = np.where(history > 0, seen * pair / np.maximum(history, 1) + (1 - seen) * alone, alone)
+            sizes = [len(x) for x in mine["word_levels"].to_pylist()]
+            exact = np.concatenate([_unpacked(x, k) for x, k in zip(mine["word_counts"].to_pylist(), sizes)])[of]
+            scored.append(pa.table({
+                "doc_id": part["doc_id"], "held_out": part["held_out"], "n_tokens": n,
+                "n_known": np.add.reduceat((exact > 0).astype(np.int64), starts),
+                "train_tokens": np.full(len(n), total),
+                "base_score": np.add.reduceat(np.log10(exact + 1.0), starts) - n * math.log10(whole),
+                "score": np.add.reduceat(np.log10(chance), starts)}))
+        return pa.concat_tables(scored)
+    return run
 
 
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -210,20 +229,19 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
 
     Columns: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
     """
-    spark = docs.sparkSession
-    marked = docs.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
-    model, counts = fit(marked.where(~F.col("held_out")))
-    shared = spark.sparkContext.broadcast(model)
-    rows = marked.select(F.struct("doc_id", "held_out", F.monotonically_increasing_id().alias("at")).alias("row"), "text")
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    scored = stored(rows.mapInArrow(
-        _scorer(shared), f"row struct<doc_id:{doc_type},held_out:boolean,at:long>, n_tokens long, known long, "
-        "common_score double, score double, rare array<long>"), "lm-scores")
-    rare = (scored.select("row.at", F.explode("rare").alias("gram"))
-            .join(counts.where("n = 1").select("gram", "count"), "gram")
-            .groupBy("at").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1.0)).alias("rare_score")))
-    return (scored.join(rare, scored["row.at"] == rare["at"], "left").select(
-        "row.doc_id", "row.held_out", "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score"))
+    marked = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                         F.monotonically_increasing_id().alias("at"), "text")
+    row = f"doc_id {doc_type}, held_out boolean"
+    texts = stored(marked.mapInArrow(_chunks, f"{row}, at long, text string, bytes long, chunk long"), "lm-texts")
+    size = texts.agg(F.sum("bytes")).first()[0] or 0
+    blocks = max(LEAST_BLOCKS, math.ceil(size / BLOCK_BYTES))
+    place = "block long, chunk long, first long, last long"
+    grams = texts.select("chunk", "at", "held_out", "text").mapInArrow(
+        _grams(blocks), f"{place}, words binary, words_trained binary, pairs binary, pairs_trained binary")
+    answers = stored(grams.groupBy("block").applyInArrow(
+        _answer, f"{place}, word_counts binary, word_levels binary, pair_levels binary, "
+        "total long, distinct long, again long"), "lm-answers")
+    sums = answers.agg(*[F.coalesce(F.sum(k), F.lit(0)) for k in ("total", "distinct", "again")]).first()
+    return texts.drop("bytes").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        _scorer(*sums), f"{row}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -129,9 +129,10 @@ def test_long_chats_are_cut_and_stay_whole(spark, monkeypatch):
             assert len(learnt) == 60 and all(int(x[5:]) % 2 == int(speaker[1]) for x in learnt)
 
 
-@pytest.mark.parametrize("common", [1_000_000, 3])
-def test_language_model_counts_exactly(spark, texts, monkeypatch, common):
-    monkeypatch.setattr(bloom_lm, "COMMON_WORDS", common)
+@pytest.mark.parametrize("size", [8 << 20, 300])
+def test_language_model_counts_exactly(spark, texts, monkeypatch, size):
+    monkeypatch.setattr(bloom_lm, "CHUNK_BYTES", size)
+    monkeypatch.setattr(bloom_lm, "BLOCK_BYTES", size)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     tokens = {i: words(t) + [None] for i, t in enumerate(texts)}
     counts = Counter(w for i, t in tokens.items() if i % 5 for w in t)
@@ -143,6 +144,14 @@ def test_language_model_counts_exactly(spark, texts, monkeypatch, common):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_language_model_filter_grows_with_its_ngrams():
+    rng = np.random.default_rng(6)
+    for n in (1000, 3_000_000):
+        grams = rng.integers(1 << 63, size=2 * n).astype(np.uint64)
+        levels = bloom_lm.Filter(grams[:n], np.full(n, 2)).levels(grams)
+        assert levels[:n].all() and (levels[n:] > 0).mean() < 0.02
+
+
 def test_language_model_prefers_known_phrases(spark):
     rng = random.Random(2)
     phrase = "the quick brown fox jumps over the lazy dog".split()
