@@ -2,7 +2,8 @@
 
 All words and word pairs of the training texts are counted. A count c is kept as its
 binary order of magnitude: the n-gram enters the filter once for each level from 1 up to
-floor(log2 c), so a reader probes level after level until one is missing.
+1 + floor(log2 c), so a reader probes level after level until one is missing. An n-gram
+that occurs once has level 1 and is told apart from an unseen one.
 
 The filter has no largest size. It is cut into blocks by n-gram hash, as many as the
 texts need, each with room for the n-grams it holds. No task sees the whole filter:
@@ -139,7 +140,7 @@ class Filter:
     """Counts of n-grams, each rounded down to a power of two."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        levels = np.frexp(counts)[1] - 1
+        levels = np.frexp(counts)[1]  # 1 + floor(log2 count)
         self.size = 1 << max(10, math.ceil(math.log2(max(1, int(levels.sum()) * BITS_PER_ITEM))))
         bits = np.zeros(self.size, bool)
         for level in range(1, int(levels.max(initial=0)) + 1):
@@ -165,8 +166,8 @@ class Filter:
 
 
 def _rough(levels: np.ndarray) -> np.ndarray:
-    """The count that a level stands for."""
-    return np.where(levels > 0, 1.5 * 2.0 ** levels, 0.0)
+    """The middle of the counts that share a level: 1, 2.5, 5.5 and so on."""
+    return np.where(levels > 0, 0.75 * 2.0 ** levels - 0.5, 0.0)
 
 
 def _answer(table: pa.Table) -> pa.Table:

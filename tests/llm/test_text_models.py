@@ -152,6 +152,28 @@ def test_language_model_filter_grows_with_its_ngrams():
         assert levels[:n].all() and (levels[n:] > 0).mean() < 0.02
 
 
+def test_language_model_knows_what_it_saw_once(spark):
+    rows = [(i, f"a{i} b{i} c{i} d{i}") for i in range(40)] + [(40 + i, "often said words") for i in range(50)]
+    kinds = ["a{0} b{0} c{0} d{0}", "c{0} a{0} d{0} b{0}", "k{0} l{0} m{0} n{0}"]  # seen once, words seen once, new
+    held_out = [(100 * (k + 1) + i, kind.format(i)) for k, kind in enumerate(kinds) for i in range(9)]
+    docs = spark.createDataFrame(rows + held_out, "doc_id long, text string")
+    tokens = {i: [None, *words(t), None] for i, t in rows + held_out}
+    single = Counter(w for i, t in tokens.items() if i < 100 for w in t[1:])
+    double = Counter(p for i, t in tokens.items() if i < 100 for p in zip(t, t[1:]))
+    total = sum(single.values())
+    seen = sum(c - 1 for c in double.values()) / total
+    rough = lambda c: 0.75 * 2 ** c.bit_length() - 0.5 if c else 0
+
+    def chance(before, word):
+        alone = (rough(single[word]) + 1) / (total + len(single) + 1)
+        history = rough(single[before])
+        return seen * min(rough(double[before, word]), history) / history + (1 - seen) * alone if history else alone
+
+    got = {r.doc_id: r.score for r in bloom_lm.score(docs, F.col("doc_id") >= 100).collect()}
+    assert got == {i: pytest.approx(sum(math.log10(chance(*p)) for p in zip(t, t[1:]))) for i, t in tokens.items()}
+    assert got[100] > got[200] + 3
+
+
 def test_language_model_prefers_known_phrases(spark):
     rng = random.Random(2)
     phrase = "the quick brown fox jumps over the lazy dog".split()
