@@ -100,7 +100,7 @@ def _signatures(h: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.nda
             missing = np.setdiff1d(np.arange(pieces[t], dtype=np.uint64), piece[owner == t])
             owner, piece = np.append(owner, np.full(len(missing), t)), np.append(piece, missing)
             sums = np.append(sums, np.zeros(len(missing), np.uint64))
-            need[t] = pieces[t] - differences[t]
+            need[t] = 1  # a similar text with more filled fragments signs no empty ones
         signature = mixed(sums + mixed((piece << np.uint64(8)) + b[owner].astype(np.uint64)))
         found.append((signature, owner, (need * 256 + b)[owner]))
     if not found:

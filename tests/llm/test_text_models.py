@@ -63,6 +63,23 @@ def test_join_matches_all_pairs(spark, texts, monkeypatch, width, percent, block
     assert got == expected_components(texts, width, percent)
 
 
+def test_similar_short_texts_share_enough_signatures():
+    rng = np.random.default_rng(7)
+    for small, large, percent in ((11, 13, 80), (12, 15, 80), (13, 16, 80), (18, 21, 85)):
+        for _ in range(1500):
+            grams = rng.integers(1 << 63, size=large).astype(np.uint64) * np.uint64(2)
+            h = np.concatenate([np.sort(grams[:small]), np.sort(grams)])
+            signatures, of, need = ngram_join._signatures(h, np.array([0, small, small + large]), percent)
+            signed = [{(int(n), int(s)) for s, n in zip(signatures[of == t], need[of == t])} for t in (0, 1)]
+            bands = {n % 256 for n, _ in signed[0]} & {n % 256 for n, _ in signed[1]}
+
+            def meet(band):
+                mine = [{s for n, s in x if n % 256 == band} for x in signed]
+                return len(mine[0] & mine[1]) >= max(n // 256 for x in signed for n, _ in x if n % 256 == band)
+
+            assert any(map(meet, bands))
+
+
 def test_one_text_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(1, text, 0), (2, text + " end", 0), (1, text, 0), (None, "other text", 5), (7, "apart " * 3, 1), (7, "unlike that", 1)]
