@@ -4,11 +4,12 @@ Three patterns find assigned passwords and tokens, access keys and long hex stri
 Beyond them, every long unbroken string is tested for being random. Its encoding (hex,
 base 32, letters, letters and digits, base 64) is inferred from its characters, and with it the alphabet:
 
-* chi-squared: how evenly the string uses its alphabet. Written language is uneven, so
-  the p-value is the chance that a piece of language of this length looks as even. Long
-  strings can reach small p-values, short ones cannot.
-* runs, and serial correlation: whether the order of the characters is random. Strings
-  such as `abcdef...` use their alphabet evenly, but in order; they are let off.
+* chi-squared, runs and serial correlation: whether the string uses its alphabet as evenly,
+  and in as little order, as random characters do. Strings such as `abcdef...` are let off.
+* likelihood ratio: how much likelier the string is as random characters than as words,
+  names and numbers, which prefer some letters and seldom change between letters, capitals
+  and digits. One over this ratio bounds the chance that such text looks as random, so it
+  serves as p-value for every encoding. Digits alone look like any other number.
 
 A Benjamini-Hochberg limit then bounds the share of false findings. It is set for each
 band of lengths from the p-values of the whole corpus, counted in a small histogram.
@@ -37,8 +38,6 @@ KINDS = [p[0] for p in PATTERNS] + [RANDOM]
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"
 
 # Encodings, tried in this order: name, characters, alphabet as the tests count it.
-# `unevenness` is how far language exceeds an even use of that alphabet: alphabet size
-# times the chance that two letters of a text are equal, less one.
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 ENCODINGS = (
     ("digits", "^[0-9]+$", DIGITS),
@@ -49,10 +48,13 @@ ENCODINGS = (
     ("base64", "^.*$", UPPER + LOWER + DIGITS + "+/-_"),
 )
 CASELESS = ("hex", "letters")
-SAME_LETTER = 0.065  # chance that two letters of written language are equal
+# Letters of European languages in percent, and how text goes on after a character of
+# each class: with a small letter, a capital, a digit or a sign.
+LETTERS = dict(zip(LOWER, (8.5, 1.7, 3.2, 4.2, 13.5, 1.6, 1.8, 3.5, 7.2, 0.4, 0.9, 4.5, 2.8,
+                           7.5, 6.8, 2.3, 0.6, 6.5, 7.0, 7.0, 4.0, 1.2, 1.3, 0.4, 1.2, 0.7)))
+NEXT = ((0.74, 0.12, 0.04, 0.10), (0.50, 0.36, 0.06, 0.08), (0.12, 0.08, 0.70, 0.10), (0.55, 0.20, 0.20, 0.05))
 BANDS = (20, 28, 40, 64, 128)  # least lengths of the bands
-ORDER_LIMIT = 3.3  # standard deviations beyond which an order is not random
-LEAST_LEVEL = 30  # no p-value above 0.001 counts, however many secrets there are
+ORDER_LIMIT = 3.3  # standard deviations beyond which a string is not random
 LEVELS = 300  # p-values are counted as whole tenths of -log10(p), up to this
 
 
@@ -83,25 +85,28 @@ def _hits(text: Column, pattern: str, group: int, least: int, kind: int) -> Colu
     return F.filter(spans, lambda s: F.length(F.regexp_extract(s["found"], pattern, group)) >= least)
 
 
-def _tail(z: Column) -> Column:
-    """Chance that a standard normal variable is below z (Zelen and Severo's formula)."""
-    x = F.abs(z)
-    t = 1 / (1 + 0.2316419 * x)
-    poly = t * (0.319381530 + t * (-0.356563782 + t * (1.781477937 + t * (-1.821255978 + t * 1.330274429))))
-    upper = F.exp(-x * x / 2) / math.sqrt(2 * math.pi) * poly
-    return F.when(z < 0, upper).otherwise(1 - upper)
+def _surprise(alphabet: str) -> tuple[list[float], list[int], list[float]]:
+    """log10 of how much likelier random characters are than text.
+
+    Per character within its class; each character's class; per class after class (4 * before + after).
+    """
+    kind = [0 if c in LOWER else 1 if c in UPPER else 2 if c in DIGITS else 3 for c in alphabet]
+    weight = [LETTERS.get(c.lower(), 1.0) for c in alphabet]
+    within = [sum(w for w, k in zip(weight, kind) if k == of) for of in range(4)]
+    signs = [-math.log10(len(alphabet) * w / within[k]) for w, k in zip(weight, kind)]
+    moves = [-math.log10(p / sum(row[k] for k in set(kind))) for row in NEXT for p in row]
+    return signs, kind, moves
 
 
 def _p_value(found: Column) -> Column:
-    """The chance that language looks as random as this string; 1 if its order isn't random."""
+    """The most chance that text looks as random as this string; 1 if the string isn't random."""
 
-    def tested(codes: Column, k: int) -> Column:
+    def tested(codes: Column, alphabet: str) -> Column:
+        k = len(alphabet)
         n = F.size(codes).cast("double")
         squares = F.aggregate(F.transform(F.sequence(F.lit(1), F.lit(k)), lambda s: F.size(
             F.filter(codes, lambda c: c == s)).cast("double")), F.lit(0.0), lambda a, c: a + c * c)
         chi = squares * k / n - n
-        lean = n * max(0.0, k * SAME_LETTER - 1)  # non-centrality of language
-        even = _tail((chi - (k - 1) - lean) / F.sqrt(2 * (k - 1) + 4 * lean))
         pairs = F.transform(F.slice(codes, F.lit(1), F.size(codes) - 1),
                             lambda c, i: F.struct(c.alias("a"), F.get(codes, i + 1).alias("b")))
         high = F.size(F.filter(codes, lambda c: c > k / 2)).cast("double")
@@ -111,14 +116,18 @@ def _p_value(found: Column) -> Column:
         mean = F.aggregate(codes, F.lit(0.0), lambda a, c: a + c) / n
         around = F.aggregate(codes, F.lit(0.0), lambda a, c: a + (c - mean) * (c - mean))
         serial = F.aggregate(pairs, F.lit(0.0), lambda a, p: a + (p["a"] - mean) * (p["b"] - mean))
+        signs, kinds, moves = (F.array(*[F.lit(x) for x in part]) for part in _surprise(alphabet))
+        ratio = F.aggregate(codes, F.lit(0.0), lambda a, c: a + F.get(signs, c - 1)) + F.aggregate(
+            pairs, F.lit(0.0), lambda a, p: a + F.get(moves, 4 * F.get(kinds, p["a"] - 1) + F.get(kinds, p["b"] - 1)))
         ordered = ((around <= 0) | (both <= n)
+                   | (chi - (k - 1) > ORDER_LIMIT * math.sqrt(2 * (k - 1)))
                    | (F.abs(runs - both / n - 1) > ORDER_LIMIT * spread)
                    | (F.abs(F.try_divide(serial, around)) * F.sqrt(n) > ORDER_LIMIT))
-        return F.when(ordered, 1.0).otherwise(even)
+        return F.when(ordered, 1.0).otherwise(F.pow(F.lit(10.0), -F.greatest(ratio, F.lit(0.0))))
 
     def in_alphabet(plain: Column, alphabet: str) -> Column:
         codes = F.filter(F.transform(F.split(plain, ""), lambda c: F.call_function("instr", F.lit(alphabet), c)), lambda c: c > 0)
-        return bind(codes, lambda c: tested(c, len(alphabet)))
+        return bind(codes, lambda c: tested(c, alphabet))
 
     result = F.lit(1.0)
     for name, shape, alphabet in reversed(ENCODINGS):
@@ -158,7 +167,7 @@ def random_limits(docs: DataFrame, false_share: float = 0.01) -> list[int]:
                .withColumn("all", F.sum("count").over(Window.partitionBy("band")))
                .where(F.pow(F.lit(10.0), -F.col("level") / 10) <= false_share * F.col("above") / F.col("all")))
     found = dict(passing.groupBy("band").agg(F.min("level")).collect())
-    return [max(LEAST_LEVEL, found.get(band, LEVELS + 1)) for band in range(len(BANDS))]
+    return [found.get(band, LEVELS + 1) for band in range(len(BANDS))]
 
 
 def findings(text: Column, limits: list[int]) -> Column:
