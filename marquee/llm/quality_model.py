@@ -58,8 +58,11 @@ class Ranking:
 
 
 def fit(examples: DataFrame, seed: int = 5) -> Ranking:
-    """examples: (features, quality 0 or 1). At most SAMPLE of them, picked by hash, are used."""
-    rows = examples.dropna().orderBy(F.xxhash64("features", "quality")).limit(SAMPLE).toArrow()
+    """examples: (doc_id, features, quality 0 or 1). At most SAMPLE of them are used.
+
+    They are picked by a hash of doc_id, so copies of a text enter in proportion.
+    """
+    rows = examples.dropna().orderBy(F.xxhash64("doc_id"), F.xxhash64("features")).limit(SAMPLE).toArrow()
     y = rows["quality"].to_numpy()
     if len(np.unique(y)) < 2:
         return Ranking([0.0], 0.0)
@@ -84,7 +87,7 @@ def fit(examples: DataFrame, seed: int = 5) -> Ranking:
 def learnt(vectors: DataFrame, labels: DataFrame) -> Ranking:
     """The ranking learnt from vectors (doc_id, features) with labels (doc_id, quality)."""
     one_each = labels.groupBy("doc_id").agg(F.avg("quality").alias("mean")).where("mean != 0.5")
-    return fit(vectors.join(one_each, "doc_id").select("features", F.round("mean").cast("int").alias("quality")))
+    return fit(vectors.join(one_each, "doc_id").select("doc_id", "features", F.round("mean").cast("int").alias("quality")))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:

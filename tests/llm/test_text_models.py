@@ -214,6 +214,14 @@ def test_ranking_separates_held_out_texts(spark):
     assert nothing.count() == docs.count()
 
 
+def test_copies_do_not_fill_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(quality_model, "SAMPLE", 100)
+    rows = [(i, [float(i % 10), 1.0], int(i % 10 > 4)) for i in range(1000)]  # ten texts, a hundred copies each
+    vectors = spark.createDataFrame(rows, "doc_id long, features array<double>, quality int")
+    ranking = quality_model.learnt(vectors.drop("quality"), vectors.drop("features"))
+    assert ranking.weights[0] > 0
+
+
 @pytest.mark.parametrize("common", [4_000_000, 1])
 def test_pieces_match_the_library_and_round_trip(spark, texts, monkeypatch, common):
     from sentencepiece import SentencePieceProcessor
