@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bloom_lm, chat, mixing, neighbours, ngram_join, pieces, quality_model, quality_rules, secret_scan, url_rules
+from marquee.llm import bloom_lm, chat, mixing, neighbours, ngram_join, pieces, quality_model, quality_rules, secret_scan, topk_index, url_rules
 from marquee.llm.columns import stored, text_of
 
 URL_RULES = """
@@ -76,6 +76,11 @@ def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
+def search_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors of highest inner product with every hundredth vector."""
+    return topk_index.top(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def rotate_chats(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as a training text from each participant's point of view."""
     return chat.perspectives(_table(spark, folder, "conversations"))
