@@ -18,6 +18,8 @@ DATE_PATTERNS = (
     "yyyy/M/d",
     "M/d/yyyy",
     "d/M/yyyy",
+    "M.d.yyyy",
+    "d.M.yyyy",
     "d MMMM yyyy",
     "d MMM yyyy",
     "d-MMM-yyyy",
@@ -30,8 +32,9 @@ DATE_PATTERNS = (
 TIMESTAMP_PATTERNS = ("yyyy-M-d H:mm:ss", "yyyy-M-d'T'H:mm:ss")
 
 
-_FIELD = {"yyyy": "[0-9]{4}", "MMMM": r"\p{L}+", "MMM": r"\p{L}+", "MM": "[0-9]{2}", "dd": "[0-9]{2}", "mm": "[0-9]{2}",
-          "ss": "[0-9]{2}", "M": "[0-9]{1,2}", "d": "[0-9]{1,2}", "H": "[0-9]{1,2}", "'T'": "T"}
+_FIELD = {"yyyy": "[0-9]{4}", "MMMM": "[A-Za-z]+", "MMM": "[A-Za-z]+", "MM": "[0-9]{2}", "dd": "[0-9]{2}",
+          "mm": "[0-9]{2}", "ss": "[0-9]{2}", "M": "[0-9]{1,2}", "d": "[0-9]{1,2}", "H": "[0-9]{1,2}", "'T'": "T", ".": r"\."}
+_LETTERS_AND_DIGITS = "".join(map(chr, [*range(48, 58), *range(65, 91), *range(97, 123)]))
 
 
 def _shape(pattern: str) -> str:
@@ -39,13 +42,24 @@ def _shape(pattern: str) -> str:
 
     The date parser alone would also take signs and surplus leading zeros.
     """
-    return "^" + re.sub("yyyy|M+|d+|H|mm|ss|'T'", lambda m: _FIELD[m[0]], pattern) + "$"
+    return "^" + re.sub("yyyy|M+|d+|H|mm|ss|'T'|[.]", lambda m: _FIELD[m[0]], pattern) + "$"
 
 
 def parse_mixed_dates(col: Column, patterns=DATE_PATTERNS) -> Column:
-    """Date of the first pattern that parses the space-trimmed text; null if none does."""
+    """Date of the first pattern that parses the space-trimmed text; null if none does.
+
+    What stands between a text's letters and digits tells which few patterns can fit it;
+    only these are tried.
+    """
     t = F.trim(col)
-    return F.coalesce(*[F.when(t.rlike(_shape(p)), F.try_to_date(t, p)) for p in patterns])
+    between = F.translate(t, _LETTERS_AND_DIGITS, "")
+    alike: dict[str, list[Column]] = {}
+    for p in patterns:
+        alike.setdefault(re.sub("'T'|[A-Za-z]", "", p), []).append(F.when(t.rlike(_shape(p)), F.try_to_date(t, p)))
+    parsed = F.lit(None).cast("date")
+    for marks, tries in alike.items():
+        parsed = F.when(between == marks, F.coalesce(*tries)).otherwise(parsed)
+    return parsed
 
 
 def timestamp_to_date(col: Column, patterns=TIMESTAMP_PATTERNS) -> Column:

@@ -48,14 +48,19 @@ def first_and_later_tokens(df: DataFrame, key: str, column: str) -> DataFrame:
     return first.unionByName(later)
 
 
-# A field that would make the rebuilt JSON array invalid: a double quote, a backslash
-# or a control character.
-_JSON_UNSAFE = r'["\\\x00-\x1f]'
+# A JSON array of strings: no raw quote or control character in a string, only JSON's own
+# escapes, and a \u escape for half a surrogate pair only beside its other half.
+_ESCAPE = (r'\\(?:["\\/bfnrt]|u(?![dD][89a-fA-F])[0-9a-fA-F]{4}'
+           r'|u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2})')
+_STRING = rf'"(?:[^"\\\x00-\x1f]++|{_ESCAPE})*+"'
+_STRINGS = rf'^\[{_STRING}(?: *, *{_STRING})*+\]\z'
 
 
 def json_array_unnest(df: DataFrame, key: str, column: str, out: str) -> DataFrame:
-    """Rebuild each list as a JSON array of strings and unnest it; invalid JSON yields nothing."""
-    rows = nonempty_lists(df, key, column)
-    doc = F.when(~F.col(column).rlike(_JSON_UNSAFE), json_array_text(F.col(column)))
-    parsed = F.from_json(doc, "array<string>")
-    return rows.select(key, F.posexplode(parsed).alias("_pos", out)).select(key, out)
+    """Rebuild each list as a JSON array of strings and unnest it; invalid JSON yields nothing.
+
+    The grammar is checked here, since `from_json` also takes texts that are not quite JSON.
+    """
+    docs = nonempty_lists(df, key, column).select(key, json_array_text(F.col(column)).alias("_doc"))
+    elements = F.from_json("_doc", "array<string>")
+    return docs.where(F.col("_doc").rlike(_STRINGS)).select(key, F.explode(elements).alias(out))

@@ -26,9 +26,14 @@ FEED_ID = ("feed_file", "feed_line")
 VERSION_ORDER = ("exported_at", "received_at", "feed_file", "feed_line")
 
 
+def has_key(key: str = "show_id"):
+    """Whether the row was delivered with a key, be it a missing-value marker."""
+    return F.col(key).isNotNull() & (F.trim(F.col(key)) != "")
+
+
 def usable_key(key: str = "show_id"):
     """Whether the key still names a title once missing-value markers are null."""
-    return F.col(key).isNotNull() & (F.trim(F.col(key)) != "") & ~is_marker(F.col(key))
+    return has_key(key) & ~is_marker(F.col(key))
 
 
 def quarantined(feed: DataFrame, key: str = "show_id") -> DataFrame:
@@ -43,7 +48,7 @@ def newest_versions(feed: DataFrame, key: str = "show_id") -> DataFrame:
     """
     order = F.struct(*[F.col(c) for c in VERSION_ORDER])
     row = F.struct(*[F.col(c) for c in feed.columns])
-    newest = feed.where(usable_key(key)).groupBy(key).agg(F.max_by(row, order).alias("_r"))
+    newest = feed.where(has_key(key)).groupBy(key).agg(F.max_by(row, order).alias("_r"))
     return newest.select(*[F.col("_r")[c].alias(c) for c in feed.columns])
 
 
@@ -52,7 +57,7 @@ def latest_versions(feed: DataFrame, key: str = "show_id") -> DataFrame:
 
     The count reads the key and the row's identity only.
     """
-    counts = (feed.where(usable_key(key)).select(key, *FEED_ID).distinct()
+    counts = (feed.where(has_key(key)).select(key, *FEED_ID).distinct()
               .groupBy(key).agg(F.count(F.lit(1)).cast("bigint").alias("versions")))
     return newest_versions(feed, key).join(counts, key).select(*feed.columns, "versions")
 
@@ -64,8 +69,8 @@ def cleaned_versions(latest: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> Da
 
 
 def feed_entities(latest: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
-    """Entity columns of the newest versions with their version keys."""
-    c = cleaned_versions(latest, spec)
+    """Entity columns of the newest versions with their version keys; titles need a usable key."""
+    c = cleaned_versions(latest.where(usable_key(spec.key)), spec)
     return c.select(*spec.entity_names, F.col("exported_at").alias("version_at"),
                     F.col("received_at").alias("_received_at"), F.col("feed_file").alias("_feed_file"),
                     F.col("feed_line").alias("_feed_line"))
@@ -141,7 +146,7 @@ def incremental_bridge(export_staged: DataFrame, base_keys: DataFrame, feed: Dat
                        members: DataFrame, dimension: str, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
     """Links after a feed merge: changed and new titles take their newest version's
     list; untouched titles keep their export row's list."""
-    latest = newest_versions(feed, spec.key)
+    latest = newest_versions(feed, spec.key).where(usable_key(spec.key))
     feed_rows = clean_export(latest, spec).select(*spec.raw_columns)
     untouched = (export_staged.select(*spec.raw_columns)
                  .join(base_keys.select(spec.key), spec.key, "left_semi")

@@ -4,7 +4,7 @@ staged AS (
   SELECT show_id, type, title, director, cast_list, country,
          CAST(try_strptime(trim(date_added, ' '),
             ['%B %d, %Y', '%b %d, %Y', '%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y/%m/%d',
-             '%m/%d/%Y', '%d/%m/%Y', '%d %B %Y', '%d %b %Y', '%d-%b-%Y', '%Y%m%d', '%B %Y', '%Y']) AS DATE) AS date_added,
+             '%m/%d/%Y', '%d/%m/%Y', '%m.%d.%Y', '%d.%m.%Y', '%d %B %Y', '%d %b %Y', '%d-%b-%Y', '%Y%m%d', '%B %Y', '%Y']) AS DATE) AS date_added,
          release_year, rating, duration, listed_in, description
   FROM cleaned
 ),

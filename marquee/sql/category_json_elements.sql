@@ -1,7 +1,7 @@
--- json_array_unnest: each category list rebuilt as a JSON array and unnested;
--- a list with a quote, backslash or control character yields nothing.
-WITH cleaned AS ({cleaned})
-SELECT show_id, unnest(string_split(listed_in, ',')) AS category
-FROM cleaned
-WHERE listed_in IS NOT NULL AND listed_in <> ''
-  AND NOT regexp_matches(listed_in, '["\\\x00-\x1f]')
+-- json_array_unnest: each category list rebuilt as a JSON array of strings and unnested;
+-- a list that makes invalid JSON yields nothing.
+WITH cleaned AS ({cleaned}),
+docs AS (
+  SELECT show_id, '["' || replace(listed_in, ',', '","') || '"]' AS doc FROM cleaned WHERE listed_in <> ''
+)
+SELECT show_id, unnest(CASE WHEN json_valid(doc) THEN from_json(doc, '["VARCHAR"]') END) AS category FROM docs

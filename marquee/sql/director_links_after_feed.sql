@@ -1,7 +1,7 @@
 -- incremental_bridges: director links after the feed merge.
 WITH {catalog_tables},
 {catalog_rows},
-feed AS ({newest_feed_rows_cleaned}),
+feed AS (SELECT * FROM ({newest_feed_rows_cleaned}) WHERE show_id IS NOT NULL),
 members AS (SELECT * FROM ({extended_members}) WHERE dimension = 'directors'),
 source_rows AS (
   SELECT show_id, director FROM feed

@@ -1,7 +1,7 @@
 -- incremental_update: catalogue titles with the newest feed version of each title merged in.
 WITH {catalog_tables},
 {catalog_rows},
-feed AS ({newest_feed_rows_cleaned})
+feed AS (SELECT * FROM ({newest_feed_rows_cleaned}) WHERE show_id IS NOT NULL)
 SELECT show_id, title, type, release_year, rating, duration, date_added, description, version_at FROM feed
 UNION ALL
 SELECT show_id, title, type, release_year, rating, duration, date_added, description,

@@ -42,6 +42,16 @@ def test_newest_version_whatever_the_order(spark):
     assert rows_a == rows_b == [("s1", "tie, later arrival", 4), ("s9", "new title", 1)]
 
 
+def test_marker_as_key_is_a_version_but_no_title(spark):
+    feed = spark.createDataFrame(FEED + [row("f6", 1, t(6), t(6), "NA", "unnamed", "Di Moss")], SCHEMA)
+    assert {r.show_id for r in latest_versions(feed).collect()} == {"s1", "s9", "NA"}
+    base = spark.createDataFrame([], ", ".join(f"{c.name} {c.dtype}" for c in TITLE_CATALOG.entity_columns))
+    assert {r.show_id for r in incremental_update(base, feed).collect()} == {"s1", "s9"}
+    known = spark.createDataFrame([], "dimension string, member_id bigint, name string")
+    names = extend_members(known, latest_versions(feed)).where("dimension = 'directors'")
+    assert {r.name for r in names.collect()} == {"Di Moss", "Zoë Ray"}
+
+
 def test_incremental_update_is_idempotent(spark):
     base = spark.createDataFrame([("s1", "base"), ("s2", "kept")], "show_id string, title string")
     base = base.select("show_id", "title", *[F.lit(None).cast(c.dtype).alias(c.name)

@@ -1,10 +1,12 @@
 """Column functions on small rows built here, odd values included."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
 from marquee.functions import collation, dates, display, nulls, text
+from marquee.operators import split
 from marquee.operators.search import _like_pattern_text
 
 
@@ -27,12 +29,32 @@ def test_integral_year(spark):
 def test_mixed_dates_first_pattern_wins(spark):
     vals = ["September 25, 2021", " August 4, 2017", "2019-03-07", "03/04/2020", "26/01/2022",
             "5 Sep 2021", "Sep 5, 2021", "2021-09-05 10:11:12", "2021-09-05T10:11:12", "20210905",
-            "June 2021", "2021", "not a date", "2019-13-45", "05.09.2021", None, "5-Sep-2021", "2021/9/5"]
+            "June 2021", "2021", "not a date", "2019-13-45", "03.04.2020", None, "5-Sep-2021", "2021/9/5",
+            "25.09.2021", "31.31.2020", "+5.9.2021", "5,9,2021", "2021-9-5 1:2", "Sept 5, 2021", "２０２１"]
     out = [r[0] for r in one_col(spark, vals).select(dates.parse_mixed_dates(F.col("v"))).collect()]
     d = dt.date
     assert out == [d(2021, 9, 25), d(2017, 8, 4), d(2019, 3, 7), d(2020, 3, 4), d(2022, 1, 26),
                    d(2021, 9, 5), d(2021, 9, 5), d(2021, 9, 5), d(2021, 9, 5), d(2021, 9, 5),
-                   d(2021, 6, 1), d(2021, 1, 1), None, None, None, None, d(2021, 9, 5), d(2021, 9, 5)]
+                   d(2021, 6, 1), d(2021, 1, 1), None, None, d(2020, 3, 4), None, d(2021, 9, 5), d(2021, 9, 5),
+                   d(2021, 9, 25), None, None, None, None, None, None]
+
+
+def test_json_array_follows_the_grammar(spark):
+    lists = ["a, b,", r"a\nb", r"say \"x\"", 'a"b', "tab\there", r"bad \x", "end\\", r"\ud83d\ude00", r"\ud83d", r"\ude00 x",
+             r"\u00e9", r"a\,b", 'a"]', "w" * 200_000, "", None]
+    rows = spark.createDataFrame(list(enumerate(lists)), "id int, v string")
+    found = {}
+    for r in sorted(split.json_array_unnest(rows, "id", "v", "item").collect(), key=lambda r: r.id):
+        found.setdefault(lists[r.id], []).append(r.item)
+    want = {}
+    for v in filter(None, lists):
+        try:
+            items = json.loads('["' + v.replace(",", '","') + '"]')
+            "".join(items).encode()  # half a surrogate pair is no text
+            want[v] = items
+        except ValueError:
+            pass
+    assert found == want and len(want) == 6
 
 
 def test_timestamp_to_date_keeps_calendar_day(spark):

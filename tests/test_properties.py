@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from marquee.operators.assemble import list_arrays
+from marquee.operators.assemble import linked_names, list_arrays
 from marquee.plans.catalog import build_from_staged
 from marquee.spec import TITLE_CATALOG
 
@@ -42,7 +42,7 @@ def test_independent_of_order_and_partitioning(spark, data):
 @given(rows)
 def test_reassembly_gives_each_rows_names(spark, data):
     tables = build_from_staged(staged(spark, data, 2))
-    got = {r.show_id: (set(r.directors), set(r.countries)) for r in list_arrays(tables).collect()}
+    got = {r.show_id: (set(r.directors), set(r.countries)) for r in list_arrays(linked_names(tables)).collect()}
     members = {lc: {r.name for r in tables.dimensions[lc].members.collect()} for lc in ("directors", "countries")}
     keys = {f"s{k}" for k, _ in data}
     for key in keys:
