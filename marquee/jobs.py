@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marquee.functions import dates, display, text
 from marquee.operators import (assemble, bridges, checks, members, reports, search, search_hits, split, staging, stats,
                                versions)
-from marquee.plans import refresh
+from marquee.plans import publish, refresh
 from marquee.plans.catalog import build_catalog, build_dimension_for, search_export, search_words, searchable_catalog
 from marquee.plans.load import load_export_files
 from marquee.session import new_work_dir
@@ -405,6 +405,24 @@ def incremental_update(spark, tables_dir):
     return versions.incremental_update(titles(spark, tables_dir), feed(spark, tables_dir))
 
 
+def monthly_releases(spark, tables_dir, keep: int = 1):
+    """Release the titles table month by month and remove superseded releases."""
+    store = SnapshotStore(spark, new_work_dir(spark, "releases"))
+    return publish.release_monthly(titles(spark, tables_dir), feed(spark, tables_dir), store, keep)
+
+
+def publish_current_catalog(spark, tables_dir, store_path: str | None = None):
+    """Publish the catalogue, brought up to date with the feed, and read it back.
+
+    Without a path the store is a folder of the session's warehouse, where later runs and
+    searches find it.
+    """
+    path = store_path or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/current_catalog"
+    store = SnapshotStore(spark, path)
+    snapshot = publish.publish_current(export(spark, tables_dir), feed(spark, tables_dir), store)
+    return store.read(publish.CATALOG, snapshot)
+
+
 def insert_ignore(spark, tables_dir):
     known = read_input(spark, tables_dir, "known_members")
     latest = versions.newest_versions(feed(spark, tables_dir), KEY)

@@ -14,8 +14,9 @@ def _empty():
     return F.array().cast("array<string>")
 
 
-def valid_entities(staged: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
-    """Entity rows whose key identifies one row.
+def valid_entities(staged: DataFrame, spec: CatalogSpec = TITLE_CATALOG,
+                   columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Rows whose key identifies one row, with the entity's columns or those given.
 
     Exact repeated rows count once; a key that still has several different rows, or
     equals another key ignoring case, is left out. One aggregation keyed by the
@@ -28,7 +29,7 @@ def valid_entities(staged: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> Data
                .groupBy(F.lower(F.col(spec.key)).alias("_k"))
                .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi")))
     single = grouped.where(F.col("_lo").eqNullSafe(F.col("_hi")))
-    return single.select(*[F.col("_lo")[c].alias(c) for c in spec.entity_names])
+    return single.select(*[F.col("_lo")[c].alias(c) for c in columns or spec.entity_names])
 
 
 def named_links(tables, dimension: str, out_col: str = "name",
@@ -81,7 +82,7 @@ def assemble_catalog(tables, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
 def with_lists(titles: DataFrame, links: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
     """titles with the names that links (key, kind, name) give them."""
     joined = titles.join(list_arrays(links, spec), spec.key, "left")
-    return joined.select(*spec.entity_names,
+    return joined.select(*titles.columns,
                          *[_served_list(F.col(lc.dimension)).alias(lc.dimension) for lc in spec.lists])
 
 

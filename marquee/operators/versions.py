@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from marquee.functions.collation import collated
 from marquee.functions.dates import parse_mixed_dates
 from marquee.functions.nulls import is_marker
+from marquee.operators.assemble import valid_entities
 from marquee.operators.members import extend_dimension, member_of_spelling
 from marquee.operators.split import trimmed_pieces
 from marquee.operators.staging import clean_export
@@ -108,6 +109,17 @@ def incremental_update(base_titles: DataFrame, feed: DataFrame,
     return merged.select(*spec.entity_names, "version_at")
 
 
+def current_rows(staged: DataFrame, feed: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
+    """The cleaned row that each title's values come from, lists included, and its version_at.
+
+    That is the newest feed version of the title, or else its row in the staged export.
+    """
+    latest = newest_versions(feed, spec.key).where(usable_key(spec.key))
+    fresh = cleaned_versions(latest, spec).select(*spec.raw_columns, F.col("exported_at").alias("version_at"))
+    untouched = valid_entities(staged, spec, spec.raw_columns).join(latest.select(spec.key), spec.key, "left_anti")
+    return fresh.unionByName(untouched.select(*spec.raw_columns, F.lit(None).cast("timestamp").alias("version_at")))
+
+
 def feed_member_names(latest: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
     """(dimension, name): every list piece of the newest versions, as the dimension
     builders take them (blanks dropped or kept per list column)."""

@@ -100,6 +100,16 @@ def build_catalog(raw: DataFrame, spec: CatalogSpec = TITLE_CATALOG, reuse_links
     return build_from_staged(staged_columns(stage(raw, spec), spec), spec, reuse_links=reuse_links)
 
 
+def _named_lists(staged: DataFrame, titles: DataFrame | None, spec: CatalogSpec) -> DataFrame:
+    """(key, kind, name) for the given titles or all; members are named over all staged rows."""
+    pairs = list_pairs(staged, spec, list(spec.lists))
+    names = member_of_spelling(pairs, groups=(DIMENSION,))
+    if titles is not None:
+        pairs = pairs.join(titles.select(spec.key), spec.key, "left_semi")
+    return pairs.join(names, [DIMENSION, "spelling"]).select(
+        spec.key, F.col(DIMENSION).alias("kind"), F.col("member").alias("name"))
+
+
 def searchable_catalog(staged: DataFrame, titles: DataFrame | None = None,
                        spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
     """The given valid titles (by default all), each with its lists.
@@ -107,15 +117,14 @@ def searchable_catalog(staged: DataFrame, titles: DataFrame | None = None,
     Lists hold names, so no ids are made. Members are named over the whole export, but
     only the given titles' lists are put together.
     """
-    pairs = list_pairs(staged, spec, list(spec.lists))
-    names = member_of_spelling(pairs, groups=(DIMENSION,))
-    if titles is None:
-        titles = valid_entities(staged, spec)
-    else:
-        pairs = pairs.join(titles.select(spec.key), spec.key, "left_semi")
-    links = pairs.join(names, [DIMENSION, "spelling"]).select(
-        spec.key, F.col(DIMENSION).alias("kind"), F.col("member").alias("name"))
-    return with_lists(titles, links, spec)
+    links = _named_lists(staged, titles, spec)
+    return with_lists(valid_entities(staged, spec) if titles is None else titles, links, spec)
+
+
+def current_catalog(rows: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
+    """The searchable catalogue of titles that have one cleaned row each (see `current_rows`)."""
+    return with_lists(rows.select(*spec.entity_names, "version_at"), _named_lists(rows, None, spec), spec).select(
+        *spec.entity_names, *[lc.dimension for lc in spec.lists], "version_at")
 
 
 def search_export(staged: DataFrame, term: str | None, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
