@@ -38,7 +38,7 @@ from marquee.llm.words import byte_offsets, mixed, run_hashes, slices
 
 SPACE_MARK = "▁"
 COMMON = 250_000  # about 20 bytes each, in every worker
-HELD = 400_000  # different units a task holds before it passes them on
+HELD = 100_000  # different units a task holds before it passes them on
 
 
 @dataclass
