@@ -280,6 +280,12 @@ def full_refresh(spark, tables_dir, store_path: str | None = None):
         return rejected.summary
 
 
+def load_with_quarantine(spark, tables_dir, store_path: str | None = None):
+    """Publish the catalogue tables from the export's valid rows; returns the refused ones."""
+    store = SnapshotStore(spark, store_path or new_work_dir(spark, "catalog"), SPEC.schemas)
+    return store.read(refresh.QUARANTINE, refresh.load_with_quarantine(spark, export(spark, tables_dir), store).snapshot)
+
+
 def table_scan(spark, tables_dir):
     """Publish the built tables as a snapshot, then read the newest complete one."""
     store = SnapshotStore(spark, new_work_dir(spark, "catalog"))

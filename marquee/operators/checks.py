@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.collation import collated
-from marquee.functions.nulls import NULL_MARKERS, integral_year
+from marquee.functions.nulls import NULL_MARKERS, integral_year, null_if_marker
+from marquee.functions.text import split_pieces, trim_spaces
 from marquee.spec import TITLE_CATALOG, CatalogSpec
 
 UNIQUE_SCHEMA = "table_name string, column_name string, key_value string, rows bigint"
@@ -89,23 +90,43 @@ def check_foreign_keys(tables, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
     return _union(checks).distinct()
 
 
+def type_faults(spec: CatalogSpec = TITLE_CATALOG, markers=NULL_MARKERS) -> Column:
+    """The values of a raw row that do not fit their declared type or length, as an array of
+    (column_name, value): a year that is present, not a marker and not a whole number; text
+    longer than its declared length, counted in characters."""
+    def fault(name: str, wrong: Column) -> Column:
+        value = F.col(name)
+        return F.when(~value.isin(list(markers)) & wrong, F.struct(F.lit(name).alias("column_name"), value.alias("value")))
+
+    faults = [fault(spec.year_column, integral_year(F.col(spec.year_column)).isNull())]
+    faults += [fault(c.name, F.length(c.name) > c.max_length) for c in spec.entity_columns if c.dtype == "string" and c.max_length]
+    return F.array_compact(F.array(*faults))
+
+
 def check_types(raw: DataFrame, spec: CatalogSpec = TITLE_CATALOG, markers=NULL_MARKERS) -> DataFrame:
-    """Raw values that do not fit their declared type or length; nothing is truncated.
+    """Raw values that do not fit their declared type or length; nothing is truncated."""
+    found = raw.select(null_if_marker(F.col(spec.key), markers).alias("key_value"), F.explode(type_faults(spec, markers)).alias("fault"))
+    return found.select("key_value", "fault.column_name", "fault.value").distinct()
 
-    A year that is present, not a marker and not a whole number; text longer than
-    its declared length, counted in characters.
+
+def row_reasons(raw: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
+    """The different raw rows, each with the sorted `reasons` why it cannot be published.
+
+    A reason reads column:check. Rows are judged in one pass, but for keys held by several
+    rows: these are counted per exact key before keys are compared under the collation.
     """
-    key = F.when(~F.col(spec.key).isin(list(markers)), F.col(spec.key))
-    year = F.col(spec.year_column)
-    checks = [raw.where(year.isNotNull() & ~year.isin(list(markers)) & integral_year(year).isNull())
-              .select(key.alias("key_value"), F.lit(spec.year_column).alias("column_name"),
-                      year.alias("value"))]
-    for c in spec.entity_columns:
-        if c.dtype == "string" and c.max_length:
-            v = F.col(c.name)
-            checks.append(raw.where(~v.isin(list(markers)) & (F.length(v) > c.max_length)).select(
-                key.alias("key_value"), F.lit(c.name).alias("column_name"), v.alias("value")))
-    return _union(checks).distinct()
+    rows = raw.select(*spec.raw_columns).distinct()
+    value = lambda c: null_if_marker(F.col(c))
+    missing = [F.when(value(c).isNull(), f"{c}:not_null") for c in spec.required_columns]
+    long_name = [F.when(F.exists(split_pieces(value(lc.column)), lambda p: F.length(trim_spaces(p)) > lc.max_length), f"{lc.column}:type")
+                 for lc in spec.lists]
+    wrong = F.transform(type_faults(spec), lambda f: F.concat(f["column_name"], F.lit(":type")))
+    keyed = rows.withColumn("_key", value(spec.key))
+    alike = Window.partitionBy(collated(F.col("_key")))
+    shared = (keyed.where("_key IS NOT NULL").groupBy("_key").agg(F.count("*").alias("_rows"))
+              .withColumn("_rows", F.sum("_rows").over(alike)).where("_rows > 1").select("_key", F.lit(f"{spec.key}:unique").alias("_shared")))
+    reasons = F.concat(F.array_compact(F.array(*missing, *long_name, F.col("_shared"))), wrong)
+    return keyed.join(shared, "_key", "left").select(*spec.raw_columns, F.array_sort(F.array_distinct(reasons)).alias("reasons"))
 
 
 def long_member_names(tables, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
@@ -127,24 +148,28 @@ def _fk_column(spec: CatalogSpec):
     return col
 
 
-def validate(tables, raw: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
+def validate(tables, raw: DataFrame, spec: CatalogSpec = TITLE_CATALOG, passed: frozenset[str] = frozenset()) -> DataFrame:
     """Every violation: (check, table_name, column_name, key_value, value).
 
-    Empty exactly when the tables may be published.
+    Empty exactly when the tables may be published. passed: checks already known to find
+    nothing, of not_null, type and name.
     """
     none = F.lit(None).cast("string")
     unique = check_unique(tables, spec).select(
         F.lit("unique").alias("check"), "table_name", "column_name", "key_value", none.alias("value"))
-    not_null = check_not_null(tables, spec).select(
-        F.lit("not_null").alias("check"), "table_name", "column_name", "key_value", none.alias("value"))
     fk = check_foreign_keys(tables, spec).select(
         F.lit("foreign_key").alias("check"), "table_name",
         _fk_column(spec).alias("column_name"),
         F.concat_ws(",", "show_id", F.col("member_id").cast("string")).alias("key_value"),
         none.alias("value"))
-    types = check_types(raw, spec).select(
-        F.lit("type").alias("check"), F.lit(spec.staged_table).alias("table_name"),
-        "column_name", "key_value", "value")
-    names = long_member_names(tables, spec).select(
-        F.lit("type").alias("check"), "table_name", "column_name", "key_value", "value")
-    return _union([unique, not_null, fk, types, names]).distinct()
+    found = [unique, fk]
+    if "not_null" not in passed:
+        found.append(check_not_null(tables, spec).select(
+            F.lit("not_null").alias("check"), "table_name", "column_name", "key_value", none.alias("value")))
+    if "type" not in passed:
+        found.append(check_types(raw, spec).select(
+            F.lit("type").alias("check"), F.lit(spec.staged_table).alias("table_name"), "column_name", "key_value", "value"))
+    if "name" not in passed:
+        found.append(long_member_names(tables, spec).select(
+            F.lit("type").alias("check"), "table_name", "column_name", "key_value", "value"))
+    return _union(found).distinct()

@@ -63,6 +63,17 @@ class CatalogSpec:
             + [lc.bridge for lc in self.lists]
         )
 
+    @property
+    def schemas(self) -> dict[str, str]:
+        """The declared columns and types of every published table, as DDL."""
+        typed = {self.year_column: "int", self.date_column: "date"}
+        declared = {self.staged_table: [(c, typed.get(c, "string")) for c in self.raw_columns],
+                    self.entity_table: [(c.name, c.dtype) for c in self.entity_columns]}
+        for lc in self.lists:
+            declared[lc.dimension] = [("id", "bigint"), ("name", "string")]
+            declared[lc.bridge] = [(self.key, "string"), (lc.id_column, "bigint")]
+        return {table: ", ".join(f"{name} {dtype}" for name, dtype in columns) for table, columns in declared.items()}
+
     def list_column(self, dimension: str) -> ListColumn:
         for lc in self.lists:
             if lc.dimension == dimension:
