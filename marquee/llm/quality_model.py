@@ -84,14 +84,24 @@ def fit(examples: DataFrame, seed: int = 5) -> Ranking:
     return Ranking(w.tolist(), float(np.quantile(x @ w, (y == 0).mean())))
 
 
+def _one_each(labels: DataFrame) -> DataFrame:
+    """(doc_id, quality) for every document whose labels do not contradict each other evenly."""
+    means = labels.groupBy("doc_id").agg(F.avg("quality").alias("mean")).where("mean != 0.5")
+    return means.select("doc_id", F.round("mean").cast("int").alias("quality"))
+
+
 def learnt(vectors: DataFrame, labels: DataFrame) -> Ranking:
     """The ranking learnt from vectors (doc_id, features) with labels (doc_id, quality)."""
-    one_each = labels.groupBy("doc_id").agg(F.avg("quality").alias("mean")).where("mean != 0.5")
-    return fit(vectors.join(one_each, "doc_id").select("doc_id", "features", F.round("mean").cast("int").alias("quality")))
+    return fit(vectors.join(_one_each(labels), "doc_id").select("doc_id", "features", "quality"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of docs that are likelier good than bad."""
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    ranking = learnt(labelled.select("doc_id", features(text_of()).alias("features")), labels)
+    """The rows of docs that are likelier good than bad.
+
+    The labelled documents to learn from are picked by id, so no text is shuffled; they
+    are at most SAMPLE and are broadcast.
+    """
+    picked = _one_each(labels).join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(SAMPLE)
+    examples = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    ranking = fit(examples.select("doc_id", features(text_of()).alias("features"), "quality"))
     return docs.where(ranking.score(features(text_of())) >= 0.5)
