@@ -2,16 +2,13 @@
 
 Feed files arrive in any order: days late, exported before older files, or twice.
 Each micro-batch reduces its rows to the newest version per title (map-side
-combined, so a title re-sent very often costs one row per partition), merges them
+combined, so a title re-sent very often costs one row per partition) and merges them
 into the current titles by version order (an older version never replaces a newer
-one, a repeated row changes nothing) and publishes the merged table as the snapshot
-named after the batch. Rows with no usable key go to a quarantine table. A batch
-replayed after a failure finds its own snapshot already published and skips it, so
-nothing is merged twice; the checkpoint keeps which files were read.
-
-Each batch rewrites the titles table in full (copy on write). That suits a titles
-table of millions of rows; a larger one would be bucketed by key and rewrite only
-the buckets a batch touches.
+one, a repeated row changes nothing). The titles lie in buckets of their key, and a
+batch rewrites only the buckets of its titles. Rows with no usable key go to a
+quarantine table. A batch replayed after a failure finds its own version already
+committed and skips it, so nothing is merged twice; the checkpoint keeps which files
+were read.
 """
 
 from __future__ import annotations
@@ -21,50 +18,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.versions import (feed_entities, newest_versions, merge_versions, quarantined,
                                         with_version_columns)
-from marquee.sources.snapshots import SnapshotStore
+from marquee.session import checkpointed
+from marquee.sources.bucket_table import BucketTable
 from marquee.spec import TITLE_CATALOG, CatalogSpec
 
-TITLES = "titles"
-
 
-def _snapshot_id(batch_id: int) -> str:
-    return f"{batch_id + 1:020d}"
+def titles_table(spark: SparkSession, path: str, spec: CatalogSpec = TITLE_CATALOG, buckets: int = 32) -> BucketTable:
+    """The table that the stream keeps current."""
+    columns = spec.schemas[spec.entity_table]
+    return BucketTable(spark, path, spec.key, f"{columns}, version_at timestamp, _received_at timestamp, "
+                                              "_feed_file string, _feed_line int", buckets)
 
 
-def initialize(store: SnapshotStore, base_titles: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> None:
-    """Publish the starting titles (no versions) as the first snapshot, once."""
-    if store.latest() is None:
-        snap = store.begin(f"{0:020d}")
-        store.write(snap, TITLES, with_version_columns(base_titles, spec))
-        store.commit(snap, [TITLES])
+def initialize(table: BucketTable, base_titles: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> None:
+    """Fill an empty table with the starting titles, which have no versions, once."""
+    table.merge(with_version_columns(base_titles, spec), 0, lambda current, incoming: incoming)
 
 
-def merge_batch(batch: DataFrame, batch_id: int, store: SnapshotStore, quarantine_path: str,
+def merge_batch(batch: DataFrame, batch_id: int, table: BucketTable, quarantine_path: str,
                 spec: CatalogSpec = TITLE_CATALOG) -> None:
-    sid = _snapshot_id(batch_id)
     quarantined(batch, spec.key).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-    current = store.latest()
-    if current is not None and current.snapshot_id >= sid:
-        return  # already merged before a restart
-    merged = merge_versions(store.read(TITLES, current),
-                            feed_entities(newest_versions(batch, spec.key), spec), spec)
-    snap = store.begin(sid)
-    store.write(snap, TITLES, merged)
-    store.commit(snap, [TITLES])
+    fresh = checkpointed(feed_entities(newest_versions(batch, spec.key), spec))
+    table.merge(fresh, batch_id + 1, lambda current, incoming: merge_versions(current, incoming, spec))
 
 
-def start(spark: SparkSession, feed_folder: str, feed_schema, store: SnapshotStore, quarantine_path: str,
+def start(spark: SparkSession, feed_folder: str, feed_schema, table: BucketTable, quarantine_path: str,
           checkpoint: str, spec: CatalogSpec = TITLE_CATALOG, available_now: bool = True,
           max_files_per_trigger: int | None = None) -> StreamingQuery:
     reader = spark.readStream.schema(feed_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     writer = (reader.parquet(feed_folder).writeStream
-              .foreachBatch(lambda df, bid: merge_batch(df, bid, store, quarantine_path, spec))
+              .foreachBatch(lambda df, bid: merge_batch(df, bid, table, quarantine_path, spec))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def current_titles(store: SnapshotStore, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
-    return store.read(TITLES).select(*spec.entity_names, "version_at")
+def current_titles(table: BucketTable, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
+    return table.read().select(*spec.entity_names, "version_at")

@@ -5,10 +5,10 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from marquee.operators.versions import incremental_update
+from marquee.operators.versions import feed_entities, incremental_update, merge_versions, newest_versions
 from marquee.session import new_work_dir
-from marquee.sources.snapshots import SnapshotStore
 from marquee.spec import TITLE_CATALOG
 from marquee.streaming import catalog_files, title_updates
 
@@ -71,7 +71,7 @@ def test_feed_stream_equals_batch_merge(spark):
     wave3 = wave1  # a file delivered twice
     work = new_work_dir(spark, "test-stream-feed")
     feed_dir, ckpt, quarantine = f"{work}/feed", f"{work}/ckpt", f"{work}/quarantine"
-    store = SnapshotStore(spark, f"{work}/titles")
+    store = title_updates.titles_table(spark, f"{work}/titles")
     title_updates.initialize(store, base)
     for wave in (wave1, wave2, wave3):
         batch = feed_rows(spark, wave)
@@ -83,3 +83,30 @@ def test_feed_stream_equals_batch_merge(spark):
     assert streamed == batch_result
     assert {r.show_id: r.title for r in title_updates.current_titles(store).collect()}["s1"] == "newer"
     assert spark.read.parquet(quarantine).count() == 2
+
+
+def test_a_batch_rewrites_only_its_buckets_and_a_stop_changes_nothing(spark):
+    d = dt.datetime
+    base = spark.createDataFrame([(f"s{k}", f"base {k}") for k in range(200)], "show_id string, title string")
+    base = base.selectExpr("show_id", "title", "CAST(NULL AS STRING) type", "CAST(NULL AS INT) release_year",
+                           "CAST(NULL AS STRING) rating", "CAST(NULL AS STRING) duration",
+                           "CAST(NULL AS DATE) date_added", "CAST(NULL AS STRING) description")
+    work = new_work_dir(spark, "test-buckets")
+    table = title_updates.titles_table(spark, f"{work}/titles", buckets=8)
+    title_updates.initialize(table, base)
+    before = set(table.read().inputFiles())
+    batch = feed_rows(spark, [("f1", 1, d(2026, 1, 5), d(2026, 1, 5), "s7", "newer")])
+
+    def stopped(current, incoming):
+        merged = merge_versions(current, incoming)
+        return merged.withColumn("title", F.when(F.col("show_id") == "s7", F.raise_error(F.lit("stopped"))).otherwise(F.col("title")))
+
+    with pytest.raises(Exception, match="stopped"):
+        table.merge(feed_entities(newest_versions(batch)), 1, stopped)
+    assert table.version() == 0 and set(table.read().inputFiles()) == before
+    for _ in range(2):  # the second time is a replay
+        title_updates.merge_batch(batch, 0, table, f"{work}/quarantine")
+    after = set(table.read().inputFiles())
+    assert len(before) == len(after) == 8 and len(before & after) == 7
+    titles = {r.show_id: r.title for r in table.read().collect()}
+    assert len(titles) == 200 and titles["s7"] == "newer" and titles["s8"] == "base 8"
