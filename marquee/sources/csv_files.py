@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from marquee.session import checkpointed
 from marquee.spec import TITLE_CATALOG, CatalogSpec
 
-STREAM_COLUMNS = 512  # a stream fixes its width before it sees a file
 HEADER_ALIASES = {"cast": "cast_list"}
 _BAD = "_record"
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -108,18 +107,20 @@ def bind_by_header(scan: DataFrame, file_col: str, target_columns, max_columns:
                        ((F.col("_n") > F.col("_width")) | too_wide).alias("_overlong"))
 
 
-def widest_record(spark: SparkSession, folder: str) -> int:
-    """The most fields that any record under `folder` has."""
-    scan = spark.read.schema(field_schema(1)).options(**csv_read_options()).csv(folder)
+def widest_record(spark: SparkSession, files: list[str]) -> int:
+    """The most fields that any record of the files or folders has."""
+    scan = spark.read.schema(field_schema(1)).options(**csv_read_options()).csv(files)
     fields = F.greatest(F.when(F.col("_c0").isNotNull(), 1), field_count(F.col(_BAD)))
     return scan.agg(F.max(fields)).first()[0] or 1
 
 
-def read_csv_folder(spark: SparkSession, folder: str, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
-    """Raw text rows of every landed file under `folder` (see `land_files`)."""
-    max_columns = widest_record(spark, folder)
+def read_csv_folder(spark: SparkSession, folder: str, spec: CatalogSpec = TITLE_CATALOG,
+                    files: list[str] | None = None) -> DataFrame:
+    """Raw text rows of every landed file under `folder` (see `land_files`), or of those given."""
+    files = files or [folder]
+    max_columns = widest_record(spark, files)
     scan = (spark.read.schema(field_schema(max_columns, "file_name string"))
-            .options(**csv_read_options()).csv(folder))
+            .options(**csv_read_options(), basePath=folder).csv(files))
     return bind_by_header(scan, "file_name", spec.raw_columns, max_columns)
 
 

@@ -42,6 +42,16 @@ def test_csv_stream_resumes_without_loss_or_repeats(spark):
                     ("s4", "Four", "y", "in/c.csv")]
 
 
+def test_csv_stream_takes_any_number_of_columns(spark):
+    work = new_work_dir(spark, "test-stream-csv")
+    names = [f"extra {k}" for k in range(600)] + ["title", "show_id"]
+    body = ",".join(names) + "\n" + "," * 600 + "Wide,s1\n"
+    land_files_append(spark.createDataFrame([("in/wide [1].csv", body)], "file_name string, body string"), f"{work}/watch")
+    run_until_idle(catalog_files.start(spark, f"{work}/watch", f"{work}/staged", f"{work}/ckpt"))
+    rows = catalog_files.read_staged(spark, f"{work}/staged").select("show_id", "title", "source_file").collect()
+    assert [tuple(r) for r in rows] == [("s1", "Wide", "in/wide [1].csv")]
+
+
 def test_csv_stream_stops_on_overlong_record(spark):
     work = new_work_dir(spark, "test-stream-csv")
     watch, table, ckpt = f"{work}/watch", f"{work}/staged", f"{work}/ckpt"
