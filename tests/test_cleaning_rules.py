@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marquee.functions.collation import accent_fold
 from marquee.functions.dates import parse_mixed_dates
 from marquee.functions.nulls import integral_year
-from marquee.operators.versions import newest_versions, quarantined
+from marquee.operators.versions import newest_versions, quarantined, usable_key
 from marquee.session import new_work_dir
 from marquee.sources.csv_files import CsvShapeError, land_files, read_csv_folder, require_well_formed
 
@@ -33,12 +33,14 @@ def test_only_latin_letters_lose_accents(spark):
     assert applied(spark, ["กี่", "É éx"], accent_fold) == ["กี่", "e ex"]
 
 
-def test_missing_value_markers_are_no_feed_keys(spark):
+def test_missing_value_markers_are_versions_but_name_no_title(spark):
     feed = spark.createDataFrame(
         [(k, "f", i, dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 1)) for i, k in enumerate(["NA", "null", " ", None, "s1", "s1"])],
         "show_id string, feed_file string, feed_line int, exported_at timestamp, received_at timestamp")
     assert quarantined(feed).count() == 4
-    assert [(r.show_id, r.feed_line) for r in newest_versions(feed).collect()] == [("s1", 5)]
+    newest = newest_versions(feed)
+    assert {(r.show_id, r.feed_line) for r in newest.collect()} == {("NA", 0), ("null", 1), ("s1", 5)}
+    assert [(r.show_id, r.feed_line) for r in newest.where(usable_key()).collect()] == [("s1", 5)]
 
 
 @pytest.mark.parametrize("width", [12, 70, 500])
