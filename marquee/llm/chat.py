@@ -5,16 +5,15 @@ assistant and all others as named users. The mask holds the spans that the assis
 speaks: only these are learnt. Roles in `instructions` (system prompts) take no turn as
 assistant and keep their role.
 
-A dialogue is rendered in pages of PAGE_TURNS turn numbers, from 0. A page of more than
-PAGE_ROWS rows (repeated or missing turn numbers) is cut into parts by turn number and
-hash. So a row stays bounded however long the dialogue is; joined in order of page and
-part, the pages are the dialogue.
+Every dialogue is one text per participant, however long it is, since a turn is learnt
+from all that was said before it.
 
 Spans count code points; their end is exclusive. Defined results: a null text is empty;
 a null role is the participant `unknown`; turns are ordered by number, null last, and
-turns of equal number by a hash of role and text; exactly repeated rows count once; a
-null conv_id is a dialogue of its own; markers inside a text are broken up with a space,
-so that no text can forge a turn.
+turns of equal number by a hash of role and text; exactly repeated rows count once if they
+have a number, and each time if not; a row without conv_id is a dialogue of its own;
+markers in texts and roles are broken up with a space and line breaks in roles become
+spaces, so that neither can forge a turn.
 """
 
 from __future__ import annotations
@@ -24,11 +23,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.columns import stored
+from marquee.llm.columns import bind, running
 
-PAGE_TURNS = 64
-PAGE_ROWS = 256
 LAST = (1 << 63) - 1
+CLOSING = "<|end|>\n"
 
 
 def _rendered(turns: Column, speaker: Column, instructions: Sequence[str]) -> Column:
@@ -37,56 +35,40 @@ def _rendered(turns: Column, speaker: Column, instructions: Sequence[str]) -> Co
         return F.when(role == speaker, "assistant").when(role.isin(*instructions), role).otherwise(
             F.concat(F.lit("user name="), role))
 
-    def step(acc: Column, turn: Column) -> Column:
-        opening = F.concat(F.lit("<|start|>"), head(turn["role"]), F.lit("\n"))
-        begin = acc["at"] + F.length(opening)
-        end = begin + F.length(turn["text"])
-        learnt = F.array(F.struct(begin.alias("start"), end.alias("end")))
+    opened = F.transform(turns, lambda t: F.struct(
+        F.concat(F.lit("<|start|>"), head(t["role"]), F.lit("\n")).alias("opening"), t["text"].alias("text"), (t["role"] == speaker).alias("learnt")))
+
+    def view(parts: Column) -> Column:
+        ends = running(F.transform(parts, lambda p: F.length(p["opening"]) + F.length(p["text"]) + len(CLOSING)))
+        spans = bind(ends, lambda at: F.transform(parts, lambda p, i: F.struct(
+            (F.get(at, i) - len(CLOSING) - F.length(p["text"])).alias("start"), (F.get(at, i) - len(CLOSING)).alias("end"), p["learnt"].alias("learnt"))))
         return F.struct(
-            (end + len("<|end|>\n")).alias("at"),
-            F.concat(acc["parts"], F.array(F.concat(opening, turn["text"], F.lit("<|end|>\n")))).alias("parts"),
-            F.when(turn["role"] == speaker, F.concat(acc["mask"], learnt)).otherwise(acc["mask"]).alias("mask"))
+            F.array_join(F.transform(parts, lambda p: F.concat(p["opening"], p["text"], F.lit(CLOSING))), "").alias("text"),
+            F.transform(F.filter(spans, lambda s: s["learnt"]), lambda s: F.struct(s["start"], s["end"])).alias("mask"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"),
-                     F.array().cast("array<struct<start:int,end:int>>").alias("mask"))
-    return F.aggregate(turns, start, step, lambda acc: F.struct(
-        F.array_join(acc["parts"], "").alias("text"), acc["mask"].alias("mask")))
+    return bind(opened, view)
 
 
-def _parts(turns: DataFrame) -> DataFrame:
-    """(dialogue, page, parts): into how many parts each turn number of a page is cut; 0 for none."""
-    rows = turns.groupBy("dialogue", "page").count()
-    return rows.select("dialogue", "page", F.when(F.col("count") > PAGE_ROWS, F.ceil(
-        F.col("count") / PAGE_ROWS)).otherwise(0).cast("int").alias("parts"))
+def _unmarked(text: Column) -> Column:
+    return F.replace(text, F.lit("<|"), F.lit("< |"))
 
 
 def perspectives(turns: DataFrame, instructions: Sequence[str] = ("system",)) -> DataFrame:
-    """(conv_id, speaker, page, part, turns, text, mask) for every participant of every dialogue.
+    """(conv_id, speaker, turns, text, mask) for every participant of every dialogue.
 
     turns: (conv_id, turn, role, text); other columns are ignored.
     """
-    # A struct equals another one also where both hold null, so null ids join like others.
     clean = turns.select(
-        F.struct("conv_id").alias("dialogue"), F.coalesce("turn", F.lit(LAST)).alias("turn"),
-        F.coalesce("role", F.lit("unknown")).alias("role"),
-        F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")).alias("text"),
-    ).withColumn("page", F.floor(F.col("turn") / PAGE_TURNS))
-    pages = stored(_parts(clean), "chat-pages")
-    cut = stored(pages.where("parts > 0"), "chat-cut-pages")
-
+        "conv_id", "turn", _unmarked(F.regexp_replace(F.coalesce("role", F.lit("unknown")), r"\s*[\r\n]+\s*", " ")).alias("role"),
+        _unmarked(F.coalesce("text", F.lit(""))).alias("text"))
     place = F.xxhash64("role", "text")
-    of_turn = F.pmod(F.col("turn"), F.lit(PAGE_TURNS)) * F.col("parts")
-    part = of_turn + F.floor((F.shiftrightunsigned(place, 11) / F.lit(float(1 << 53))) * F.col("parts"))
-    # Only here do texts move: they are dealt by dialogue, page and part, and stay there.
-    said = clean.join(cut, ["dialogue", "page"], "left").groupBy(
-        "dialogue", "page", F.coalesce(part, F.lit(0)).cast("long").alias("part")).agg(
-        F.array_sort(F.collect_set(F.struct("turn", F.shiftrightunsigned(place, 11).alias("place"), "role", "text"))).alias("said"))
-
-    speakers = clean.where(~F.col("role").isin(*instructions)).select(
-        "dialogue", F.col("role").alias("speaker")).distinct()
-    last = F.greatest(F.lit(0), F.col("parts") * PAGE_TURNS - 1)
-    views = pages.withColumn("part", F.explode(F.sequence(F.lit(0), last).cast("array<long>"))).join(speakers, "dialogue").drop("parts")
-    return said.join(views, ["dialogue", "page", "part"]).select(
-        "dialogue.conv_id", "speaker", "page", "part", F.size("said").alias("turns"),
-        _rendered(F.col("said"), F.col("speaker"), instructions).alias("view")).select(
-        "conv_id", "speaker", "page", "part", "turns", "view.*")
+    alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
+    # Rows without a number are told apart by their place in the input; it sorts last, so it decides nothing.
+    copy = F.when(F.col("turn").isNull(), F.monotonically_increasing_id())
+    said = clean.select("conv_id", alone.alias("alone"), F.struct(
+        F.coalesce("turn", F.lit(LAST)).alias("turn"), place.alias("place"), "role", "text", copy.alias("copy")).alias("said"),
+    ).groupBy("conv_id", "alone").agg(F.sort_array(F.collect_set("said")).alias("said"))
+    speakers = F.filter(F.array_distinct(F.col("said.role")), lambda role: ~role.isin(*instructions))
+    return said.select("conv_id", F.explode(speakers).alias("speaker"), "said").select(
+        "conv_id", "speaker", F.size("said").alias("turns"),
+        _rendered(F.col("said"), F.col("speaker"), instructions).alias("view")).select("conv_id", "speaker", "turns", "view.*")

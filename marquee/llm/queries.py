@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import bloom_lm, chat, mixing, neighbours, ngram_join, pieces, quality_model, quality_rules, secret_scan, topk_index, url_rules
-from marquee.llm.columns import stored, text_of
 
 URL_RULES = """
     SELECT * FROM VALUES
@@ -58,11 +57,9 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each text is good, learnt from the labels of two thirds of them."""
-    docs = stored(_table(spark, folder, "documents").select(
-        "doc_id", (_fold(3) == 1).alias("held_out"), quality_model.features(text_of()).alias("features")),
-        "quality-features")
+    docs = _table(spark, folder, "documents").select("doc_id", (_fold(3) == 1).alias("held_out"), "text")
     ranking = quality_model.learnt(docs.where("NOT held_out"), _table(spark, folder, "labels"))
-    return docs.select("doc_id", "held_out", ranking.score(F.col("features")).alias("score")).withColumn(
+    return docs.select("doc_id", "held_out", ranking.score(F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
 
 
