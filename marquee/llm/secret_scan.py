@@ -25,7 +25,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.columns import bind, text_of
+from marquee.llm.columns import bind, running, text_of
 
 # kind, pattern, group whose length counts, least length
 PATTERNS = (
@@ -65,18 +65,9 @@ def _hits(text: Column, pattern: str, group: int, least: int, kind: int) -> Colu
     def placed(found: Column) -> Column:
         # The text between the matches gives their places.
         between = F.transform(F.split(text, pattern, -1), F.length)
-        start = F.struct(F.lit(0).alias("at"), none.alias("out"))
-
-        def step(acc: Column, pair: Column) -> Column:
-            begin = acc["at"] + pair["gap"]
-            end = begin + F.length(pair["found"])
-            span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                            pair["found"].alias("found"))
-            return F.struct(end.alias("at"), F.concat(acc["out"], F.array(span)).alias("out"))
-
-        pairs = bind(between, lambda gaps: F.transform(
-            found, lambda f, i: F.struct(F.get(gaps, i).alias("gap"), f.alias("found"))))
-        return F.aggregate(pairs, start, step, lambda acc: acc["out"])
+        ends = bind(between, lambda gaps: running(F.transform(found, lambda f, i: F.get(gaps, i) + F.length(f))))
+        return bind(ends, lambda at: F.transform(found, lambda f, i: F.struct(
+            (F.get(at, i) - F.length(f)).alias("start"), F.lit(kind).alias("kind"), F.get(at, i).alias("end"), f.alias("found"))))
 
     spans = bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                  lambda found: F.when(F.size(found) == 0, none).otherwise(placed(found)))
@@ -178,9 +169,19 @@ def findings(text: Column, limits: list[int]) -> Column:
                       for k, (_, pattern, group, least) in enumerate(PATTERNS)])
     least = F.array(*[F.lit(x) for x in limits])
     random = F.filter(_judged(text), lambda c: c["level"] >= F.get(least, c["band"]))
-    apart = lambda spans: F.filter(plain(random), lambda r: ~F.exists(
-        spans, lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
-    return bind(base, lambda spans: F.array_sort(F.concat(spans, apart(spans))))
+    return bind(plain(random), lambda found: F.when(F.size(found) == 0, F.array_sort(base)).otherwise(
+        bind(F.array_sort(F.concat(base, found)), _apart)))
+
+
+def _apart(spans: Column) -> Column:
+    """Sorted spans without the random ones that overlap one of another kind."""
+    none = (1 << 31) - 1
+    is_random = lambda s: s["kind"] == len(PATTERNS)
+    ends = running(F.transform(spans, lambda s: F.when(is_random(s), 0).otherwise(s["end"])), F.greatest)
+    starts = F.reverse(running(F.reverse(F.transform(
+        spans, lambda s: F.when(is_random(s), none).otherwise(s["start"]))), F.least, none))
+    return bind(F.struct(ends.alias("ends"), starts.alias("starts")), lambda near: F.filter(spans, lambda s, i: ~is_random(s) | (
+        (F.get(near["ends"], i) <= s["start"]) & (F.get(near["starts"], i) >= s["end"]))))
 
 
 def _joined(spans: Column) -> Column:
