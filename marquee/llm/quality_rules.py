@@ -5,8 +5,11 @@ three-word passages. Texts with under 50 words, or of which repeated passages co
 more than half, fail. For the rest there are no fixed cutoffs: quantile sketches of the
 measures, one per language and source, set the limits. A measure fails if it lies far
 above the upper quartile, by FENCE times the distance between the quartiles. So a
-source of ordinary texts loses none of them, whatever its style. Groups with fewer than
-SMALL_GROUP texts use the merged sketches of their language.
+source of ordinary texts loses none of them, whatever its style.
+
+A sketch counts values in buckets whose bounds grow by a constant factor. Sketches merge
+by adding counts, in any order and with the same result, so reruns agree; a quantile is
+off by at most the share ERROR of its value.
 
 Defined results: a null or empty text has no words and fails; null languages and
 sources are groups of their own; columns named like results are replaced.
@@ -14,14 +17,17 @@ sources are groups of their own; columns named like results are replaced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.columns import SPACE, WORD, bind, stored, text_of, word_count
 
 MIN_WORDS = 50
 FENCE = 6.0
-SMALL_GROUP = 100
+ERROR = 0.01
+ZERO = -(1 << 31)  # the bucket of the value 0
 # Measures that the sketches judge, with the least distance between quartiles assumed.
 RATIOS = {
     "symbol_share": ("n_symbols", "word_chars", 0.01),
@@ -34,26 +40,19 @@ RATIOS = {
 def repeated_words(text: Column) -> Column:
     """Words that lie in a three-word window which occurs at least twice in the text.
 
-    Each window becomes one number: its hash above, its place in the text below. Sorted,
-    equal windows are neighbours.
+    Each window becomes its hash and its place. Sorted, equal windows are neighbours.
     """
 
     def count(words: Column) -> Column:
         n = F.size(words)
-        bits = F.length(F.bin(n))
         window = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-        shifted = lambda value, by: F.call_function("shiftleft", value, by.cast("int"))
-        hash_of = lambda value: F.call_function("shiftright", value, bits.cast("int"))
-        placed = F.array_sort(F.transform(
-            F.sequence(F.lit(0), n - 3), lambda i: shifted(window(i), bits) + i))
+        placed = F.sort_array(F.transform(
+            F.sequence(F.lit(0), n - 3), lambda i: F.struct(window(i).alias("hash"), i.alias("at"))))
         repeats = lambda all_: F.filter(all_, lambda v, i: (
-            (hash_of(v) == hash_of(F.get(all_, i - 1))) | (hash_of(v) == hash_of(F.get(all_, i + 1)))))
-        starts = F.array_sort(F.transform(bind(placed, repeats),
-                                          lambda v: v - shifted(hash_of(v), bits)))
-        covered = lambda at: F.aggregate(at, F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).cast("long").alias("last")),
-                                         lambda acc, s: F.struct(
-                                             (acc["n"] + F.least(F.lit(3).cast("long"), s - acc["last"])).alias("n"),
-                                             s.alias("last")), lambda acc: acc["n"])
+            (v["hash"] == F.get(all_, i - 1)["hash"]) | (v["hash"] == F.get(all_, i + 1)["hash"])))
+        starts = F.sort_array(F.transform(bind(placed, repeats), lambda v: v["at"]))
+        covered = lambda at: F.aggregate(at, F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")), lambda acc, s: F.struct(
+            (acc["n"] + F.least(F.lit(3), s - acc["last"])).alias("n"), s.alias("last")), lambda acc: acc["n"].cast("long"))
         return F.when(n < 4, F.lit(0).cast("long")).otherwise(covered(starts))
 
     return bind(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), count)
@@ -75,23 +74,30 @@ def _ratio(name: str) -> Column:
     return F.when(F.col("n_words") > 0, F.col(part) / F.col(whole))
 
 
-def _limits(measured: DataFrame) -> DataFrame:
-    """(lang, source) and one upper limit per ratio, from mergeable quantile sketches."""
-    groups = stored(measured.groupBy("lang", "source").agg(
-        F.count("*").alias("texts"),
-        *[F.kll_sketch_agg_double(_ratio(r)).alias(r) for r in RATIOS]), "rule-sketches")
-    languages = groups.groupBy(F.col("lang").alias("whole_lang")).agg(
-        *[F.kll_merge_agg_double(r).alias(f"whole_{r}") for r in RATIOS])
+def _quartiles(measured: DataFrame) -> DataFrame:
+    """(lang, source, ratio, lower, upper): the quartiles of every ratio, from one sketch per group."""
+    growth = (1 + ERROR) / (1 - ERROR)
+    values = measured.select("lang", "source", F.explode(F.array(*[
+        F.struct(F.lit(r).alias("ratio"), _ratio(r).alias("value")) for r in RATIOS])).alias("v")).select("lang", "source", "v.*")
+    bucket = F.when(F.col("value") > 0, F.ceil(F.log("value") / math.log(growth)).cast("int")).otherwise(ZERO)
+    sketch = values.where("value IS NOT NULL").groupBy("lang", "source", "ratio", bucket.alias("bucket")).count()
+    group = Window.partitionBy("lang", "source", "ratio")
+    ranked = sketch.withColumn("upto", F.sum("count").over(group.orderBy("bucket"))).withColumn("all", F.sum("count").over(group))
+
+    def quantile(q: float) -> Column:
+        first = F.min(F.when(F.col("upto") >= q * F.col("all"), F.col("bucket")))
+        return F.when(first == ZERO, 0.0).otherwise(2 * F.pow(F.lit(growth), first) / (growth + 1))
 
+    return ranked.groupBy("lang", "source", "ratio").agg(quantile(0.25).alias("lower"), quantile(0.75).alias("upper"))
+
+
+def _limits(measured: DataFrame) -> DataFrame:
+    """(of_lang, of_source) and one upper limit per ratio."""
     def limit(name: str) -> Column:
-        sketch = F.when(F.col("texts") >= SMALL_GROUP, F.col(name)).otherwise(F.col(f"whole_{name}"))
-        quartile = lambda q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
-        spread = F.greatest(quartile(0.75) - quartile(0.25), F.lit(RATIOS[name][2]))
-        usable = F.kll_sketch_get_n_double(sketch) > 0
-        return F.when(usable, quartile(0.75) + FENCE * spread).alias(f"most_{name}")
-
-    return groups.join(languages, F.col("lang").eqNullSafe(F.col("whole_lang"))).select(
-        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *[limit(r) for r in RATIOS])
+        spread = F.greatest(F.col("upper") - F.col("lower"), F.lit(RATIOS[name][2]))
+        return F.max(F.when(F.col("ratio") == name, F.col("upper") + FENCE * spread)).alias(f"most_{name}")
+
+    return _quartiles(measured).groupBy(F.col("lang").alias("of_lang"), F.col("source").alias("of_source")).agg(*[limit(r) for r in RATIOS])
 
 
 def judge(docs: DataFrame) -> DataFrame:
