@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import dates, display, text
-from marquee.operators import (assemble, bridges, checks, members, reports, search, search_hits, split, staging, stats,
-                               versions)
+from marquee.operators import (assemble, bridges, checks, members, misspelt, related, reports, search, search_hits, split,
+                               staging, stats, versions)
 from marquee.plans import publish, refresh
 from marquee.plans.catalog import build_catalog, build_dimension_for, search_export, search_words, searchable_catalog
 from marquee.plans.load import load_export_files
@@ -24,6 +24,7 @@ from marquee.sources.json_lines import read_json_lines, write_json_lines
 from marquee.sources.snapshots import SnapshotStore
 from marquee.sources.tables import append_by_name, create_empty, read_input
 from marquee.spec import TITLE_CATALOG as SPEC
+from marquee.spec import TITLE_CREDITS
 
 KEY = SPEC.key
 DEFAULT_TERM = ""
@@ -358,6 +359,23 @@ def director_actor_pairs(spark, tables_dir):
     return reports.director_actor_pairs(staged(spark, tables_dir), titles(spark, tables_dir))
 
 
+def duplicate_titles(spark, tables_dir):
+    return related.duplicate_titles(catalog(spark, tables_dir))
+
+
+def title_recommendations(spark, tables_dir, k: int = 10):
+    return related.recommendations(searchable_catalog(staged(spark, tables_dir), spec=TITLE_CREDITS), k)
+
+
+def misspelt_members(spark, tables_dir):
+    credits = searchable_catalog(staged(spark, tables_dir), spec=TITLE_CREDITS)
+    return misspelt.misspelt_members(misspelt.member_usage(credits, tuple(lc.dimension for lc in TITLE_CREDITS.lists)))
+
+
+def trending_searches(spark, tables_dir, k: int = 10):
+    return reports.trending_searches(read_input(spark, tables_dir, "search_requests"), k)
+
+
 def search_term_hits(spark, tables_dir):
     """Hits only need the catalogue's titles, so its lists are never built here."""
     requests = read_input(spark, tables_dir, "search_requests")

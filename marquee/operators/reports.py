@@ -1,4 +1,4 @@
-"""Reports on the catalogue and its feed: growth, joint work, changes per batch, history."""
+"""Reports on the catalogue, its feed and its searches: growth, joint work, changes per batch, history, trends."""
 
 from __future__ import annotations
 
@@ -82,3 +82,21 @@ def title_history(titles: DataFrame, feed: DataFrame, spec: CatalogSpec = TITLE_
     first = titles.join(begun, key, "left").select(
         *spec.entity_names, F.lit(None).cast("timestamp").alias("valid_from"), "valid_to")
     return first.unionByName(later)
+
+
+def trending_searches(requests: DataFrame, k: int = 10) -> DataFrame:
+    """(week, rank, term, requests, before): each week's k most frequent terms, and their requests the week before.
+
+    Weeks begin on Monday. Terms equal ignoring case, accents and outer spaces are one,
+    named by its smallest spelling; blank terms do not count.
+    """
+    asked = requests.select(F.trim("term").alias("spelling"), F.to_date(F.date_trunc("week", "requested_at")).alias("week"))
+    asked = asked.where("spelling != ''").groupBy("spelling", "week").agg(F.count("*").alias("requests"))
+    weekly = asked.join(member_of_spelling(asked), "spelling").groupBy(F.col("member").alias("term"), "week").agg(
+        F.sum("requests").alias("requests"))
+    earlier = Window.partitionBy("term").orderBy("week")
+    was_before = F.lag("week").over(earlier) == F.date_sub("week", 7)
+    weekly = weekly.withColumn("before", F.when(was_before, F.lag("requests").over(earlier)).otherwise(0))
+    # Each task keeps its own first k terms of a week before they are shuffled.
+    rank = F.row_number().over(Window.partitionBy("week").orderBy(F.desc("requests"), "term"))
+    return weekly.withColumn("rank", rank).where(F.col("rank") <= k).select("week", "rank", "term", "requests", "before")

@@ -6,7 +6,7 @@ columns should become dimensions and bridges can be described the same way.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -109,3 +109,7 @@ TITLE_CATALOG = CatalogSpec(
     year_column="release_year",
     date_column="date_added",
 )
+
+# The same catalogue with the cast as a fourth list, for jobs that compare titles by people.
+TITLE_CREDITS = replace(TITLE_CATALOG, lists=(
+    *TITLE_CATALOG.lists, ListColumn("cast_list", "actors", "titles_actors", "actor_id", 255, keep_blank=False)))

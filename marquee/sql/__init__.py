@@ -62,5 +62,5 @@ def load(name: str) -> str:
 
 def available() -> list[str]:
     shared = {"cleaned_export", "catalog_tables", "catalog_rows", "catalog_violations",
-              "newest_feed_rows_cleaned", "extended_members"}
+              "newest_feed_rows_cleaned", "extended_members", "catalog_names"}
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in shared)
