@@ -15,7 +15,8 @@ The ids equal those of the SentencePiece library, but for runs of over forty spa
 which may be cut into other pieces of equal rank. Signs that the pieces lack become
 byte pieces. The most frequent units, at most COMMON, are encoded once and broadcast.
 The others occur in few texts: their edges are found and folded in the row of the text
-that holds them, so no text is ever shuffled.
+that holds them, between the ids of the common units. So no text is ever shuffled, and
+each is read twice: to count its units, and to encode it.
 
 Defined results: a null or empty text has no ids; spaces, also repeated and outer ones,
 survive the round trip; `▁` reads as a space. The fold takes time in proportion to the
@@ -37,7 +38,8 @@ from marquee.llm.columns import bind, stored
 from marquee.llm.words import byte_offsets, mixed, run_hashes, slices
 
 SPACE_MARK = "▁"
-COMMON = 250_000  # about 20 bytes each, in every worker
+COMMON = 1_000_000  # about 20 bytes each, in every worker
+OFTEN = 3  # binary logarithm of the uses from which encoding a unit once costs less than in every row
 HELD = 100_000  # different units a task holds before it passes them on
 
 
@@ -92,28 +94,32 @@ def _units(texts: pa.Array, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
 def _different_units(cuts: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}
+        keys, place = np.empty(0, np.uint64), np.empty(0, np.int64)  # sorted hashes, and where their units are held
+        units: list[bytes] = []
+        counts = np.empty(0, np.int64)
 
-        def flushed() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_pydict({
-                "unit": [text.decode() for text, _ in held.values()], "count": [n for _, n in held.values()]})
-            held.clear()
-            return out
+        def held() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(units, pa.binary()).cast(pa.string()), pa.array(counts)], names=["unit", "count"])
 
         for batch in batches:
             for _, texts in slices(batch.column("text")):
                 hashes, starts, _, data = _units(texts, cuts)
                 ends = np.append(starts[1:], len(data))
-                different, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-                for h, a, b, n in zip(different.tolist(), starts[first].tolist(), ends[first].tolist(), counts.tolist()):
-                    if h in held:
-                        held[h][1] += n
-                    else:
-                        held[h] = [data[a:b].tobytes(), n]
-                if len(held) > HELD:
-                    yield flushed()
-        if held:
-            yield flushed()
+                different, first, times = np.unique(hashes, return_index=True, return_counts=True)
+                at, known = _lookup(keys, different)
+                counts[place[at[known]]] += times[known]
+                new = first[~known]
+                place = np.append(place, len(units) + np.arange(len(new)))
+                units += [data[a:b].tobytes() for a, b in zip(starts[new].tolist(), ends[new].tolist())]
+                counts = np.append(counts, times[~known])
+                keys = np.append(keys, different[~known])
+                order = np.argsort(keys, kind="stable")
+                keys, place = keys[order], place[order]
+                if len(units) > HELD:
+                    yield held()
+                    keys, place, units, counts = keys[:0], place[:0], [], counts[:0]
+        if units:
+            yield held()
     return run
 
 
@@ -170,11 +176,11 @@ def _folded(unit: Column, edges: Column, model: PieceModel) -> Column:
         return F.when(F.size(known) > 0, F.transform(known, lambda e: e["id"])).otherwise(as_bytes)
 
     def on_path(c: Column, e: Column) -> Column:
-        at = F.array_position(c, e["start"]).cast("int")
-        return (at > 0) & (F.get(c, at) == e["start"] + e["size"])
+        # No piece ends at 0, the first boundary, which stands for a start that is none.
+        return F.get(c, F.array_position(c, e["start"]).cast("int")) == e["start"] + e["size"]
 
     def ids(c: Column) -> Column:
-        taken = F.array_sort(F.transform(F.filter(edges, lambda e: on_path(c, e)), lambda e: F.struct(
+        taken = F.sort_array(F.transform(F.filter(edges, lambda e: on_path(c, e)), lambda e: F.struct(
             e["start"].alias("start"), e["id"].alias("id"))))
         # Only a path with signs that the pieces lack is spelt out span by span.
         return bind(taken, lambda t: F.when(F.size(t) == F.size(c) - 1, F.transform(t, lambda e: e["id"])).otherwise(
@@ -201,7 +207,7 @@ def encode_units(units: DataFrame, model: PieceModel) -> DataFrame:
         lambda n: substring(i, n))))
     edge = F.struct((-F.col("score")).alias("rank"), "span.size", "span.start", "id")
     lattice = (units.withColumn("span", F.explode(spans)).join(F.broadcast(table), F.col("span.piece") == F.col("piece"))
-               .groupBy("unit").agg(F.array_sort(F.collect_list(edge)).alias("edges"),
+               .groupBy("unit").agg(F.sort_array(F.collect_list(edge)).alias("edges"),
                                     *[F.first(c).alias(c) for c in units.columns if c != "unit"]))
     edges = F.filter("edges", lambda e: e["size"] > 0)
     return lattice.withColumn("ids", _folded(F.col("unit"), edges, model)).drop("edges", "length")
@@ -215,8 +221,12 @@ def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, keys[at] == wanted
 
 
-def _rare_lattices(shared, model: PieceModel):
-    """Adds to every text its units that are not common, each once, with their edges."""
+def _lattices(shared, model: PieceModel):
+    """Per text: the ids of its common units, and the others with their edges.
+
+    `common` has the ids before, between and after the other units; `order` says which of
+    `rare` stands in each gap. A text holds each of its rare units once.
+    """
     cuts = model.cuts()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,11 +234,13 @@ def _rare_lattices(shared, model: PieceModel):
         table = {piece[:n]: -1 for piece, _, _ in model.pieces for n in range(1, len(piece))}
         table.update((piece, k) for k, (piece, _, _) in enumerate(model.pieces))
         sizes = np.array([len(piece) for piece, _, _ in model.pieces], np.int32)
-        ids = np.array([i for _, i, _ in model.pieces], np.int32)
+        piece_ids = np.array([i for _, i, _ in model.pieces], np.int32)
         ranks = -np.array([score for _, _, score in model.pieces], float)
+        turns = np.unique(np.stack([ranks, sizes]), axis=1, return_inverse=True)[1].ravel()
+        keys, offsets, ids = shared.value
 
-        def edges(units: list[str]) -> tuple[np.ndarray, pa.Array]:
-            """Where each unit's edges begin, and all edges, sorted within their unit."""
+        def edges(units: list[str]) -> pa.Array:
+            """Each unit's edges, sorted."""
             found, at, ends = [], [], [0]
             for unit in units:
                 for i in range(len(unit)):
@@ -241,59 +253,45 @@ def _rare_lattices(shared, model: PieceModel):
                             at.append(i)
                 ends.append(len(found))
             found, at = np.array(found, np.int64), np.array(at, np.int32)
-            order = np.lexsort((at, sizes[found], ranks[found], np.repeat(np.arange(len(units)), np.diff(ends))))
+            # Edges of one turn stay in order of their start.
+            order = np.argsort(np.repeat(np.arange(len(units)), np.diff(ends)) * len(turns) + turns[found], kind="stable")
             found, at = found[order], at[order]
-            return np.array(ends), pa.StructArray.from_arrays(
-                [pa.array(ranks[found]), pa.array(sizes[found]), pa.array(at), pa.array(ids[found])],
-                names=["rank", "size", "start", "id"])
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+                [pa.array(ranks[found]), pa.array(sizes[found]), pa.array(at), pa.array(piece_ids[found])],
+                names=["rank", "size", "start", "id"]))
 
         for batch in batches:
             for first, texts in slices(batch.column("text")):
                 hashes, starts, bounds, data = _units(texts, cuts)
                 ends = np.append(starts[1:], len(data))
-                missing = np.flatnonzero(~_lookup(shared.value[0], hashes)[1])
-                rows = np.searchsorted(bounds, missing, side="right") - 1
-                once = np.sort(np.unique(mixed(hashes[missing] + rows.astype(np.uint64)), return_index=True)[1])
-                missing, rows = missing[once], rows[once]
-                units = [data[a:b].tobytes().decode() for a, b in zip(starts[missing].tolist(), ends[missing].tolist())]
-                offsets, edge = edges(units)
-                rare = pa.StructArray.from_arrays(
-                    [pa.array(hashes[missing].view(np.int64)), pa.array(units, pa.string()),
-                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), edge)], names=["hash", "unit", "edges"])
-                of_row = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(c).slice(first, len(texts)) for c in ("doc_id", "text")]
-                    + [pa.ListArray.from_arrays(of_row, rare)], names=["doc_id", "text", "rare"])
-    return run
-
-
-def _assembled(shared, cuts: np.ndarray):
-    """Every text's ids, from the common units and the rare ones that its row brings."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, offsets, ids = shared.value
-        for batch in batches:
-            for first, texts in slices(batch.column("text")):
-                hashes, _, bounds, _ = _units(texts, cuts)
-                rare = batch.column("rare").slice(first, len(texts)).flatten()
-                rare_keys = rare.field("hash").to_numpy(zero_copy_only=False).view(np.uint64)
-                rare_ids = rare.field("ids")
-                order = np.argsort(rare_keys)
-                rare_bounds = np.append(0, np.cumsum(pc.list_value_length(rare_ids).to_numpy(zero_copy_only=False)))
-                rare_flat = rare_ids.flatten().to_numpy()
-                at, common = _lookup(keys, hashes)
-                other = order[_lookup(rare_keys[order], hashes[~common])[0]] if len(order) else np.empty(0, np.int64)
-                start, length = np.empty(len(hashes), np.int64), np.empty(len(hashes), np.int64)
-                start[common], length[common] = offsets[at[common]], np.diff(offsets)[at[common]]
-                start[~common], length[~common] = rare_bounds[other], np.diff(rare_bounds)[other]
-                ends = np.cumsum(length)
-                place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + length, length)
-                from_common = np.repeat(common, length)
-                out = np.empty(len(place), np.int32)
-                out[from_common], out[~from_common] = ids[place[from_common]], rare_flat[place[~from_common]]
+                at, known = _lookup(keys, hashes)
+                at = at[known]
+                length = np.zeros(len(hashes), np.int64)
+                length[known] = offsets[at + 1] - offsets[at]
+                before = np.append(0, np.cumsum(length))  # ids of common units before each unit
+                place = np.arange(before[-1]) + np.repeat(offsets[at] - before[:-1][known], length[known])
+
+                missing = np.flatnonzero(~known)
+                gaps = np.searchsorted(missing, bounds)  # where each text's rare units begin and end
+                rows = np.repeat(np.arange(len(texts)), np.diff(gaps))
+                _, once, which = np.unique(mixed(hashes[missing] + rows.astype(np.uint64)), return_index=True, return_inverse=True)
+                by_place = np.argsort(once)
+                number = np.empty(len(once), np.int64)
+                number[by_place] = np.arange(len(once))
+                once = once[by_place]
+                of_row = np.searchsorted(once, gaps)
+                rare = missing[once]
+                units = [data[a:b].tobytes().decode() for a, b in zip(starts[rare].tolist(), ends[rare].tolist())]
+
+                runs = np.append(np.insert(before[missing], gaps[:-1], before[bounds[:-1]]), before[-1])
+                common = pa.ListArray.from_arrays(pa.array(runs, pa.int32()), pa.array(ids[place].astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(first, len(texts)),
-                    pa.ListArray.from_arrays(pa.array(np.append(0, ends)[bounds], pa.int32()), pa.array(out))],
-                    names=["doc_id", "ids"])
+                    pa.ListArray.from_arrays(pa.array(gaps + np.arange(len(gaps)), pa.int32()), common),
+                    pa.ListArray.from_arrays(pa.array(of_row, pa.int32()), pa.StructArray.from_arrays(
+                        [pa.array(units, pa.string()), edges(units)], names=["unit", "edges"])),
+                    pa.ListArray.from_arrays(pa.array(gaps, pa.int32()), pa.array((number[which] - of_row[rows]).astype(np.int32)))],
+                    names=["doc_id", "common", "rare", "order"])
     return run
 
 
@@ -306,7 +304,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     units = stored(found.repartition(parts, "unit").groupBy("unit").agg(F.sum("count").alias("count")), "units")
     level = F.floor(F.log2("count") + 1e-9).cast("int")
     sizes = units.groupBy(level.alias("level")).count().collect()
-    least = next(x for x in range(64) if sum(r["count"] for r in sizes if r.level >= x) <= COMMON)
+    least = next(x for x in range(64) if sum(r["count"] for r in sizes if r.level >= x) <= (COMMON if x >= OFTEN else COMMON // 4))
     common = encode_units(units.where(level >= least).select("unit"), model).select("unit", "ids").mapInArrow(
         _hashed, "hash long, ids array<int>").toArrow().combine_chunks()
     keys = common["hash"].to_numpy().view(np.uint64)
@@ -314,16 +312,18 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     lists = common["ids"].combine_chunks().take(pa.array(order))
     lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
     small = np.uint16 if len(model.texts) <= 1 << 16 else np.int32
-    shared = spark.sparkContext.broadcast((keys[order], np.append(0, np.cumsum(lengths)).astype(np.uint32),
+    shared = spark.sparkContext.broadcast((keys[order], np.append(0, np.cumsum(lengths)),
                                            lists.flatten().to_numpy().astype(small)))
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    lattices = docs.select("doc_id", "text").mapInArrow(
-        _rare_lattices(shared, model), f"doc_id {doc_type}, text string, rare array<struct<hash:long,unit:string,"
-        "edges:array<struct<rank:double,size:int,start:int,id:int>>>>")
-    rare = F.transform("rare", lambda r: F.struct(r["hash"].alias("hash"), _folded(r["unit"], r["edges"], model).alias("ids")))
-    return lattices.select("doc_id", "text", rare.alias("rare")).mapInArrow(
-        _assembled(shared, model.cuts()), f"doc_id {doc_type}, ids array<int>")
+    found = docs.select("doc_id", "text").mapInArrow(
+        _lattices(shared, model), f"doc_id {doc_type}, common array<array<int>>, rare array<struct<unit:string,"
+        "edges:array<struct<rank:double,size:int,start:int,id:int>>>>, order array<int>")
+    folded = F.transform("rare", lambda r: _folded(r["unit"], r["edges"], model))
+    common = F.col("common")
+    filled = bind(folded, lambda ids: F.flatten(F.concat(F.slice(common, 1, 1), F.flatten(F.transform(
+        "order", lambda k, i: F.array(F.get(ids, k), F.get(common, i + 1)))))))
+    return found.select("doc_id", F.when(F.size("order") == 0, F.get(common, F.lit(0))).otherwise(filled).alias("ids"))
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:

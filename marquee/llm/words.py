@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 _RANDOM = np.random.RandomState(20240501)
@@ -27,16 +28,19 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """(first row, texts) slices of about SLICE_BYTES each, nulls read as empty."""
+    """(first row, texts) slices of about SLICE_BYTES each, nulls read as empty.
+
+    Only the slice at hand is copied, not the whole batch.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = texts.fill_null("").cast(pa.large_string())
-    ends = byte_offsets(texts)
+    ends = np.append(0, np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64))
     start = 0
     while start < len(texts):
         stop = int(np.searchsorted(ends, ends[start] + SLICE_BYTES, side="right")) - 1
         stop = min(max(stop, start + 1), len(texts))
-        yield start, texts.slice(start, stop - start)
+        part = texts.slice(start, stop - start)
+        yield start, part.fill_null("").cast(pa.large_string())
         start = stop
 
 

@@ -270,6 +270,12 @@ def test_pieces_match_the_library_and_round_trip(spark, texts, monkeypatch, comm
     assert {r.doc_id: r.text for r in pieces.decode(encoded, model).collect()} == {i: t or "" for i, t in every.items()}
 
 
+def test_texts_go_through_python_once_to_be_encoded(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    plan = pieces.encode(docs, pieces.load_model(os.environ["TOKENIZER_DIR"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_likeliest_pieces_match_brute_force(spark):
     table = {"a": -2.0, "b": -2.5, "ab": -3.0, "ba": -1.0, "aba": -4.9, "bb": -6.0}
     model = pieces.PieceModel([(p, i, s) for i, (p, s) in enumerate(table.items())], 100, [p.encode() for p in table], False)
