@@ -76,6 +76,17 @@ def _length_histogram(folded: DataFrame) -> DataFrame:
     return filled.select("u", F.coalesce("ge", F.lit(0)).alias("titles_at_least"))
 
 
+def _holding(wanted: DataFrame, postings: DataFrame, key: str) -> DataFrame:
+    """(term, key): the titles that hold each term's gram. wanted: (term, gram).
+
+    Only the different grams asked for are broadcast, of which the signs in use allow few.
+    Postings are many times larger than the titles they come from, which the planner can't
+    know; so they must be shuffled, but only those of these grams.
+    """
+    asked = postings.join(F.broadcast(wanted.select("gram").distinct()), "gram", "left_semi")
+    return wanted.select("term", "gram").join(asked.select("gram", key).hint("merge"), "gram").select("term", key)
+
+
 def _spread(pairs: DataFrame, key: str) -> DataFrame:
     """Candidate pairs hash-partitioned by title key with a fixed partition count, so
     confirming them (collation or pattern matching, CPU-heavy) uses every core even
@@ -99,6 +110,7 @@ def term_hits(requests: DataFrame, catalog: DataFrame, key: str = "show_id") ->
     total = everyone.count()
     # A null title never matches a non-empty term.
     folded = everyone.where(F.col("title").isNotNull())
+    texts = folded.select(key, "title").hint("merge")  # meets candidates where these are
     postings, freq = _gram_index(folded, key)
 
     runs = F.regexp_extract_all(F.col("_p"), F.lit(_LITERAL_RUN), 0)
@@ -117,8 +129,8 @@ def term_hits(requests: DataFrame, catalog: DataFrame, key: str = "show_id") ->
 
     # Plain terms folding to 3+ characters: rarest trigram, then collated confirmation.
     chosen = _rarest_gram(plain.where(F.length("_f") >= GRAM), "_f", freq)
-    cand = _spread(chosen.join(postings.select("gram", key), "gram").select("term", key), key)
-    confirmed = (cand.join(folded.select(key, "title"), key)
+    cand = _spread(_holding(chosen, postings, key), key)
+    confirmed = (cand.join(texts, key)
                  .where(F.contains(collated(F.col("title")), F.col("term"))))
     long_hits = confirmed.groupBy("term").agg(F.count(F.lit(1)).alias("hits"))
 
@@ -127,9 +139,9 @@ def term_hits(requests: DataFrame, catalog: DataFrame, key: str = "show_id") ->
     short = plain.where((F.length("_f") > 0) & (F.length("_f") < GRAM)).select("term", F.col("_f").alias("gram"), "_loose")
     short_plain = short.where("NOT _loose").join(freq.select("gram", "df_plain"), "gram", "left").select(
         "term", F.coalesce("df_plain", F.lit(0)).alias("hits"))
-    short_cand = _spread(short.join(postings.select("gram", key, "expanding"), "gram").where("expanding OR _loose")
-                         .select("term", key), key)
-    short_confirmed = (short_cand.join(folded.select(key, "title"), key)
+    short_cand = _spread(_holding(short.where("_loose"), postings, key).unionByName(
+        _holding(short.where("NOT _loose"), postings.where("expanding"), key)), key)
+    short_confirmed = (short_cand.join(texts, key)
                        .where(F.contains(collated(F.col("title")), F.col("term")))
                        .groupBy("term").agg(F.count(F.lit(1)).alias("hits")))
     short_hits = short_plain.unionByName(short_confirmed).groupBy("term").agg(F.sum("hits").alias("hits"))
@@ -140,9 +152,8 @@ def term_hits(requests: DataFrame, catalog: DataFrame, key: str = "show_id") ->
     chosen_p = _rarest_gram(pats.where(F.length("_run") >= GRAM), "_run", freq)
     short_runs = pats.where((F.length("_run") > 0) & (F.length("_run") < GRAM)).select(
         "term", F.col("_run").alias("gram"))
-    cand_p = _spread(chosen_p.unionByName(short_runs).join(postings.select("gram", key), "gram")
-                     .select("term", key), key)
-    with_p = cand_p.join(pats.select("term", "_p"), "term").join(folded.select(key, "title"), key)
+    cand_p = _holding(chosen_p.unionByName(short_runs), postings, key)
+    with_p = _spread(cand_p.join(pats.select("term", "_p"), "term"), key).join(texts, key)
     confirmed_p = with_p.where(F.like(accent_fold(F.col("title")), F.col("_p"), F.lit("\\")))
     pattern_hits = confirmed_p.groupBy("term").agg(F.count(F.lit(1)).alias("hits"))
     # Only wildcards: count titles at least as long as the number of '_'.

@@ -7,7 +7,7 @@ letters the collation equates with letter pairs, combining accents, emoji, space
 import pytest
 
 from marquee.operators.search import filter_titles
-from marquee.operators.search_hits import term_hits
+from marquee.operators.search_hits import _holding, term_hits
 
 TITLES = ["Night Train", "Amélie Returns", "apple Days", "100% Wolf", "Zulu_Dawn", "Straße Blue",
           "Fjørd Market", "Amélie Again", "Big 🎬 Night", "  Leading", "A", None, "ab", "Œuvre",
@@ -40,3 +40,11 @@ def test_empty_and_null_terms_hit_every_title(spark, catalog):
     requests = spark.createDataFrame([(1, ""), (2, None)], "request_id bigint, term string")
     hits = {r.term: r.hits for r in term_hits(requests, catalog).collect()}
     assert hits == {"": len(TITLES), None: len(TITLES)}
+
+
+def test_postings_are_not_sent_to_every_task(spark):
+    wanted = spark.createDataFrame([("night", "nig"), ("nigh", "nig"), ("zoo", "zoo")], "term string, gram string")
+    postings = spark.createDataFrame([("s1", "nig"), ("s2", "nig"), ("s2", "igh")], "show_id string, gram string")
+    found = _holding(wanted, postings, "show_id")
+    assert "SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [("nigh", "s1"), ("nigh", "s2"), ("night", "s1"), ("night", "s2")]
