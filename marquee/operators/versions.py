@@ -77,19 +77,29 @@ def feed_entities(latest: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataF
                     F.col("feed_line").alias("_feed_line"))
 
 
-def merge_versions(current: DataFrame, incoming: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
+def newest_entities(feed: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
+    """feed_entities of each title's newest version; the feed's other columns are left behind before the shuffle."""
+    return feed_entities(newest_versions(feed.select(*spec.entity_names, *VERSION_ORDER), spec.key), spec)
+
+
+def merge_versions(current: DataFrame, incoming: DataFrame, spec: CatalogSpec = TITLE_CATALOG,
+                   together: tuple[str, ...] = ()) -> DataFrame:
     """Upsert by key: per key the row with the newest version wins.
 
     Both sides carry entity columns, version_at and the hidden tie-break columns; a
     base row without a version (version_at null) loses to any feed version. Merging
     the same rows again changes nothing, and the order of merges does not matter.
+    `together` names columns that follow from the key: rows equal in them come in one
+    partition, and the result keeps them.
     """
     cols = spec.entity_names + ["version_at", "_received_at", "_feed_file", "_feed_line"]
-    both = current.select(*cols).unionByName(incoming.select(*cols))
+    both = current.select(*together, *cols).unionByName(incoming.select(*together, *cols))
+    if together:
+        both = both.repartition(*together)
     order = F.struct(F.col("version_at"), F.col("_received_at"), F.col("_feed_file"), F.col("_feed_line"))
     row = F.struct(*[F.col(c) for c in cols])
-    best = both.groupBy(spec.key).agg(F.max_by(row, order).alias("_r"))
-    return best.select(*[F.col("_r")[c].alias(c) for c in cols])
+    best = both.groupBy(*together, spec.key).agg(F.max_by(row, order).alias("_r"))
+    return best.select(*together, *[F.col("_r")[c].alias(c) for c in cols])
 
 
 def with_version_columns(titles: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
@@ -105,7 +115,7 @@ def incremental_update(base_titles: DataFrame, feed: DataFrame,
                        spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
     """Titles after merging a feed: entity columns and version_at."""
     merged = merge_versions(with_version_columns(base_titles, spec),
-                            feed_entities(newest_versions(feed, spec.key), spec), spec)
+                            newest_entities(feed, spec), spec)
     return merged.select(*spec.entity_names, "version_at")
 
 

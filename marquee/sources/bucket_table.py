@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 BUCKET = "_bucket"
 
@@ -50,21 +50,33 @@ class BucketTable:
         """All rows of the newest version."""
         return self._read(self._newest()[1])
 
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        return sorted(r[BUCKET] for r in rows.select(BUCKET).distinct().collect())
+
     def merge(self, incoming: DataFrame, version: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
         """Commit `version`: the buckets of incoming's keys become combine(their rows, incoming).
 
         A version that is not newer than the table's was merged before and changes nothing.
+        Both frames have their rows' bucket in the column BUCKET. If combine keeps it, its
+        rows must already lie together by bucket; else they are shuffled here.
         Returns the buckets rewritten.
         """
         newest, folders = self._newest()
         if version <= newest:
             return []
-        touched = sorted(r.bucket for r in incoming.select(self._bucket().alias("bucket")).distinct().collect())
+        incoming = incoming.withColumn(BUCKET, self._bucket())
+        # The first rows are not read twice: their buckets are known once they are written.
+        touched = self._buckets_of(incoming) if folders else list(range(self.buckets))
         if touched:
-            current = self._read({b: folders[b] for b in touched if b in folders})
+            current = self._read({b: folders[b] for b in touched if b in folders}).withColumn(BUCKET, self._bucket())
             folder = f"data/{version:012d}-{uuid.uuid4().hex[:8]}"
-            merged = combine(current, incoming).select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket())
-            merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{self.root}/{folder}")
+            merged = combine(current, incoming)
+            if BUCKET not in merged.columns or not folders:
+                merged = merged.withColumn(BUCKET, self._bucket()).repartition(BUCKET)
+            merged.select(*self.schema.fieldNames(), BUCKET).write.partitionBy(BUCKET).parquet(f"{self.root}/{folder}")
+            if not folders:
+                kept = self.spark.read.schema(StructType([*self.schema.fields]).add(BUCKET, IntegerType())).parquet(f"{self.root}/{folder}")
+                touched = self._buckets_of(kept)
             folders |= dict.fromkeys(touched, folder)
         self.spark.createDataFrame([(version, folders)], "version long, folders map<int,string>").coalesce(1).write.mode(
             "append").parquet(f"{self.root}/_manifest")

@@ -16,10 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.operators.versions import (feed_entities, newest_versions, merge_versions, quarantined,
-                                        with_version_columns)
+from marquee.operators.versions import merge_versions, newest_entities, quarantined, with_version_columns
 from marquee.session import checkpointed
-from marquee.sources.bucket_table import BucketTable
+from marquee.sources.bucket_table import BUCKET, BucketTable
 from marquee.spec import TITLE_CATALOG, CatalogSpec
 
 
@@ -38,8 +37,8 @@ def initialize(table: BucketTable, base_titles: DataFrame, spec: CatalogSpec = T
 def merge_batch(batch: DataFrame, batch_id: int, table: BucketTable, quarantine_path: str,
                 spec: CatalogSpec = TITLE_CATALOG) -> None:
     quarantined(batch, spec.key).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-    fresh = checkpointed(feed_entities(newest_versions(batch, spec.key), spec))
-    table.merge(fresh, batch_id + 1, lambda current, incoming: merge_versions(current, incoming, spec))
+    fresh = checkpointed(newest_entities(batch, spec))
+    table.merge(fresh, batch_id + 1, lambda current, incoming: merge_versions(current, incoming, spec, (BUCKET,)))
 
 
 def start(spark: SparkSession, feed_folder: str, feed_schema, table: BucketTable, quarantine_path: str,

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from marquee.operators.versions import feed_entities, incremental_update, merge_versions, newest_versions
+from marquee.operators.versions import feed_entities, incremental_update, merge_versions, newest_entities, newest_versions
 from marquee.session import new_work_dir
 from marquee.spec import TITLE_CATALOG
 from marquee.streaming import catalog_files, title_updates
@@ -120,3 +120,9 @@ def test_a_batch_rewrites_only_its_buckets_and_a_stop_changes_nothing(spark):
     assert len(before) == len(after) == 8 and len(before & after) == 7
     titles = {r.show_id: r.title for r in table.read().collect()}
     assert len(titles) == 200 and titles["s7"] == "newer" and titles["s8"] == "base 8"
+
+
+def test_lists_of_the_feed_are_not_shuffled_for_titles(spark):
+    batch = feed_rows(spark, [("f1", 1, dt.datetime(2026, 1, 5), dt.datetime(2026, 1, 5), "s7", "newer")]).withColumn("cast_list", F.lit("A, B"))
+    plan = newest_entities(batch)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan and "A, B" not in plan and "cast_list" not in plan.split("Aggregate")[1].split("\n")[0]
