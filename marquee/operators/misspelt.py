@@ -9,10 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Two code points that no text holds: they mark the place of one letter, or of two.
-ONE, TWO = chr(0xFFFE), chr(0xFFFF)
-
-
 @F.pandas_udf(StringType())
 def _decomposed(texts: pd.Series) -> pd.Series:
     """Canonical decomposition, for which Spark has no function."""
@@ -25,22 +21,23 @@ def bare_form(name: Column) -> Column:
 
 
 def typing_patterns(text: Column) -> Column:
-    """Patterns of which two texts have one in common exactly if one typing error, or none, lies between them.
+    """Hashes of the text, and of the text without each of its letters in turn.
 
-    A mark takes the place of each letter in turn, or stands between two letters: this covers
-    a letter replaced, added or removed. Two neighbouring letters are put in order: this
-    covers their exchange.
+    Two texts have one in common if one typing error, or none, lies between them. Few others
+    do, mostly those with a letter moved further (see `one_error_apart`).
     """
-    def part(first: Column | int, size: Column | int) -> Column:
-        return F.substr(text, F.lit(first), F.lit(size))
-
     size = F.length(text)
-    places = F.sequence(F.lit(1), size + 1)
-    between = F.transform(places, lambda i: F.concat(part(1, i - 1), F.lit(ONE), part(i, size)))
-    replaced = F.transform(F.slice(places, 1, size), lambda i: F.concat(part(1, i - 1), F.lit(ONE), part(i + 1, size)))
-    ordered = F.transform(F.slice(places, 1, F.greatest(size - 1, F.lit(0))), lambda i: F.concat(
-        part(1, i - 1), F.lit(TWO), F.least(part(i, 1), part(i + 1, 1)), F.greatest(part(i, 1), part(i + 1, 1)), part(i + 2, size)))
-    return F.array_distinct(F.concat(between, replaced, ordered))
+    shorter = F.transform(F.slice(F.sequence(F.lit(1), size + 1), 1, size), lambda i: F.xxhash64(
+        F.concat(F.substr(text, F.lit(1), i - 1), F.substr(text, i + 1, size))))
+    return F.array_distinct(F.concat(F.array(F.xxhash64(text)), shorter))
+
+
+def one_error_apart(a: Column, b: Column) -> Column:
+    """Whether the texts are equal, or become so by one letter added, removed or replaced, or two neighbours exchanged."""
+    size = F.length(a)
+    exchanged = F.exists(F.sequence(F.lit(1), size), lambda i: F.concat(
+        F.substr(a, F.lit(1), i - 1), F.substr(a, i + 1, F.lit(1)), F.substr(a, i, F.lit(1)), F.substr(a, i + 2, size)) == b)
+    return (F.levenshtein(a, b, 1) >= 0) | ((size > 1) & (size == F.length(b)) & exchanged)
 
 
 def member_usage(catalog: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
@@ -54,12 +51,15 @@ def misspelt_members(members: DataFrame) -> DataFrame:
     """(dimension, name, titles, similar_name, similar_titles) for members one typing error apart.
 
     members: (dimension, name, titles). Case and accents do not count. The member with more
-    titles comes first, ties by name. Names meet on their patterns, so only pairs that
-    belong in the result are ever formed.
+    titles comes first, ties by name. Names meet on their patterns, of which each has one more
+    than letters, and the few pairs that meet are confirmed.
     """
     forms = members.withColumn("form", bare_form(F.col("name")))
     patterns = forms.withColumn("pattern", F.explode(typing_patterns(F.col("form"))))
-    similar = patterns.select("dimension", "pattern", F.col("name").alias("similar_name"), F.col("titles").alias("similar_titles"))
-    return patterns.join(similar, ["dimension", "pattern"]).where(
-        "titles > similar_titles OR titles = similar_titles AND name < similar_name").select(
+    similar = patterns.select("dimension", "pattern", F.col("name").alias("similar_name"),
+                              F.col("titles").alias("similar_titles"), F.col("form").alias("similar_form"))
+    # The patterns are many times larger than the planner takes them for, so they are never broadcast.
+    return patterns.join(similar.hint("merge"), ["dimension", "pattern"]).where(
+        "titles > similar_titles OR titles = similar_titles AND name < similar_name").where(
+        one_error_apart(F.col("form"), F.col("similar_form"))).select(
         "dimension", "name", "titles", "similar_name", "similar_titles").distinct()

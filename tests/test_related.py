@@ -4,8 +4,9 @@ from datetime import date, datetime
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from marquee.operators.misspelt import misspelt_members
+from marquee.operators.misspelt import misspelt_members, typing_patterns
 from marquee.operators.related import connected, duplicate_titles, recommendations
 from marquee.operators.reports import trending_searches
 
@@ -71,3 +72,7 @@ def test_trending_searches(spark):
     requests = spark.createDataFrame(asked, "term string, requested_at timestamp")
     assert {tuple(r) for r in trending_searches(requests, 1).collect()} == {
         (date(2026, 1, 5), 1, "E", 2, 0), (date(2026, 1, 12), 1, "E", 2, 2), (date(2026, 1, 26), 1, "%", 1, 0)}
+
+
+def test_a_name_has_one_more_pattern_than_letters(spark):
+    assert spark.sql("SELECT 'Bo Chens' name").select(F.size(typing_patterns(F.col("name")))).first()[0] == 9
