@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+
 @F.pandas_udf(StringType())
 def _decomposed(texts: pd.Series) -> pd.Series:
     """Canonical decomposition, for which Spark has no function."""
