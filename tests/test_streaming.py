@@ -52,6 +52,18 @@ def test_csv_stream_takes_any_number_of_columns(spark):
     assert [tuple(r) for r in rows] == [("s1", "Wide", "in/wide [1].csv")]
 
 
+def test_csv_stream_lists_many_folders_with_few_tasks(spark):
+    work = new_work_dir(spark, "test-stream-csv")
+    files = spark.range(40).selectExpr("concat('f', id, '.csv') file_name", f"concat('{HEADER.strip()}\n', 's', id, ',One,\n') body")
+    land_files_append(files, f"{work}/watch")
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup())
+    run_until_idle(catalog_files.start(spark, f"{work}/watch", f"{work}/staged", f"{work}/ckpt"))
+    assert catalog_files.read_staged(spark, f"{work}/staged").count() == 40
+    stages = [tracker.getStageInfo(i) for job in set(tracker.getJobIdsForGroup()) - before for i in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) < 40
+
+
 def test_csv_stream_stops_on_overlong_record(spark):
     work = new_work_dir(spark, "test-stream-csv")
     watch, table, ckpt = f"{work}/watch", f"{work}/staged", f"{work}/ckpt"
