@@ -128,6 +128,23 @@ def _picked(labels: DataFrame) -> DataFrame:
     return means.select("doc_id", F.round("mean").cast("int").alias("quality"))
 
 
+def _placed(parts: list[pa.Array], order: np.ndarray) -> np.ndarray:
+    """The matrix whose row i is row order[i] of the parts.
+
+    Parts are given up once copied, so the driver never holds the features twice.
+    """
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    x = np.empty((len(order), FEATURES), np.float32)
+    done = 0
+    parts.reverse()
+    while parts:
+        part = parts.pop().flatten().to_numpy().reshape(-1, FEATURES)
+        x[place[done:done + len(part)]] = part
+        done += len(part)
+    return x
+
+
 def learnt(docs: DataFrame, labels: DataFrame) -> Ranking:
     """The ranking learnt from docs (doc_id, text) with labels (doc_id, quality).
 
@@ -136,8 +153,9 @@ def learnt(docs: DataFrame, labels: DataFrame) -> Ranking:
     examples = docs.select("doc_id", "text").join(F.broadcast(_picked(labels)), "doc_id")
     rows = examples.select("doc_id", "quality", features("text").alias("features")).toArrow()
     order = pc.sort_indices(rows["doc_id"]).to_numpy()
-    x = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
-    return fit(x[order], rows["quality"].to_numpy()[order])
+    y, parts = rows["quality"].to_numpy()[order], rows["features"].chunks
+    del rows
+    return fit(_placed(parts, order), y)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:

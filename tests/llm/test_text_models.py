@@ -293,3 +293,16 @@ def test_likeliest_pieces_match_brute_force(spark):
     for r in got:
         assert "".join(names[i] if i < 100 else chr(i - 100) for i in r.ids) == r.unit
         assert score(r.ids) == pytest.approx(best(r.unit)[0])
+
+
+def test_features_are_held_once_while_weights_are_fitted(spark, monkeypatch):
+    docs = spark.range(0, 400, 1, 8).selectExpr("id doc_id", "concat('made up text ', id) text")
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) quality")
+    seen = []
+    monkeypatch.setattr(quality_model, "fit", lambda x, y: seen.append((x, y, pa.total_allocated_bytes())))
+    before = pa.total_allocated_bytes()
+    quality_model.learnt(docs, labels)
+    x, y, during = seen[0]
+    assert during - before < x.nbytes / 10
+    assert (y == np.arange(400) % 2).all()
+    assert (x == np.concatenate(list(quality_model.vectors(pa.array([f"made up text {i}" for i in range(400)]))))).all()
