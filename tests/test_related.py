@@ -2,11 +2,14 @@
 
 from datetime import date, datetime
 from itertools import product
+from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.misspelt import misspelt_members, typing_patterns
+from marquee.operators.overlap import most_alike, score_counts
 from marquee.operators.related import connected, duplicate_titles, recommendations
 from marquee.operators.reports import trending_searches
 
@@ -41,6 +44,35 @@ def test_recommendations_equal_all_pairs(spark, frequent):
     assert {tuple(r) for r in recommendations(catalog, 4, frequent).collect()} == want
 
 
+def test_recommendations_keep_no_row_per_combination_of_names(spark):
+    # Forty made-up titles share nine actors, which make 511 combinations.
+    rows = [(f"t{i:02}", [f"d{i}"], [f"a{j}" for j in range(9)], []) for i in range(40)]
+    catalog = spark.createDataFrame(rows, "show_id string, directors array<string>, actors array<string>, categories array<string>")
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    written = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    before = written()
+    assert recommendations(catalog, 2).where("shared = 9").count() == 80
+    assert written() - before < 100_000
+
+
+def test_most_alike_equals_all_pairs_whatever_the_batches(spark):
+    picked = Random(4)
+    sets = sorted({tuple(sorted({4 * int(30 * picked.random() ** 2) + picked.randrange(2) for _ in range(6)})) for _ in range(300)})
+    profiles = spark.createDataFrame(list(enumerate(map(list, sets))), "profile long, names array<long>")
+    want = set()
+    for p, a in enumerate(sets):
+        shared = [(-len({*a} & {*b}), q) for q, b in enumerate(sets) if p != q]
+        want |= {(p, q, -n) for n, q in sorted(shared)[:5] if n}
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(size)
+    spark.conf.set(size, 7)
+    try:
+        got = most_alike(profiles, 5, 20).select("profile", "other", score_counts(F.col("score"))[-1]).collect()
+    finally:
+        spark.conf.set(size, usual)
+    assert {tuple(r) for r in got} == want
+
+
 def one_typo(a: str, b: str) -> bool:
     swaps = {a[:i] + a[i + 1] + a[i] + a[i + 2:] for i in range(len(a) - 1)}
     cut = lambda s: {s[:i] + s[i + 1:] for i in range(len(s))}
